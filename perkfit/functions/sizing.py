@@ -1,0 +1,24 @@
+"""Size checks before a broadcast.
+
+A side is broadcast only after its row count has been measured and found
+under a limit.  The measured frame is cached, so the count and the join
+reuse one computation; if executors are lost, the cache is rebuilt from
+lineage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Rows of a small lookup table (histograms, catalogues) that may be broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def measured_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Cache ``df`` and report whether it has at most ``max_rows`` rows.
+
+    Counting stops early: only ``max_rows + 1`` rows are ever counted.
+    """
+    cached = df.cache()
+    small = cached.limit(max_rows + 1).count() <= max_rows
+    return cached, small

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkfit.operators import cleaning, cohort, features
+from perkfit.operators import cleaning, cohort, features, perks, ranking, reports
 from perkfit.plans.stages import Stages
 from perkfit.session import new_run_dir
-from perkfit.sources.sinks import write_table
+from perkfit.sources.sinks import export_csv, read_csv, write_table
 
 
 def _written(df: DataFrame, job: str, name: str) -> DataFrame:
@@ -135,3 +135,88 @@ def cohort_funnel(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(F.col("stage_order").cast("int"), "stage", "row_count", "user_count")
+
+
+def feature_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per feature: users without a value, their share and distinct values."""
+    return reports.feature_coverage(Stages.load(spark, base).features)
+
+
+def feature_signals(spark: SparkSession, base: str) -> DataFrame:
+    """Spread, quartiles and correlation with the booking rate of each numeric feature."""
+    return reports.feature_signals(Stages.load(spark, base).features)
+
+
+def feature_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Pairwise correlation of the ten profiled features."""
+    return reports.feature_correlations(Stages.load(spark, base).features)
+
+
+def approx_feature_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quantiles of every numeric feature."""
+    return reports.approx_feature_quantiles(Stages.load(spark, base).features)
+
+
+def percentile_ranks(spark: SparkSession, base: str) -> DataFrame:
+    """Exact percentile rank of each profiled feature per active user."""
+    return ranking.percentile_ranks(Stages.load(spark, base).features)
+
+
+def approx_percentile_ranks(spark: SparkSession, base: str) -> DataFrame:
+    """Percentile ranks from quantile sketches, within 0.01 of exact."""
+    return ranking.approx_percentile_ranks(Stages.load(spark, base).features)
+
+
+def perk_scores(spark: SparkSession, base: str) -> DataFrame:
+    """One fit score per perk for every active user."""
+    return perks.perk_scores(Stages.load(spark, base).features)
+
+
+def user_perk_assignment(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's best perk, written as a table and exported as CSV."""
+    assignment = Stages.load(spark, base).assignment
+    run = new_run_dir(spark, "user_perk_assignment")
+    path = write_table(assignment, f"{run}/user_perk_assignment")
+    written = spark.read.parquet(path)
+    export_csv(written, f"{run}/user_perk_assignment_csv")
+    return written
+
+
+def segment_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Size and share of each segment, largest first, exported as one CSV file."""
+    summary = reports.segment_summary(Stages.load(spark, base).assignment)
+    path = export_csv(summary, f"{new_run_dir(spark, 'segment_summary')}/segment_summary", single_file=True)
+    return read_csv(spark, path, summary.schema)
+
+
+def segment_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Mean profile of each segment over the ten profiled features, exported as one CSV file."""
+    profile = reports.segment_profile(Stages.load(spark, base).segmented)
+    path = export_csv(profile, f"{new_run_dir(spark, 'segment_profile')}/segment_profile", single_file=True)
+    return read_csv(spark, path, profile.schema)
+
+
+def segment_feature_means(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of every numeric feature per segment."""
+    stages = Stages.load(spark, base)
+    return reports.segment_feature_means(stages.segmented, features.numeric_features(stages.features))
+
+
+def segment_demographics(spark: SparkSession, base: str) -> DataFrame:
+    """Size, average age and household shares per segment."""
+    return reports.segment_demographics(Stages.load(spark, base).segmented)
+
+
+def segment_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Segment mix per home country."""
+    return reports.segment_by_country(Stages.load(spark, base).segmented)
+
+
+def perk_margin(spark: SparkSession, base: str) -> DataFrame:
+    """Best and runner-up perk per user and the gap between their scores."""
+    return perks.perk_margin(Stages.load(spark, base).assignment)
+
+
+def top_perk_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """For each perk, the 100 users with the highest fit score."""
+    return perks.top_candidates(Stages.load(spark, base).assignment, k=100)

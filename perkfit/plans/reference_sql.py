@@ -179,3 +179,98 @@ SESSIONS_CLEANED = CHAIN + "SELECT * FROM cleaned"
 SESSION_MEASURES = CHAIN + """
 SELECT session_id, user_id, trip_id, trip_distance_km, trip_duration_days, total_discount_amount
 FROM measured"""
+
+_PROFILE = ("overall_booking_rate", "flight_booking_rate", "hotel_booking_rate", "cancellation_rate",
+            "hotel_attach_rate", "flight_discount_booking_rate", "hotel_discount_booking_rate",
+            "avg_checked_bags", "avg_nights", "unique_destinations_count")
+
+# Features computed as in USER_FEATURES, as a named step for the later queries.
+FEATURE_CHAIN = USER_FEATURES.replace(
+    "\nSELECT user_id,\n  n::BIGINT AS total_sessions", "\n, uf AS (SELECT user_id,\n  n::BIGINT AS total_sessions", 1
+) + ")\n"
+
+_LONG = " UNION ALL ".join(
+    f"SELECT user_id, '{c}' AS feature_name, {c}::DOUBLE AS feature_value FROM uf WHERE {c} IS NOT NULL"
+    for c in _PROFILE)
+
+RANK_CHAIN = FEATURE_CHAIN + f""", long AS ({_LONG}),
+ranks AS (
+  SELECT user_id, feature_name, feature_value,
+    (2 * (rank() OVER (PARTITION BY feature_name ORDER BY feature_value) - 1)
+      + count(*) OVER (PARTITION BY feature_name, feature_value) + 1)
+      / (2.0 * count(*) OVER (PARTITION BY feature_name)) AS pct_rank,
+    (2 * (count(*) OVER (PARTITION BY feature_name) + 1)
+      - (2 * (rank() OVER (PARTITION BY feature_name ORDER BY feature_value) - 1)
+         + count(*) OVER (PARTITION BY feature_name, feature_value) + 1))
+      / (2.0 * count(*) OVER (PARTITION BY feature_name)) AS pct_desc
+  FROM long
+)"""
+
+PERCENTILE_RANKS = RANK_CHAIN + "\nSELECT user_id, feature_name, feature_value, pct_rank FROM ranks"
+
+
+def _pct(feature: str, desc: bool = False) -> str:
+    col = "pct_desc" if desc else "pct_rank"
+    return f"coalesce(max(CASE WHEN feature_name = '{feature}' THEN {col} END), 0)"
+
+
+# The perk-fit recipe: weighted mean of ranks; a negative weight ranks descending.
+_RECIPE = {
+    "exclusive_discounts": (("flight_discount_booking_rate", 2), ("hotel_discount_booking_rate", 2)),
+    "free_checked_bag": (("avg_checked_bags", 2), ("flight_booking_rate", 1), ("unique_destinations_count", 1)),
+    "no_cancellation_fees": (("cancellation_rate", 2), ("overall_booking_rate", -2)),
+    "free_hotel_meal": (("hotel_booking_rate", 2), ("avg_nights", 2)),
+    "free_hotel_night_with_flight": (("hotel_attach_rate", 2), ("overall_booking_rate", 2)),
+}
+_CATALOGUE = (
+    ("exclusive_discounts", "Price-Sensitive Users", "Exclusive Discounts", 1),
+    ("free_checked_bag", "Baggage-Heavy Travelers", "Free Checked Bag", 2),
+    ("no_cancellation_fees", "Flexibility-Seeking Travelers", "No Cancellation Fees", 3),
+    ("free_hotel_meal", "Hotel-Oriented Users", "Free Hotel Meal", 4),
+    ("free_hotel_night_with_flight", "Bundled Travelers", "1 Free Hotel Night (with flight)", 5),
+)
+
+
+def _score(key: str) -> str:
+    parts = [f"{_pct(f, w < 0)} * {abs(w)}" for f, w in _RECIPE[key]]
+    total = sum(abs(w) for _, w in _RECIPE[key])
+    return f"({' + '.join(parts)}) / {float(total)}"
+
+
+_SCORES = ",\n    ".join(f"{_score(k)} AS score_{k}" for k, *_ in _CATALOGUE)
+_CASES = " ".join(f"WHEN '{k}' THEN '{label}'" for k, label, _, _ in _CATALOGUE)
+_PERKS = " ".join(f"WHEN '{k}' THEN '{perk}'" for k, _, perk, _ in _CATALOGUE)
+
+ASSIGNMENT_CHAIN = RANK_CHAIN + f""",
+scores AS (
+  SELECT uf.user_id,
+    {_SCORES}
+  FROM uf LEFT JOIN ranks r ON uf.user_id = r.user_id
+  GROUP BY uf.user_id
+),
+candidates AS (
+  SELECT user_id, c.k, c.s, c.p FROM scores,
+  LATERAL (VALUES {', '.join(f"('{k}', score_{k}, {p})" for k, _, _, p in _CATALOGUE)}) AS c(k, s, p)
+),
+best AS (
+  SELECT user_id, k AS rule_based_segment FROM (
+    SELECT user_id, k, row_number() OVER (PARTITION BY user_id ORDER BY s DESC, p ASC) AS pos
+    FROM candidates) WHERE pos = 1
+),
+assignment AS (
+  SELECT s.*, b.rule_based_segment,
+    CASE b.rule_based_segment {_CASES} END AS segment_label,
+    CASE b.rule_based_segment {_PERKS} END AS assigned_perk
+  FROM scores s JOIN best b ON s.user_id = b.user_id
+)"""
+
+PERK_SCORES = ASSIGNMENT_CHAIN + "\nSELECT " + ", ".join(
+    ["user_id"] + [f"score_{k}" for k, *_ in _CATALOGUE]) + " FROM scores"
+USER_PERK_ASSIGNMENT = ASSIGNMENT_CHAIN + "\nSELECT * FROM assignment"
+SEGMENT_SUMMARY = ASSIGNMENT_CHAIN + """
+SELECT rule_based_segment, segment_label, assigned_perk, count(*)::BIGINT AS user_count,
+  round((100.0 * count(*) / sum(count(*)) OVER ())::DECIMAL(38,9), 1)::DOUBLE AS user_share_pct
+FROM assignment GROUP BY ALL"""
+SEGMENT_PROFILE = ASSIGNMENT_CHAIN + "\nSELECT a.rule_based_segment, " + ", ".join(
+    f"round(avg(uf.{c})::DECIMAL(38,9), 2)::DOUBLE AS {c}" for c in _PROFILE
+) + "\nFROM assignment a JOIN uf ON a.user_id = uf.user_id GROUP BY a.rule_based_segment"

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from perkfit.config import DEFAULT_RULE, CohortRule
-from perkfit.operators import cleaning, cohort, enrich, features
+from perkfit.operators import cleaning, cohort, enrich, features, perks
 from perkfit.sources.tables import Tables, load_tables
 
 
@@ -54,3 +54,12 @@ class Stages:
     @cached_property
     def features(self) -> DataFrame:
         return features.user_features(self.cleaned)
+
+    @cached_property
+    def segmented(self) -> DataFrame:
+        """Features plus perk scores and the assigned segment, one row per user."""
+        return perks.segment_users(self.features)
+
+    @cached_property
+    def assignment(self) -> DataFrame:
+        return self.segmented.select(*perks.ASSIGNMENT_COLUMNS)
