@@ -9,13 +9,21 @@ fresh folder under the shared working folder and return the written table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkfit.operators import cleaning, cohort, features, perks, ranking, reports
+from perkfit.config import CohortRule
+from perkfit.operators import analysis, campaign, cleaning, cohort, features, perks, quality, ranking, reports
 from perkfit.plans.stages import Stages
 from perkfit.session import new_run_dir
 from perkfit.sources.sinks import export_csv, read_csv, write_table
+from perkfit.sources.tables import load_tables
+
+# Alternative cohort rules compared by the sensitivity report.
+SENSITIVITY_CUTOFFS = (dt.date(2022, 10, 1), dt.date(2023, 1, 4), dt.date(2023, 4, 1))
+SENSITIVITY_THRESHOLDS = (3, 5, 7, 9, 11)
 
 
 def _written(df: DataFrame, job: str, name: str) -> DataFrame:
@@ -220,3 +228,88 @@ def perk_margin(spark: SparkSession, base: str) -> DataFrame:
 def top_perk_candidates(spark: SparkSession, base: str) -> DataFrame:
     """For each perk, the 100 users with the highest fit score."""
     return perks.top_candidates(Stages.load(spark, base).assignment, k=100)
+
+
+def discount_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Conversion with and without a discount offer, for flights and hotels, with the uplift."""
+    return analysis.discount_conversion(Stages.load(spark, base).cleaned)
+
+
+def click_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Booking rate per page-click band."""
+    return analysis.click_conversion(Stages.load(spark, base).cleaned)
+
+
+def cancellations_by_type(spark: SparkSession, base: str) -> DataFrame:
+    """Cancellations among bundled, flight-only, hotel-only and unbooked sessions."""
+    return analysis.cancellations_by_type(Stages.load(spark, base).cleaned)
+
+
+def booking_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each booking type among completed bookings."""
+    return analysis.booking_mix(Stages.load(spark, base).cleaned)
+
+
+def approx_destination_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Exact trips and approximate distinct travellers per destination airport."""
+    return analysis.destination_reach(Stages.load(spark, base).cleaned)
+
+
+def monthly_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Visits, active users, bookings and cancellations per calendar month."""
+    return analysis.monthly_activity(load_tables(spark, base).sessions)
+
+
+def route_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Trips, seats, average fare and cancelled trips per flight route."""
+    t = load_tables(spark, base)
+    return analysis.route_demand(t.flights, t.sessions)
+
+
+def airline_share(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly market share of each airline among booked flights."""
+    return analysis.airline_share(load_tables(spark, base).flights)
+
+
+def hotel_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Stays, rooms, nights, price and cancellations per hotel."""
+    t = load_tables(spark, base)
+    return analysis.hotel_demand(t.hotels, t.sessions)
+
+
+def join_key_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Join keys that occur more than once in each input table."""
+    t = load_tables(spark, base)
+    return quality.join_key_duplicates(t.sessions, t.users, t.flights, t.hotels)
+
+
+def orphan_keys(spark: SparkSession, base: str) -> DataFrame:
+    """References that point nowhere, per check."""
+    t = load_tables(spark, base)
+    return quality.orphan_keys(t.sessions, t.users, t.flights, t.hotels)
+
+
+def cohort_sensitivity(spark: SparkSession, base: str) -> DataFrame:
+    """Cohort size for alternative cutoffs and activity thresholds."""
+    rules = [CohortRule(cutoff=c, more_than=m) for c in SENSITIVITY_CUTOFFS for m in SENSITIVITY_THRESHOLDS]
+    return cohort.cohort_sizes(Stages.load(spark, base).joined, rules)
+
+
+def _campaign(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    stages = Stages.load(spark, base)
+    return stages.tables.campaign(), stages.assignment
+
+
+def campaign_readout(spark: SparkSession, base: str) -> DataFrame:
+    """Open rate, sign-up rate, revenue, cost, ROI and incremental ROI per segment and arm."""
+    return campaign.campaign_readout(*_campaign(spark, base))
+
+
+def campaign_significance(spark: SparkSession, base: str) -> DataFrame:
+    """Sign-up lift per segment with a two-proportion z-test."""
+    return campaign.campaign_significance(*_campaign(spark, base))
+
+
+def campaign_arm_split(spark: SparkSession, base: str) -> DataFrame:
+    """Treatment and control halves within every segment, repeatable from a seed."""
+    return campaign.arm_split(Stages.load(spark, base).assignment, seed=42)

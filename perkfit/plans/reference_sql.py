@@ -274,3 +274,157 @@ FROM assignment GROUP BY ALL"""
 SEGMENT_PROFILE = ASSIGNMENT_CHAIN + "\nSELECT a.rule_based_segment, " + ", ".join(
     f"round(avg(uf.{c})::DECIMAL(38,9), 2)::DOUBLE AS {c}" for c in _PROFILE
 ) + "\nFROM assignment a JOIN uf ON a.user_id = uf.user_id GROUP BY a.rule_based_segment"
+
+COHORT_FUNNEL = CHAIN + """
+SELECT 1 AS stage_order, 'sessions' AS stage, count(*)::BIGINT AS row_count, count(DISTINCT user_id)::BIGINT AS user_count FROM sessions
+UNION ALL SELECT 2, 'joined', count(*), count(DISTINCT user_id) FROM joined
+UNION ALL SELECT 3, 'recent', count(*), count(DISTINCT user_id) FROM recent
+UNION ALL SELECT 4, 'cohort', count(*), count(DISTINCT user_id) FROM cohort"""
+
+_RULES = (
+    ("nights_not_positive", "nights <= 0"),
+    ("checkout_not_after_checkin", "check_out_time <= check_in_time"),
+    ("return_not_after_departure", "return_time <= departure_time"),
+    ("booking_without_trip", "(flight_booked OR hotel_booked) AND trip_id IS NULL"),
+    ("discount_without_amount", "(flight_discount AND flight_discount_amount IS NULL) OR "
+                                "(hotel_discount AND hotel_discount_amount IS NULL)"),
+    ("quantity_not_positive", "seats <= 0 OR rooms <= 0"),
+    ("negative_price", "base_fare_usd < 0 OR hotel_price_per_room_night_usd < 0"),
+    ("flight_missing_coordinate", "flight_booked AND (home_airport_lat IS NULL OR home_airport_lon IS NULL "
+                                  "OR destination_airport_lat IS NULL OR destination_airport_lon IS NULL)"),
+)
+BOOKING_VALIDATION = CHAIN + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS rule, (count(*) FILTER (WHERE {pred}))::BIGINT AS violations, "
+    f"CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE {pred}))::DOUBLE / count(*) END AS share "
+    f"FROM cohort" for name, pred in _RULES)
+
+DISCOUNT_CONVERSION = CHAIN + """,
+rows AS (
+  SELECT 'flight' AS product, flight_discount AS offered, fl AS converted FROM measured
+  UNION ALL SELECT 'hotel', hotel_discount, ho FROM measured
+),
+per AS (
+  SELECT product, offered, count(*)::BIGINT AS sessions, (count(*) FILTER (WHERE converted))::BIGINT AS conversions,
+    (count(*) FILTER (WHERE converted))::DOUBLE / count(*) AS conversion_rate
+  FROM rows WHERE offered IS NOT NULL GROUP BY product, offered
+)
+SELECT *, max(CASE WHEN offered THEN conversion_rate END) OVER (PARTITION BY product)
+        - max(CASE WHEN NOT offered THEN conversion_rate END) OVER (PARTITION BY product) AS uplift
+FROM per"""
+
+CLICK_CONVERSION = CHAIN + """
+SELECT CASE WHEN page_clicks <= 5 THEN '0-5' WHEN page_clicks <= 10 THEN '6-10' WHEN page_clicks <= 20 THEN '11-20'
+            WHEN page_clicks <= 40 THEN '21-40' ELSE '41+' END AS click_band,
+  (CASE WHEN page_clicks <= 5 THEN 1 WHEN page_clicks <= 10 THEN 2 WHEN page_clicks <= 20 THEN 3
+        WHEN page_clicks <= 40 THEN 4 ELSE 5 END)::INTEGER AS band_order,
+  count(*)::BIGINT AS sessions, (count(*) FILTER (WHERE bk))::BIGINT AS bookings,
+  (count(*) FILTER (WHERE bk))::DOUBLE / count(*) AS booking_rate
+FROM measured WHERE page_clicks IS NOT NULL GROUP BY ALL"""
+
+_TYPE = """CASE WHEN coalesce(flight_booked, false) AND coalesce(hotel_booked, false) THEN 'bundled'
+  WHEN coalesce(flight_booked, false) THEN 'flight_only' WHEN coalesce(hotel_booked, false) THEN 'hotel_only'
+  ELSE 'none' END"""
+
+CANCELLATIONS_BY_TYPE = CHAIN + f"""
+SELECT {_TYPE} AS booking_type, count(*)::BIGINT AS sessions,
+  (count(*) FILTER (WHERE cancellation))::BIGINT AS cancellations,
+  (count(*) FILTER (WHERE cancellation))::DOUBLE / count(*) AS cancellation_share
+FROM measured GROUP BY ALL"""
+
+BOOKING_MIX = CHAIN + f"""
+SELECT {_TYPE} AS booking_type, count(*)::BIGINT AS bookings,
+  round((100.0 * count(*) / sum(count(*)) OVER ())::DECIMAL(38,9), 1)::DOUBLE AS share_pct
+FROM measured WHERE bk GROUP BY ALL"""
+
+MONTHLY_ACTIVITY = """
+SELECT date_trunc('month', session_start)::DATE AS month,
+  count(DISTINCT session_id)::BIGINT AS sessions,
+  count(DISTINCT user_id)::BIGINT AS users,
+  count(DISTINCT CASE WHEN (coalesce(flight_booked, false) OR coalesce(hotel_booked, false))
+                      AND cancellation = false THEN session_id END)::BIGINT AS booking_sessions,
+  count(DISTINCT CASE WHEN cancellation THEN session_id END)::BIGINT AS cancellation_sessions
+FROM sessions GROUP BY ALL"""
+
+_CANCELLED = "(SELECT DISTINCT trip_id FROM sessions WHERE cancellation AND trip_id IS NOT NULL)"
+
+ROUTE_DEMAND = f"""
+SELECT origin_airport, destination_airport, count(DISTINCT f.trip_id)::BIGINT AS trips,
+  sum(seats)::BIGINT AS seats, avg(base_fare_usd) AS avg_base_fare_usd,
+  count(DISTINCT CASE WHEN c.trip_id IS NOT NULL THEN f.trip_id END)::BIGINT AS cancelled_trips
+FROM (SELECT DISTINCT * FROM flights) f LEFT JOIN {_CANCELLED} c ON f.trip_id = c.trip_id
+GROUP BY ALL"""
+
+_KEY = "lower(regexp_replace({0}, '^\\s+|\\s+$', '', 'g'))"
+
+AIRLINE_SHARE = f"""
+WITH r AS (
+  SELECT date_trunc('month', departure_time)::DATE AS month, {_KEY.format('trip_airline')} AS airline, trip_id
+  FROM flights WHERE departure_time IS NOT NULL
+)
+SELECT a.month, a.airline, a.trips, a.trips::DOUBLE / m.n AS share FROM
+  (SELECT month, airline, count(DISTINCT trip_id)::BIGINT AS trips FROM r GROUP BY ALL) a
+  JOIN (SELECT month, count(DISTINCT trip_id) AS n FROM r GROUP BY ALL) m ON a.month = m.month"""
+
+HOTEL_DEMAND = f"""
+SELECT {_KEY.format('hotel_name')} AS hotel, count(DISTINCT h.trip_id)::BIGINT AS stays,
+  sum(rooms)::BIGINT AS rooms, avg(CASE WHEN nights > 0 THEN nights END) AS avg_positive_nights,
+  avg(hotel_per_room_usd) AS avg_price_usd,
+  count(DISTINCT CASE WHEN c.trip_id IS NOT NULL THEN h.trip_id END)::BIGINT AS cancelled_stays
+FROM (SELECT DISTINCT * FROM hotels) h LEFT JOIN {_CANCELLED} c ON h.trip_id = c.trip_id
+GROUP BY ALL"""
+
+
+def _dups(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, '{key}' AS key_column,
+  count(*)::BIGINT AS repeated_keys, coalesce(sum(rows - 1), 0)::BIGINT AS extra_rows,
+  (count(*) FILTER (WHERE variants > 1))::BIGINT AS conflicting_keys
+FROM (SELECT {key}, sum(c) AS rows, count(*) AS variants
+      FROM (SELECT *, count(*) AS c FROM {table} WHERE {key} IS NOT NULL GROUP BY ALL) v
+      GROUP BY {key} HAVING sum(c) > 1)"""
+
+
+JOIN_KEY_DUPLICATES = "\nUNION ALL ".join(
+    _dups(t, k) for t, k in (("sessions", "session_id"), ("users", "user_id"),
+                             ("flights", "trip_id"), ("hotels", "trip_id")))
+
+ORPHAN_KEYS = """
+SELECT 'session_user' AS "check", count(*)::BIGINT AS orphans FROM sessions s
+  WHERE s.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = s.user_id)
+UNION ALL SELECT 'session_trip', count(*) FROM sessions s
+  WHERE s.trip_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM flights f WHERE f.trip_id = s.trip_id)
+  AND NOT EXISTS (SELECT 1 FROM hotels h WHERE h.trip_id = s.trip_id)
+UNION ALL SELECT 'flight_trip', count(*) FROM flights f
+  WHERE NOT EXISTS (SELECT 1 FROM sessions s WHERE s.trip_id = f.trip_id)
+UNION ALL SELECT 'hotel_trip', count(*) FROM hotels h
+  WHERE NOT EXISTS (SELECT 1 FROM sessions s WHERE s.trip_id = h.trip_id)"""
+
+_SENS = " UNION ALL ".join(
+    f"SELECT DATE '{c}' AS cutoff, {m} AS more_than" for c in ("2022-10-01", "2023-01-04", "2023-04-01")
+    for m in (3, 5, 7, 9, 11))
+
+COHORT_SENSITIVITY = CHAIN + f""",
+rules AS ({_SENS}),
+per_user AS (
+  SELECT r.cutoff, r.more_than, j.user_id, count(*) AS n
+  FROM rules r JOIN joined j ON j.session_start > r.cutoff::TIMESTAMP AND j.user_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT r.cutoff, r.more_than::INTEGER AS more_than,
+  (count(p.user_id) FILTER (WHERE p.n > r.more_than))::BIGINT AS users,
+  coalesce(sum(p.n) FILTER (WHERE p.n > r.more_than), 0)::BIGINT AS session_rows
+FROM rules r LEFT JOIN per_user p ON p.cutoff = r.cutoff AND p.more_than = r.more_than
+GROUP BY r.cutoff, r.more_than"""
+
+CAMPAIGN_READOUT_ALL = """
+WITH c AS (SELECT DISTINCT * FROM campaign),
+per AS (
+  SELECT 'all' AS segment, arm, count(*)::BIGINT AS users,
+    (count(*) FILTER (WHERE email_opened))::DOUBLE / nullif(count(email_opened), 0) AS open_rate,
+    (count(*) FILTER (WHERE perk_signed_up))::DOUBLE / nullif(count(perk_signed_up), 0) AS signup_rate,
+    coalesce(sum(revenue_usd), 0) AS revenue_usd, coalesce(sum(cost_usd), 0) AS cost_usd
+  FROM c GROUP BY arm
+)
+SELECT *, (revenue_usd - cost_usd) / nullif(cost_usd, 0) AS roi,
+  max(CASE WHEN arm = 'treatment' THEN (revenue_usd - cost_usd) / nullif(cost_usd, 0) END) OVER ()
+  - max(CASE WHEN arm = 'control' THEN (revenue_usd - cost_usd) / nullif(cost_usd, 0) END) OVER () AS incremental_roi
+FROM per"""
