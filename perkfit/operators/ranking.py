@@ -10,7 +10,7 @@ Exact ranks never sort users in one task.  Users are counted per
 gives ``below`` (users under the value) and ``ties``; twice the average rank
 is then the integer ``2·below + ties + 1``.  Features are rounded before
 ranking, so a histogram has at most a few thousand rows per feature and is
-joined back to the users as a broadcast after a size check.  Above the limit
+attached to the users as a broadcast after a size check.  Above the limit
 the histogram is joined through a shuffle instead.
 
 Approximate ranks replace the histogram with a fixed grid of approximate
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkfit.config import PROFILE_FEATURES
-from perkfit.functions.sizing import DEFAULT_BROADCAST_ROWS, measured_small
+from perkfit.functions.sizing import measured_small
 
 
 def long_values(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES) -> DataFrame:
@@ -51,34 +51,43 @@ def rank_histogram(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES
     return hist.withColumn("r2_desc", 2 * (F.col("n") + 1) - F.col("r2"))
 
 
+# Histogram rows that may travel to every task as one broadcast lookup row.
+LOOKUP_ROWS = 500_000
+
+
 def ranked_features(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    max_lookup_rows: int = LOOKUP_ROWS) -> DataFrame:
     """``features`` plus ``pct_<f>`` and ``pctdesc_<f>`` for every ranked feature.
 
-    NULL values get NULL ranks.  With a small histogram every feature is
-    ranked by a broadcast hash join, all in the stage that reads the
-    features: no shuffle of user rows.  Otherwise ranks are attached through
-    one shuffle join on (feature, value) and pivoted back per user.
+    NULL values get NULL ranks.  When the histogram is small (its size is
+    measured first), it is folded into a single row holding one
+    value-to-rank map per feature; that row is broadcast and every user row
+    looks up its ranks in the same stage that reads it, with no shuffle of
+    user rows.  Above the limit, ranks are attached through one shuffle join
+    on (feature, value) and pivoted back per user.
     """
-    hist, small = measured_small(rank_histogram(features, cols), max_broadcast_rows)
+    hist, small = measured_small(rank_histogram(features, cols), max_lookup_rows)
+    pct = F.col("r2") / (2 * F.col("n"))
+    pct_desc = F.col("r2_desc") / (2 * F.col("n"))
     if small:
-        out = features
+        entry = F.struct(F.col("feature_value"), F.struct(pct.alias("asc"), pct_desc.alias("desc")))
+        lookup = hist.agg(*[F.map_from_entries(F.collect_list(F.when(F.col("feature_name") == c, entry)))
+                            .alias(f"_map_{c}") for c in cols])
+        out = features.crossJoin(F.broadcast(lookup))
+        ranks = []
         for c in cols:
-            h = (hist.filter(F.col("feature_name") == c)
-                 .select(F.col("feature_value").alias(f"_v_{c}"),
-                         (F.col("r2") / (2 * F.col("n"))).alias(f"pct_{c}"),
-                         (F.col("r2_desc") / (2 * F.col("n"))).alias(f"pctdesc_{c}")))
-            out = (out.join(F.broadcast(h), F.col(c).cast("double") == F.col(f"_v_{c}"), "left")
-                   .drop(f"_v_{c}"))
-        return out
-    ranks = (long_values(features, cols)
-             .join(hist, ["feature_name", "feature_value"])
-             .groupBy("user_id")
-             .agg(*[F.max(F.when(F.col("feature_name") == c, F.col("r2") / (2 * F.col("n"))))
-                    .alias(f"pct_{c}") for c in cols],
-                  *[F.max(F.when(F.col("feature_name") == c, F.col("r2_desc") / (2 * F.col("n"))))
-                    .alias(f"pctdesc_{c}") for c in cols]))
-    return features.join(ranks, "user_id", "left")
+            hit = F.element_at(F.col(f"_map_{c}"), F.col(c).cast("double"))
+            present = F.col(c).isNotNull()
+            ranks += [F.when(present, hit.getField("asc")).alias(f"pct_{c}"),
+                      F.when(present, hit.getField("desc")).alias(f"pctdesc_{c}")]
+        return out.select(*features.columns, *ranks)
+    per_user = (long_values(features, cols)
+                .join(hist, ["feature_name", "feature_value"])
+                .groupBy("user_id")
+                .agg(*[F.max(F.when(F.col("feature_name") == c, pct)).alias(f"pct_{c}") for c in cols],
+                     *[F.max(F.when(F.col("feature_name") == c, pct_desc)).alias(f"pctdesc_{c}")
+                       for c in cols]))
+    return features.join(per_user, "user_id", "left")
 
 
 def percentile_ranks(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES) -> DataFrame:

@@ -152,7 +152,7 @@ def feature_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_signals(spark: SparkSession, base: str) -> DataFrame:
     """Spread, quartiles and correlation with the booking rate of each numeric feature."""
-    return reports.feature_signals(Stages.load(spark, base).features)
+    return reports.feature_signals(Stages.load(spark, base).features_stored)
 
 
 def feature_correlations(spark: SparkSession, base: str) -> DataFrame:
@@ -167,17 +167,17 @@ def approx_feature_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def percentile_ranks(spark: SparkSession, base: str) -> DataFrame:
     """Exact percentile rank of each profiled feature per active user."""
-    return ranking.percentile_ranks(Stages.load(spark, base).features)
+    return ranking.percentile_ranks(Stages.load(spark, base).features_stored)
 
 
 def approx_percentile_ranks(spark: SparkSession, base: str) -> DataFrame:
     """Percentile ranks from quantile sketches, within 0.01 of exact."""
-    return ranking.approx_percentile_ranks(Stages.load(spark, base).features)
+    return ranking.approx_percentile_ranks(Stages.load(spark, base).features_stored)
 
 
 def perk_scores(spark: SparkSession, base: str) -> DataFrame:
     """One fit score per perk for every active user."""
-    return perks.perk_scores(Stages.load(spark, base).features)
+    return perks.perk_scores(Stages.load(spark, base).features_stored)
 
 
 def user_perk_assignment(spark: SparkSession, base: str) -> DataFrame:

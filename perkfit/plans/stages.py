@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perkfit.config import DEFAULT_RULE, CohortRule
 from perkfit.operators import cleaning, cohort, enrich, features, perks
+from perkfit.session import ensure_work_dir
 from perkfit.sources.tables import Tables, load_tables
 
 
@@ -55,10 +56,22 @@ class Stages:
     def features(self) -> DataFrame:
         return features.user_features(self.cleaned)
 
+    @cached_property
+    def features_stored(self) -> DataFrame:
+        """The features, checkpointed once in the shared working folder.
+
+        Every later step (histograms, ranks, scores, reports) reads the
+        features more than once; reading a checkpoint avoids recomputing the
+        whole chain from raw sessions each time, and cuts the lineage so a
+        lost executor does not send a job back to the raw tables.
+        """
+        ensure_work_dir(self.spark)
+        return self.features.checkpoint(eager=True)
+
     @cached_property
     def segmented(self) -> DataFrame:
         """Features plus perk scores and the assigned segment, one row per user."""
-        return perks.segment_users(self.features)
+        return perks.segment_users(self.features_stored)
 
     @cached_property
     def assignment(self) -> DataFrame:
