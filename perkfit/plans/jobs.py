@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perkfit.config import CohortRule
-from perkfit.operators import analysis, campaign, cleaning, cohort, features, perks, quality, ranking, reports
+from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort, features, perks, quality,
+                               ranking, reports)
 from perkfit.plans.stages import Stages
 from perkfit.session import new_run_dir
 from perkfit.sources.sinks import export_csv, read_csv, write_table
@@ -313,3 +314,80 @@ def campaign_significance(spark: SparkSession, base: str) -> DataFrame:
 def campaign_arm_split(spark: SparkSession, base: str) -> DataFrame:
     """Treatment and control halves within every segment, repeatable from a seed."""
     return campaign.arm_split(Stages.load(spark, base).assignment, seed=42)
+
+
+def clustering_features(spark: SparkSession, base: str) -> DataFrame:
+    """Median-filled, standardised matrix of the ten profiled features."""
+    return Stages.load(spark, base).matrix
+
+
+def kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
+    """K-Means clusters (k = 5, seed 42) of active users."""
+    return clustering.kmeans_segments(Stages.load(spark, base).matrix, k=5, seed=42)
+
+
+def dbscan_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Density clusters (eps 0.5, at least 5 points) of active users, with noise."""
+    return clustering.dbscan_segments(Stages.load(spark, base).matrix, eps=0.5, min_points=5)
+
+
+def compare_segmentations(spark: SparkSession, base: str) -> DataFrame:
+    """Rule-based segments against density clusters: counts, ARI and cluster purity."""
+    stages = Stages.load(spark, base)
+    dense = clustering.dbscan_segments(stages.matrix)
+    return clustering.compare_labelings(stages.assignment, dense, "rule_based_segment", "cluster")
+
+
+def cluster_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Mean profile of each K-Means cluster over the ten profiled features."""
+    stages = Stages.load(spark, base)
+    return clustering.cluster_profiles(clustering.kmeans_segments(stages.matrix), stages.features_stored)
+
+
+def kmeans_k_selection(spark: SparkSession, base: str) -> DataFrame:
+    """Within-cluster cost and silhouette of K-Means for k from 2 to 10."""
+    rows = clustering.k_selection(Stages.load(spark, base).matrix, range(2, 11))
+    return spark.createDataFrame(rows, "k int, cost double, silhouette double")
+
+
+def cluster_stability(spark: SparkSession, base: str) -> DataFrame:
+    """Silhouette and agreement with the seed-42 run, for several k and seeds."""
+    matrix = Stages.load(spark, base).matrix
+    rows = []
+    for k in (3, 4, 5, 6):
+        base_run = clustering.kmeans_segments(matrix, k=k, seed=42).checkpoint(eager=True)
+        for seed in (42, 7, 11, 23):
+            run = base_run if seed == 42 else clustering.kmeans_segments(matrix, k=k, seed=seed)
+            labelled = matrix.join(run, "user_id")
+            rows.append((k, seed, clustering.silhouette(labelled, "cluster"),
+                         clustering.ari_between(base_run, run, "cluster", "cluster")))
+    return spark.createDataFrame(rows, "k int, seed int, silhouette double, ari_vs_seed_42 double")
+
+
+def clustering_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Rule-based segments, K-Means and DBSCAN side by side: size, noise, silhouette, agreement."""
+    stages = Stages.load(spark, base)
+    matrix, rule = stages.matrix, stages.assignment
+    labelings = {
+        "rule_based": rule.select("user_id", F.col("rule_based_segment").alias("label")),
+        "kmeans": clustering.kmeans_segments(matrix).select("user_id", F.col("cluster").cast("string")
+                                                            .alias("label")),
+        "dbscan": clustering.dbscan_segments(matrix).select("user_id", F.col("cluster").cast("string")
+                                                            .alias("label")),
+    }
+    rows = []
+    for method, lab in labelings.items():
+        lab = lab.checkpoint(eager=True)
+        sizes = lab.groupBy("label").count()
+        stats = sizes.agg(F.count(F.lit(1)).alias("groups"), F.sum("count").alias("users"),
+                          F.max("count").alias("largest")).first()
+        noise = lab.filter(F.col("label") == "-1").count() if method == "dbscan" else 0
+        coded = lab.join(sizes.select("label", F.dense_rank().over(Window.orderBy("label")).alias("code")),
+                         "label")
+        sil = clustering.silhouette(matrix.join(coded, "user_id"), "code")
+        ari = clustering.ari_between(rule.withColumnRenamed("rule_based_segment", "_rb"), lab, "_rb", "label")
+        rows.append((method, stats["groups"], stats["users"], noise,
+                     stats["largest"] / stats["users"] if stats["users"] else None, sil, ari))
+    return spark.createDataFrame(
+        rows, "method string, groups bigint, users bigint, noise_users bigint, largest_group_share double, "
+              "silhouette double, ari_vs_rule_based double")

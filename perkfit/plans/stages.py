@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from perkfit.config import DEFAULT_RULE, CohortRule
-from perkfit.operators import cleaning, cohort, enrich, features, perks
+from perkfit.operators import cleaning, clustering, cohort, enrich, features, perks
 from perkfit.session import ensure_work_dir
 from perkfit.sources.tables import Tables, load_tables
 
@@ -76,3 +76,8 @@ class Stages:
     @cached_property
     def assignment(self) -> DataFrame:
         return self.segmented.select(*perks.ASSIGNMENT_COLUMNS)
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        """Median-filled, standardised profiled features, checkpointed for repeated fits."""
+        return clustering.clustering_features(self.features_stored).checkpoint(eager=True)
