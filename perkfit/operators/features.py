@@ -180,13 +180,13 @@ def user_aggregates(cleaned: DataFrame) -> DataFrame:
             .agg(*_base_measures()))
 
 
-def user_features(cleaned: DataFrame, ref: DataFrame | None = None) -> DataFrame:
-    """One row per cohort user: ``user_id`` then the 52 features in order.
+def features_from_aggregates(agg: DataFrame, ref: DataFrame | None = None) -> DataFrame:
+    """The 52 features from per-user base measures (see :func:`user_aggregates`).
 
     ``ref`` is an optional one-row DataFrame with column ``ref_time``; by
-    default it is the latest session start of ``cleaned``.
+    default it is the latest session start over ``agg``'s users.  It is a
+    single row, attached by broadcast.
     """
-    agg = user_aggregates(cleaned)
     if ref is None:
         ref = agg.agg(F.max("_last_start").alias("ref_time"))
     with_ref = agg.crossJoin(F.broadcast(ref.select("ref_time")))
@@ -197,6 +197,11 @@ def user_features(cleaned: DataFrame, ref: DataFrame | None = None) -> DataFrame
     return with_ref.select(*cols)
 
 
+def user_features(cleaned: DataFrame, ref: DataFrame | None = None) -> DataFrame:
+    """One row per cohort user: ``user_id`` then the 52 features in order."""
+    return features_from_aggregates(user_aggregates(cleaned), ref)
+
+
 def feature_family(features: DataFrame, family: str) -> DataFrame:
     """``user_id`` and the columns of one feature family."""
     return features.select("user_id", *FAMILIES[family])

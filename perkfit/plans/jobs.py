@@ -19,6 +19,7 @@ from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort,
                                ranking, reports)
 from perkfit.plans.stages import Stages
 from perkfit.session import new_run_dir
+from perkfit.streaming import sessions as sessions_stream
 from perkfit.sources.sinks import export_csv, read_csv, write_table
 from perkfit.sources.tables import load_tables
 
@@ -391,3 +392,40 @@ def clustering_comparison(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "method string, groups bigint, users bigint, noise_users bigint, largest_group_share double, "
               "silhouette double, ari_vs_rule_based double")
+
+
+def _stream_paths(spark: SparkSession, job: str) -> str:
+    return new_run_dir(spark, job)
+
+
+def streaming_active_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """Active users kept current from the session stream; the final state after the whole table."""
+    run = _stream_paths(spark, "streaming_active_cohort")
+    stream = sessions_stream.read_session_stream(spark, f"{base.rstrip('/')}/sessions.parquet")
+    sessions_stream.run_active_cohort(stream, load_tables(spark, base), f"{run}/counts", f"{run}/checkpoint")
+    return sessions_stream.active_users_view(spark, f"{run}/counts")
+
+
+def streaming_user_features(spark: SparkSession, base: str) -> DataFrame:
+    """The features table maintained from the session stream by per-user upserts."""
+    run = _stream_paths(spark, "streaming_user_features")
+    stream = sessions_stream.read_session_stream(spark, f"{base.rstrip('/')}/sessions.parquet")
+    sessions_stream.run_user_aggregates(stream, load_tables(spark, base), f"{run}/aggregates",
+                                        f"{run}/checkpoint")
+    return sessions_stream.user_features_view(spark, f"{run}/aggregates")
+
+
+def streaming_daily_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Daily visits, bookings and cancellations of distinct sessions, kept current from the stream."""
+    run = _stream_paths(spark, "streaming_daily_conversion")
+    stream = sessions_stream.read_session_stream(spark, f"{base.rstrip('/')}/sessions.parquet")
+    sessions_stream.run_daily_conversion(stream, f"{run}/landed", f"{run}/daily", f"{run}/checkpoint")
+    return sessions_stream.daily_conversion_view(spark, f"{run}/daily")
+
+
+def streaming_session_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """The session stream landed once per session in an append-only table."""
+    run = _stream_paths(spark, "streaming_session_dedup")
+    stream = sessions_stream.read_session_stream(spark, f"{base.rstrip('/')}/sessions.parquet")
+    sessions_stream.run_landing(stream, f"{run}/landed", f"{run}/checkpoint")
+    return sessions_stream.landed_sessions(spark, f"{run}/landed")

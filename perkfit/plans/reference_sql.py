@@ -428,3 +428,16 @@ SELECT *, (revenue_usd - cost_usd) / nullif(cost_usd, 0) AS roi,
   max(CASE WHEN arm = 'treatment' THEN (revenue_usd - cost_usd) / nullif(cost_usd, 0) END) OVER ()
   - max(CASE WHEN arm = 'control' THEN (revenue_usd - cost_usd) / nullif(cost_usd, 0) END) OVER () AS incremental_roi
 FROM per"""
+
+STREAMING_ACTIVE_COHORT = ACTIVE_USERS
+STREAMING_USER_FEATURES = USER_FEATURES
+STREAMING_SESSION_DEDUP = "SELECT DISTINCT ON (session_id) * FROM sessions"
+STREAMING_DAILY_CONVERSION = """
+SELECT session_start::DATE AS day, count(DISTINCT session_id)::BIGINT AS sessions,
+  count(DISTINCT CASE WHEN (coalesce(flight_booked, false) OR coalesce(hotel_booked, false))
+                      AND cancellation = false THEN session_id END)::BIGINT AS booking_sessions,
+  count(DISTINCT CASE WHEN cancellation THEN session_id END)::BIGINT AS cancellation_sessions,
+  count(DISTINCT CASE WHEN (coalesce(flight_booked, false) OR coalesce(hotel_booked, false))
+                      AND cancellation = false THEN session_id END)::DOUBLE
+    / count(DISTINCT session_id) AS booking_rate
+FROM sessions GROUP BY ALL"""
