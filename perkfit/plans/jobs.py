@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from perkfit.config import CohortRule
 from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort, features, perks, quality,
                                ranking, reports)
+from perkfit.plans import pipeline
 from perkfit.plans.stages import Stages
 from perkfit.session import new_run_dir
 from perkfit.streaming import sessions as sessions_stream
 from perkfit.sources.sinks import export_csv, read_csv, write_table
-from perkfit.sources.tables import load_tables
+from perkfit.sources.tables import Tables, load_tables
 
 # Alternative cohort rules compared by the sensitivity report.
 SENSITIVITY_CUTOFFS = (dt.date(2022, 10, 1), dt.date(2023, 1, 4), dt.date(2023, 4, 1))
@@ -429,3 +430,32 @@ def streaming_session_dedup(spark: SparkSession, base: str) -> DataFrame:
     stream = sessions_stream.read_session_stream(spark, f"{base.rstrip('/')}/sessions.parquet")
     sessions_stream.run_landing(stream, f"{run}/landed", f"{run}/checkpoint")
     return sessions_stream.landed_sessions(spark, f"{run}/landed")
+
+
+def segmentation_run(spark: SparkSession, base: str) -> DataFrame:
+    """The whole segmentation, writing every intermediate table; returns the segment summary."""
+    return pipeline.run_segmentation(spark, base, new_run_dir(spark, "segmentation_run"))
+
+
+def processed_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned sessions and user features exported as CSV and read back exactly."""
+    stages = Stages.load(spark, base)
+    return pipeline.export_processed(stages.cleaned, stages.features_stored,
+                                     new_run_dir(spark, "processed_exports"))
+
+
+# The 'early' run of the stability check sees only sessions before this instant.
+STABILITY_SPLIT = "2023-05-01 00:00:00"
+
+
+def assignment_stability(spark: SparkSession, base: str) -> DataFrame:
+    """Segments from sessions before May 2023 against segments from all sessions."""
+    full = Stages.load(spark, base)
+    t = full.tables
+    start_type = t.sessions.schema["session_start"].dataType
+    early_sessions = t.sessions.filter(F.col("session_start") < F.lit(STABILITY_SPLIT).cast(start_type))
+    early = Stages(Tables(early_sessions, t.users, t.flights, t.hotels, t.base), full.rule)
+    pairs = (early.assignment.select("user_id", F.col("rule_based_segment").alias("early_segment"))
+             .join(full.assignment.select("user_id", F.col("rule_based_segment").alias("full_segment")),
+                   "user_id"))
+    return pairs.groupBy("early_segment", "full_segment").agg(F.count(F.lit(1)).alias("users"))

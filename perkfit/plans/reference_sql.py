@@ -415,19 +415,6 @@ SELECT r.cutoff, r.more_than::INTEGER AS more_than,
 FROM rules r LEFT JOIN per_user p ON p.cutoff = r.cutoff AND p.more_than = r.more_than
 GROUP BY r.cutoff, r.more_than"""
 
-CAMPAIGN_READOUT_ALL = """
-WITH c AS (SELECT DISTINCT * FROM campaign),
-per AS (
-  SELECT 'all' AS segment, arm, count(*)::BIGINT AS users,
-    (count(*) FILTER (WHERE email_opened))::DOUBLE / nullif(count(email_opened), 0) AS open_rate,
-    (count(*) FILTER (WHERE perk_signed_up))::DOUBLE / nullif(count(perk_signed_up), 0) AS signup_rate,
-    coalesce(sum(revenue_usd), 0) AS revenue_usd, coalesce(sum(cost_usd), 0) AS cost_usd
-  FROM c GROUP BY arm
-)
-SELECT *, (revenue_usd - cost_usd) / nullif(cost_usd, 0) AS roi,
-  max(CASE WHEN arm = 'treatment' THEN (revenue_usd - cost_usd) / nullif(cost_usd, 0) END) OVER ()
-  - max(CASE WHEN arm = 'control' THEN (revenue_usd - cost_usd) / nullif(cost_usd, 0) END) OVER () AS incremental_roi
-FROM per"""
 
 STREAMING_ACTIVE_COHORT = ACTIVE_USERS
 STREAMING_USER_FEATURES = USER_FEATURES
@@ -441,3 +428,131 @@ SELECT session_start::DATE AS day, count(DISTINCT session_id)::BIGINT AS session
                       AND cancellation = false THEN session_id END)::DOUBLE
     / count(DISTINCT session_id) AS booking_rate
 FROM sessions GROUP BY ALL"""
+
+_FAMILIES = {
+    "engagement": ("total_sessions", "total_page_clicks", "avg_page_clicks_per_session", "trip_session_count",
+                   "trip_sessions_share", "avg_clicks_trip_sessions"),
+    "conversion": ("completed_flight_bookings", "completed_hotel_bookings", "completed_any_bookings",
+                   "cancellation_count", "flight_booking_rate", "hotel_booking_rate", "overall_booking_rate",
+                   "cancellation_rate", "hotel_attach_rate", "return_flight_booking_rate"),
+    "recency": ("days_since_last_session", "days_since_last_booking", "active_span_days", "customer_age_months",
+                "sessions_per_month", "bookings_per_month"),
+    "spend": ("avg_base_fare_usd", "avg_hotel_price_per_room_night_usd", "avg_nights", "avg_nights_fixed",
+              "unique_airlines_booked"),
+    "distance": ("avg_trip_distance_km", "max_trip_distance_km", "total_trip_distance_km"),
+    "trips": ("avg_trip_duration_days", "max_trip_duration_days", "unique_destinations_count",
+              "avg_departure_hour", "weekend_trip_share", "avg_checked_bags", "avg_seats_booked",
+              "avg_rooms_booked"),
+    "discounts": ("flight_discount_seen_rate", "hotel_discount_seen_rate", "flight_discount_booking_rate",
+                  "hotel_discount_booking_rate", "avg_flight_discount_amount", "avg_hotel_discount_amount",
+                  "avg_total_discount_amount"),
+    "demographics": ("age_at_dataset_end", "gender", "married", "has_children", "home_country", "home_city",
+                     "home_airport"),
+}
+_ALL_FEATURES = tuple(c for fam in _FAMILIES.values() for c in fam)
+_TEXT_OR_FLAG = ("gender", "married", "has_children", "home_country", "home_city", "home_airport")
+_NUMERIC = tuple(c for c in _ALL_FEATURES if c not in _TEXT_OR_FLAG)
+
+
+def _family_sql(family: str) -> str:
+    return FEATURE_CHAIN + f"SELECT user_id, {', '.join(_FAMILIES[family])} FROM uf"
+
+
+FEATURES_ENGAGEMENT = _family_sql("engagement")
+FEATURES_CONVERSION = _family_sql("conversion")
+FEATURES_RECENCY = _family_sql("recency")
+FEATURES_SPEND = _family_sql("spend")
+FEATURES_DISTANCE = _family_sql("distance")
+FEATURES_TRIPS = _family_sql("trips")
+FEATURES_DISCOUNTS = _family_sql("discounts")
+FEATURES_DEMOGRAPHICS = _family_sql("demographics")
+ACTIVE_BOOKING_RATE = FEATURE_CHAIN + \
+    "SELECT user_id, total_sessions, completed_any_bookings, overall_booking_rate FROM uf"
+
+FEATURE_COVERAGE = FEATURE_CHAIN + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS feature_name, (count(*) FILTER (WHERE {c} IS NULL))::BIGINT AS null_users, "
+    f"CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE {c} IS NULL))::DOUBLE / count(*) END "
+    f"AS null_share, count(DISTINCT {c})::BIGINT AS distinct_values FROM uf" for c in _ALL_FEATURES)
+
+FEATURE_SIGNALS = FEATURE_CHAIN + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS feature_name, count({c})::BIGINT AS users, avg({c}::DOUBLE) AS mean, "
+    f"stddev_samp({c}::DOUBLE) AS stddev, quantile_cont({c}::DOUBLE, 0.25) AS q1, "
+    f"quantile_cont({c}::DOUBLE, 0.5) AS median, quantile_cont({c}::DOUBLE, 0.75) AS q3, "
+    f"CASE WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND overall_booking_rate IS NOT NULL) < 2 THEN NULL "
+    f"WHEN var_pop({c}::DOUBLE) FILTER (WHERE overall_booking_rate IS NOT NULL) = 0 "
+    f"OR var_pop(overall_booking_rate) FILTER (WHERE {c} IS NOT NULL) = 0 THEN NULL "
+    f"ELSE corr({c}::DOUBLE, overall_booking_rate) END AS corr_with_booking_rate FROM uf" for c in _NUMERIC)
+
+_PAIRS = [(a, b) for i, a in enumerate(sorted(_PROFILE)) for b in sorted(_PROFILE)[i + 1:]]
+FEATURE_CORRELATIONS = FEATURE_CHAIN + "\nUNION ALL ".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
+    f"(count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL))::BIGINT AS users, "
+    f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) < 2 THEN NULL "
+    f"WHEN var_pop({a}::DOUBLE) FILTER (WHERE {b} IS NOT NULL) = 0 "
+    f"OR var_pop({b}::DOUBLE) FILTER (WHERE {a} IS NOT NULL) = 0 THEN NULL "
+    f"ELSE corr({a}::DOUBLE, {b}::DOUBLE) END AS correlation FROM uf" for a, b in _PAIRS)
+
+_SEGMENTED = ASSIGNMENT_CHAIN + ", seg AS (SELECT uf.*, a.rule_based_segment FROM uf JOIN assignment a " \
+                                "ON uf.user_id = a.user_id)\n"
+
+SEGMENT_FEATURE_MEANS = _SEGMENTED + "\nUNION ALL ".join(
+    f"SELECT rule_based_segment, '{c}' AS feature_name, count({c})::BIGINT AS users_with_value, "
+    f"avg({c}::DOUBLE) AS mean_value FROM seg GROUP BY rule_based_segment" for c in _NUMERIC)
+
+SEGMENT_DEMOGRAPHICS = _SEGMENTED + """
+SELECT rule_based_segment, count(*)::BIGINT AS users, avg(age_at_dataset_end) AS avg_age,
+  (count(*) FILTER (WHERE lower(gender) = 'f'))::DOUBLE / count(*) AS female_share,
+  (count(*) FILTER (WHERE married))::DOUBLE / count(*) AS married_share,
+  (count(*) FILTER (WHERE has_children))::DOUBLE / count(*) AS children_share
+FROM seg GROUP BY rule_based_segment"""
+
+SEGMENT_BY_COUNTRY = _SEGMENTED + f"""
+SELECT country, rule_based_segment, count(*)::BIGINT AS users,
+  count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY country) AS share_of_country
+FROM (SELECT {_KEY.format('home_country')} AS country, rule_based_segment FROM seg)
+GROUP BY country, rule_based_segment"""
+
+PERK_MARGIN = ASSIGNMENT_CHAIN + """,
+ordered AS (
+  SELECT user_id, k, s, row_number() OVER (PARTITION BY user_id ORDER BY s DESC, p ASC) AS pos FROM candidates
+)
+SELECT a.user_id, a.k AS best_segment, a.s AS best_score, b.k AS runner_up_segment, b.s AS runner_up_score,
+  a.s - b.s AS margin
+FROM ordered a JOIN ordered b ON a.user_id = b.user_id AND a.pos = 1 AND b.pos = 2"""
+
+TOP_PERK_CANDIDATES = ASSIGNMENT_CHAIN + """
+SELECT k AS rule_based_segment, pos::INTEGER AS rank, user_id, s AS score FROM (
+  SELECT k, user_id, s, row_number() OVER (PARTITION BY k ORDER BY s DESC, user_id ASC) AS pos FROM candidates)
+WHERE pos <= 100"""
+
+SEGMENTATION_RUN = SEGMENT_SUMMARY
+
+CLUSTERING_FEATURES = FEATURE_CHAIN + ", filled AS (SELECT user_id, " + ", ".join(
+    f"coalesce({c}::DOUBLE, (SELECT median({c}::DOUBLE) FROM uf), 0) AS {c}" for c in _PROFILE
+) + " FROM uf)\nSELECT user_id, " + ", ".join(
+    f"CASE WHEN stddev_samp({c}) OVER () > 0 THEN ({c} - avg({c}) OVER ()) / stddev_samp({c}) OVER () "
+    f"ELSE 0.0 END AS {c}" for c in _PROFILE) + " FROM filled"
+
+CAMPAIGN_READOUT = ASSIGNMENT_CHAIN + """,
+c AS (SELECT DISTINCT * FROM campaign),
+tagged AS (
+  SELECT c.*, coalesce(a.rule_based_segment, 'unassigned') AS segment FROM c
+  LEFT JOIN assignment a ON c.user_id = a.user_id
+  UNION ALL SELECT c.*, 'all' FROM c
+),
+per AS (
+  SELECT segment, arm, count(*)::BIGINT AS users,
+    (count(*) FILTER (WHERE email_opened))::DOUBLE / nullif(count(email_opened), 0) AS open_rate,
+    (count(*) FILTER (WHERE perk_signed_up))::DOUBLE / nullif(count(perk_signed_up), 0) AS signup_rate,
+    coalesce(sum(revenue_usd), 0) AS revenue_usd, coalesce(sum(cost_usd), 0) AS cost_usd
+  FROM tagged GROUP BY segment, arm
+)
+SELECT *, (revenue_usd - cost_usd) / nullif(cost_usd, 0) AS roi,
+  max(CASE WHEN arm = 'treatment' THEN (revenue_usd - cost_usd) / nullif(cost_usd, 0) END) OVER (PARTITION BY segment)
+  - max(CASE WHEN arm = 'control' THEN (revenue_usd - cost_usd) / nullif(cost_usd, 0) END) OVER (PARTITION BY segment)
+  AS incremental_roi
+FROM per"""
+
+PROCESSED_EXPORTS = FEATURE_CHAIN + """
+SELECT 'cleaned' AS dataset, (SELECT count(*) FROM cleaned)::BIGINT AS row_count, 43 AS column_count
+UNION ALL SELECT 'features', (SELECT count(*) FROM uf)::BIGINT, 53"""

@@ -13,24 +13,22 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 # CSV options that make an export round-trip exactly: NULL is an empty field,
-# an empty string is a quoted empty field, surrounding spaces are kept and
-# quoted fields may span lines.
-_CSV_WRITE = {
+# an empty string is a quoted empty field, quotes are doubled, surrounding
+# spaces are kept, times keep their microseconds and quoted fields may span
+# lines.
+_CSV_COMMON = {
     "header": "true",
-    "emptyValue": '""',
+    "quote": '"',
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-_CSV_READ = {
-    "header": "true",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
-    "mode": "FAILFAST",
-    "encoding": "UTF-8",
-}
+_CSV_WRITE = {**_CSV_COMMON, "emptyValue": '""'}
+_CSV_READ = {**_CSV_COMMON, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_table(df: DataFrame, target: str, fmt: str = "parquet",
@@ -71,6 +69,6 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export back with a declared schema."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a CSV export back with a declared schema (a StructType or DDL string)."""
     return spark.read.schema(schema).options(**_CSV_READ).csv(path)
