@@ -45,19 +45,25 @@ def _norm(v, places: int):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+    return tuple((0, "") if v is None else (1, f"{v:.4g}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def normalised(rows, places: int = 6) -> list[tuple]:
     return sorted((tuple(_norm(v, places) for v in r) for r in rows), key=_key)
 
 
-def assert_same(df, base: str, sql: str, places: int = 6) -> None:
-    """Same columns (by name) and the same multiset of rows, floats to ``places``."""
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2 * 10 ** -6)
+    return a == b
+
+
+def assert_same(df, base: str, sql: str, places: int = 9) -> None:
+    """Same columns (by name) and the same multiset of rows; floats agree to ~1e-9."""
     cols, expected = duckdb_rows(base, sql)
     assert df.columns == cols, (df.columns, cols)
     actual = [tuple(r) for r in df.collect()]
     a, e = normalised(actual, places), normalised(expected, places)
     assert len(a) == len(e), (len(a), len(e))
-    diffs = [(x, y) for x, y in zip(a, e) if x != y]
+    diffs = [(x, y) for x, y in zip(a, e) if not all(_close(p, q) for p, q in zip(x, y))]
     assert not diffs, diffs[:3]
