@@ -107,12 +107,15 @@ SUMMARY_SCHEMA = ("rule_based_segment string, segment_label string, assigned_per
 
 
 def run_segmentation(spark: SparkSession, base: str, out: str, rule: CohortRule = DEFAULT_RULE,
-                     until: str | None = None) -> DataFrame:
+                     until: str | None = None) -> DataFrame | None:
     """Run (or resume) the segmentation from the raw tables under ``base`` into ``out``.
 
     ``until`` stops after the named step, leaving later steps for a later
-    call.  Returns the segment summary as written.
+    call.  Returns the segment summary as written, or None when the run
+    stopped before writing it.
     """
+    if until is not None and until not in STEPS:
+        raise ValueError(f"unknown step {until!r}; steps are {', '.join(STEPS)}")
     run = SegmentationRun(spark, load_tables(spark, base), out.rstrip("/"), rule)
     redo = False
     for name, step in _steps(run).items():
@@ -122,6 +125,8 @@ def run_segmentation(spark: SparkSession, base: str, out: str, rule: CohortRule
             run.mark_done(name)
         if name == until:
             break
+    if not run.is_done("segment_summary"):
+        return None
     return read_segment_summary(spark, out)
 
 

@@ -28,7 +28,11 @@ _CSV_COMMON = {
     "encoding": "UTF-8",
 }
 _CSV_WRITE = {**_CSV_COMMON, "emptyValue": '""'}
-_CSV_READ = {**_CSV_COMMON, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+# On reading, an unquoted empty field stands for NULL and a quoted one for the
+# empty string; the parser reports the former as ``nullValue``, so that value
+# must differ from the empty string.
+_CSV_READ = {**_CSV_COMMON, "emptyValue": "", "nullValue": "\u0000", "multiLine": "true",
+             "mode": "FAILFAST"}
 
 
 def write_table(df: DataFrame, target: str, fmt: str = "parquet",
