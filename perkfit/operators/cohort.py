@@ -38,10 +38,18 @@ def active_users(recent: DataFrame, rule: CohortRule = DEFAULT_RULE) -> DataFram
 
 
 def active_cohort(joined: DataFrame, rule: CohortRule = DEFAULT_RULE) -> DataFrame:
-    """Recent joined rows of active users, every row kept as often as it occurs."""
+    """Recent joined rows of active users, every row kept as often as it occurs.
+
+    The active list has one row per user, so an inner join keeps each
+    recent row once.  An inner join (rather than a semi-join, which the
+    optimizer would push below the enrichment joins and so run them twice)
+    lets the count and the filter share the enrichment's ``user_id``
+    partitioning: the recent rows are shuffled once, and both the per-user
+    count and the join run without another exchange.
+    """
     recent = after_cutoff(joined, rule)
     active = active_users(recent, rule).select("user_id")
-    return recent.join(active, "user_id", "left_semi").select(*joined.columns)
+    return recent.join(active, "user_id", "inner").select(*joined.columns)
 
 
 def reference_time(cohort: DataFrame) -> DataFrame:
