@@ -75,6 +75,6 @@ def test_job_matches_reference_sql(spark, base, name):
 
 
 def test_dirty_tables_match_reference_sql(spark):
-    odd = data_dir("../odd") if not os.path.isdir(data_dir("odd")) else data_dir("odd")
+    odd = data_dir("odd")
     for name in ("user_features", "segment_summary", "join_key_duplicates"):
         assert_same(getattr(jobs, name)(spark, odd), odd, getattr(ref, name.upper()))
