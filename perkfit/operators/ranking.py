@@ -6,8 +6,8 @@ divided by the number of non-NULL values: ``0, 0, 0, 1, 2`` rank
 ``0.4, 0.4, 0.4, 0.8, 1.0``.
 
 Exact ranks never sort users in one task.  Users are counted per
-(feature, value); a running sum over that histogram, partitioned by feature,
-gives ``below`` (users under the value) and ``ties``; twice the average rank
+(feature, value); a two-level running sum over that histogram gives
+``below`` (users under the value) and ``ties``; twice the average rank
 is then the integer ``2·below + ties + 1``.  Features are rounded before
 ranking, so a histogram has at most a few thousand rows per feature and is
 attached to the users as a broadcast after a size check.  Above the limit
@@ -19,11 +19,12 @@ quantiles per feature, whose size does not depend on the data at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkfit.config import PROFILE_FEATURES
 from perkfit.functions.sizing import measured_small
+from perkfit.operators.stats import value_histogram
 
 
 def long_values(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES) -> DataFrame:
@@ -37,18 +38,12 @@ def rank_histogram(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES
     """Per (feature, value): ``ties``, ``r2`` (twice the average ascending rank) and ``n``.
 
     ``r2_desc`` is twice the average descending rank, for features a score
-    rewards when low.
+    rewards when low.  The running counts come from the two-level histogram
+    of :func:`perkfit.operators.stats.value_histogram`.
     """
-    counts = (long_values(features, cols)
-              .groupBy("feature_name", "feature_value")
-              .agg(F.count(F.lit(1)).alias("ties")))
-    by_feature = Window.partitionBy("feature_name")
-    running = by_feature.orderBy("feature_value").rowsBetween(Window.unboundedPreceding, -1)
-    hist = (counts
-            .withColumn("below", F.coalesce(F.sum("ties").over(running), F.lit(0)))
-            .withColumn("n", F.sum("ties").over(by_feature))
-            .withColumn("r2", 2 * F.col("below") + F.col("ties") + 1))
-    return hist.withColumn("r2_desc", 2 * (F.col("n") + 1) - F.col("r2"))
+    hist = value_histogram(long_values(features, cols))
+    return (hist.withColumn("r2", 2 * F.col("below") + F.col("ties") + 1)
+            .withColumn("r2_desc", 2 * (F.col("n") + 1) - F.col("r2")))
 
 
 # Histogram rows that may travel to every task as one broadcast lookup row.

@@ -1,9 +1,16 @@
-"""Exact distribution statistics of user features without sorting users in one task.
+"""Exact distribution statistics of user features without sorting them in one task.
 
-Quantiles come from a histogram: users are counted per (feature, value) and
-a running sum over each feature's distinct values locates the value at any
-position.  Only the histogram (distinct values, which rounding keeps small)
-is ever ordered within a task, never the users themselves.
+Quantiles and ranks come from a histogram: users are counted per
+(feature, value), and a running sum over each feature's distinct values gives
+``below``, the number of users under a value.  The running sum is two-level,
+so that no task orders all distinct values of a feature:
+
+1. each feature's value range is cut into buckets at approximate quantiles
+   (one small aggregation; the cut points are a fixed-size broadcast row), so
+   buckets follow the value order;
+2. per (feature, bucket) totals form a small table whose running sum gives
+   each bucket's offset;
+3. within each (feature, bucket), a window orders only that bucket's values.
 """
 
 from __future__ import annotations
@@ -11,14 +18,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Buckets per feature for the two-level running sum.
+BUCKETS = 256
+
+
+def value_histogram(long: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Per (feature_name, feature_value) of a long table: ``ties``, ``below`` and ``n``.
 
-def value_histogram(long: DataFrame) -> DataFrame:
-    """Per (feature_name, feature_value) of a long table: ``ties``, ``below`` and ``n``."""
+    ``long`` has columns ``feature_name`` and ``feature_value`` (non-NULL).
+    """
     counts = long.groupBy("feature_name", "feature_value").agg(F.count(F.lit(1)).alias("ties"))
+    if buckets > 1:
+        probs = [(k + 1) / buckets for k in range(buckets - 1)]
+        cuts = counts.groupBy("feature_name").agg(
+            F.percentile_approx("feature_value", probs, 10 * buckets).alias("_cuts"))
+        position = F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col("feature_value"))), F.lit(0))
+        bucketed = (counts.join(F.broadcast(cuts), "feature_name", "left")
+                    .withColumn("_bucket", position).drop("_cuts"))
+    else:
+        bucketed = counts.withColumn("_bucket", F.lit(0))
+    totals = bucketed.groupBy("feature_name", "_bucket").agg(F.sum("ties").alias("_bucket_n"))
     by_feature = Window.partitionBy("feature_name")
-    running = by_feature.orderBy("feature_value").rowsBetween(Window.unboundedPreceding, -1)
-    return (counts.withColumn("below", F.coalesce(F.sum("ties").over(running), F.lit(0)))
-            .withColumn("n", F.sum("ties").over(by_feature)))
+    offsets = totals.select(
+        "feature_name", "_bucket",
+        F.coalesce(F.sum("_bucket_n").over(by_feature.orderBy("_bucket")
+                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"),
+        F.sum("_bucket_n").over(by_feature).alias("n"))
+    within = Window.partitionBy("feature_name", "_bucket").orderBy("feature_value").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (bucketed.join(F.broadcast(offsets), ["feature_name", "_bucket"])
+            .select("feature_name", "feature_value", "ties", "n",
+                    (F.col("_offset") + F.coalesce(F.sum("ties").over(within), F.lit(0))).alias("below")))
 
 
 def _holds_position(idx):

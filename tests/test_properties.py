@@ -134,3 +134,13 @@ def test_dbscan_equals_brute_force(spark, seed, dims):
     df = spark.createDataFrame([(i, *map(float, row)) for i, row in zip(ids, x)], ["uid", *cols])
     got = {r["uid"]: (r["cluster"], r["is_core"]) for r in dbscan(df, "uid", cols, 0.5, 5).collect()}
     assert got == _brute_dbscan(ids, x, 0.5, 5)
+
+
+@SETTINGS
+@given(a=st.lists(st.integers(-500, 500), min_size=1, max_size=300), buckets=st.sampled_from([1, 3, 16]))
+def test_two_level_histogram_counts_users_below_each_value(spark, a, buckets):
+    from perkfit.operators.stats import value_histogram
+    df = spark.createDataFrame([("f", float(v)) for v in a], "feature_name string, feature_value double")
+    got = {r["feature_value"]: (r["below"], r["ties"], r["n"]) for r in value_histogram(df, buckets).collect()}
+    for v in set(a):
+        assert got[float(v)] == (sum(x < v for x in a), a.count(v), len(a))
