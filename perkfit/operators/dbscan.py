@@ -94,8 +94,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 
 
 def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float, min_points: int,
-           coarse_dims: int = 3, max_rounds: int = 64) -> DataFrame:
-    """``<id_col>, cluster, is_core`` for every row of ``points`` (ids must be unique longs)."""
+           coarse_dims: int = 4, max_rounds: int = 64) -> DataFrame:
+    """``<id_col>, cluster, is_core`` for every row of ``points`` (ids must be unique longs).
+
+    ``coarse_dims`` is the number of dimensions in the coarse join key: each
+    cell is emitted under ``3**coarse_dims`` neighbouring keys, and more
+    dimensions make each key more selective.
+    """
     d = len(cols)
     side = eps / math.sqrt(d) * (1 - 1e-9)
     reach = math.ceil(eps / side)
@@ -118,8 +123,9 @@ def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float, min_poin
         *[F.col(f).alias(f"a_{f}") for f in fs], F.col("cell").alias("a_cell"),
         F.explode(F.transform(offsets, lambda off: F.zip_with(F.col("coarse"), off, lambda x, y: x + y)))
         .alias("coarse"))
+    # Both sides grow with the data, so the pair join is pinned to a sort-merge join.
     near = (emitted.join(cells_k.select(F.col("cell").alias("b_cell"), F.col("w").alias("b_w"), "coarse",
-                                        *[F.col(f).alias(f"b_{f}") for f in fs]), "coarse")
+                                        *[F.col(f).alias(f"b_{f}") for f in fs]).hint("merge"), "coarse")
             .filter(F.col("a_cell") != F.col("b_cell"))
             .filter(_box_dist(d, side, far=False) <= eps2)
             .select("a_cell", "b_cell", "b_w", (_box_dist(d, side, far=True) <= eps2).alias("whole"))

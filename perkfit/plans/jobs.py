@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkfit.config import CohortRule
+from perkfit.config import PERKS, CohortRule
 from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort, features, perks, quality,
                                ranking, reports)
 from perkfit.plans import pipeline
@@ -370,24 +370,25 @@ def clustering_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Rule-based segments, K-Means and DBSCAN side by side: size, noise, silhouette, agreement."""
     stages = Stages.load(spark, base)
     matrix, rule = stages.matrix, stages.assignment
+    # Each labelling as a numeric code; DBSCAN noise (-1) counts as one group.
+    priority = F.create_map(*[x for p in PERKS for x in (F.lit(p.key), F.lit(p.priority))])
     labelings = {
-        "rule_based": rule.select("user_id", F.col("rule_based_segment").alias("label")),
-        "kmeans": clustering.kmeans_segments(matrix).select("user_id", F.col("cluster").cast("string")
-                                                            .alias("label")),
-        "dbscan": clustering.dbscan_segments(matrix).select("user_id", F.col("cluster").cast("string")
-                                                            .alias("label")),
+        "rule_based": rule.select("user_id", priority[F.col("rule_based_segment")].alias("code")),
+        "kmeans": clustering.kmeans_segments(matrix).select("user_id", F.col("cluster").alias("code")),
+        "dbscan": clustering.dbscan_segments(matrix).select("user_id", F.col("cluster").alias("code")),
     }
+    reference = labelings["rule_based"].withColumnRenamed("code", "_rule")
     rows = []
     for method, lab in labelings.items():
-        lab = lab.checkpoint(eager=True)
-        sizes = lab.groupBy("label").count()
-        stats = sizes.agg(F.count(F.lit(1)).alias("groups"), F.sum("count").alias("users"),
-                          F.max("count").alias("largest")).first()
-        noise = lab.filter(F.col("label") == "-1").count() if method == "dbscan" else 0
-        coded = lab.join(sizes.select("label", F.dense_rank().over(Window.orderBy("label")).alias("code")),
-                         "label")
-        sil = clustering.silhouette(matrix.join(coded, "user_id"), "code")
-        ari = clustering.ari_between(rule.withColumnRenamed("rule_based_segment", "_rb"), lab, "_rb", "label")
+        lab = lab.withColumn("code", F.col("code").cast("long")).checkpoint(eager=True)
+        stats = (lab.groupBy("code").count()
+                 .agg(F.count(F.lit(1)).alias("groups"), F.sum("count").alias("users"),
+                      F.max("count").alias("largest"),
+                      F.sum(F.when(F.col("code") == -1, F.col("count")).otherwise(0)).alias("noise"))
+                 .first())
+        noise = stats["noise"] if method == "dbscan" else 0
+        sil = clustering.silhouette(matrix.join(lab, "user_id"), "code")
+        ari = clustering.ari_between(reference, lab, "_rule", "code")
         rows.append((method, stats["groups"], stats["users"], noise,
                      stats["largest"] / stats["users"] if stats["users"] else None, sil, ari))
     return spark.createDataFrame(

@@ -16,7 +16,7 @@ WORK_DIR_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "perkfit",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with the settings these jobs are written for.
 
     Adaptive execution stays on so that joins can switch strategy at run
@@ -35,6 +35,9 @@ def build_session(master: str | None = None, app_name: str = "perkfit",
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if driver_memory:
+        # Takes effect only when this call starts the JVM (local mode runs tasks in the driver).
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
