@@ -7,12 +7,14 @@ reports (one CSV file each).  Every step reads the table the step before it
 wrote, so each step's lineage starts at a committed table and a lost
 executor never sends work back to the raw inputs.
 
-Each write replaces its target wholly.  After a step's table is committed a
-marker records it under ``_done/``; a rerun skips steps whose marker matches
-this run's parameters and redoes everything from the first step that is not
-marked.  A stop in the middle of a write therefore leaves an unmarked,
-uncommitted target that the rerun overwrites, and no output ever keeps rows
-from an unfinished attempt or gains rows from a second run.
+Each write replaces its target wholly, and Spark commits a ``_SUCCESS``
+marker only once all of a write's files are in place.  A manifest under
+``_run`` records the run's parameters.  A rerun with the same parameters
+skips steps whose outputs are all committed and redoes everything from the
+first step that is not; a rerun with other parameters redoes every step.  A
+stop in the middle of a write therefore leaves an uncommitted target that
+the rerun overwrites, and no output ever keeps rows from an unfinished
+attempt or gains rows from a second run.
 """
 
 from __future__ import annotations
@@ -31,6 +33,16 @@ from perkfit.sources.tables import Tables, load_tables
 
 STEPS = ("sessions_joined", "active_cohort", "sessions_cleaned", "user_features",
          "user_perk_assignment", "segment_summary", "segment_profile")
+# What each step writes; a step is done when all of its outputs are committed.
+STEP_OUTPUTS = {
+    "sessions_joined": ("sessions_joined",),
+    "active_cohort": ("active_cohort",),
+    "sessions_cleaned": ("booking_validation", "sessions_cleaned"),
+    "user_features": ("user_features",),
+    "user_perk_assignment": ("user_perk_assignment", "user_perk_assignment_csv"),
+    "segment_summary": ("segment_summary_csv",),
+    "segment_profile": ("segment_profile_csv",),
+}
 
 
 @dataclass
@@ -50,19 +62,22 @@ class SegmentationRun:
         return json.dumps({"inputs": self.tables.base, "cutoff": self.rule.cutoff.isoformat(),
                            "more_than": self.rule.more_than}, sort_keys=True)
 
-    def is_done(self, step: str) -> bool:
-        marker = self.path(f"_done/{step}")
-        if not is_complete(self.spark, marker):
+    def same_parameters(self) -> bool:
+        """True when the manifest under ``_run`` was written with this run's parameters."""
+        if not is_complete(self.spark, self.path("_run")):
             return False
         try:
-            row = self.spark.read.json(marker).first()
+            row = self.spark.read.json(self.path("_run")).first()
         except AnalysisException:
             return False
         return row is not None and row["fingerprint"] == self.fingerprint
 
-    def mark_done(self, step: str) -> None:
-        (self.spark.createDataFrame([(step, self.fingerprint)], "step string, fingerprint string")
-         .coalesce(1).write.mode("overwrite").json(self.path(f"_done/{step}")))
+    def write_manifest(self) -> None:
+        (self.spark.createDataFrame([(self.fingerprint,)], "fingerprint string")
+         .coalesce(1).write.mode("overwrite").json(self.path("_run")))
+
+    def is_done(self, step: str) -> bool:
+        return all(is_complete(self.spark, self.path(name)) for name in STEP_OUTPUTS[step])
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -117,12 +132,13 @@ def run_segmentation(spark: SparkSession, base: str, out: str, rule: CohortRule
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}; steps are {', '.join(STEPS)}")
     run = SegmentationRun(spark, load_tables(spark, base), out.rstrip("/"), rule)
-    redo = False
+    redo = not run.same_parameters()
+    if redo:
+        run.write_manifest()
     for name, step in _steps(run).items():
         if redo or not run.is_done(name):
             redo = True
             step()
-            run.mark_done(name)
         if name == until:
             break
     if not run.is_done("segment_summary"):

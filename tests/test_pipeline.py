@@ -78,3 +78,21 @@ def test_dirty_tables_match_reference_sql(spark):
     odd = data_dir("odd")
     for name in ("user_features", "segment_summary", "join_key_duplicates"):
         assert_same(getattr(jobs, name)(spark, odd), odd, getattr(ref, name.upper()))
+
+
+def test_rerun_with_other_parameters_redoes_every_step(spark, base, scratch):
+    from perkfit.config import CohortRule
+    shared, fresh = os.path.join(scratch, "shared"), os.path.join(scratch, "fresh")
+    pipeline.run_segmentation(spark, base, shared)
+    strict = CohortRule(more_than=9)
+    assert _rows(pipeline.run_segmentation(spark, base, shared, strict)) == \
+        _rows(pipeline.run_segmentation(spark, base, fresh, strict))
+
+
+def test_uncommitted_output_is_rewritten(spark, base, scratch):
+    out = os.path.join(scratch, "run")
+    expected = _rows(pipeline.run_segmentation(spark, base, out))
+    # Simulate a stop during the features write: the output lost its commit marker.
+    os.remove(os.path.join(out, "user_features", "_SUCCESS"))
+    assert _rows(pipeline.run_segmentation(spark, base, out)) == expected
+    assert os.path.exists(os.path.join(out, "user_features", "_SUCCESS"))
