@@ -14,11 +14,15 @@ attached to the users as a broadcast after a size check.  Above the limit
 the histogram is joined through a shuffle instead.
 
 Approximate ranks replace the histogram with a fixed grid of approximate
-quantiles per feature, whose size does not depend on the data at all.
+quantiles per feature, whose size does not depend on the data at all; each
+value finds its place in the grid by binary search.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,28 +110,47 @@ def approx_percentile_ranks(features: DataFrame, cols: tuple[str, ...] = PROFILE
     """Percentile ranks from a grid of approximate quantiles; within 0.01 of exact.
 
     For each feature, ``grid`` approximate quantiles at probabilities
-    ``(k + 0.5) / grid`` are computed in one aggregation.  The share of users
-    below a value is then read off the grid as the share of quantiles below it
-    (and likewise at or below), each within ``0.5 / grid`` plus the sketch's
-    rank error ``1 / accuracy``.  The grid has a fixed size, so the single
-    row that carries it is broadcast whatever the data size.  Equal values get
-    equal ranks, and ranks never decrease as the value grows.
+    ``(k + 0.5) / grid`` come from one aggregation; that sketch has a fixed
+    size (features × grid numbers) and is the only thing read on the driver.
+    The share of users below a value is then the share of grid quantiles
+    below it (and likewise at or below), each within ``0.5 / grid`` plus the
+    sketch's rank error ``1 / accuracy``.  Each value finds its place among
+    the grid quantiles by binary search (MLlib's ``Bucketizer``), so a row
+    costs a logarithmic number of comparisons.  Equal values get equal
+    ranks, and ranks never decrease as the value grows.
     """
     probs = [(k + 0.5) / grid for k in range(grid)]
     sketch = features.agg(
         *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"q_{c}") for c in cols],
-        *[F.count(c).alias(f"n_{c}") for c in cols])
-    joined = features.crossJoin(F.broadcast(sketch))
+        *[F.count(c).alias(f"n_{c}") for c in cols]).first()
+    present = [c for c in cols if sketch[f"n_{c}"]]
+    if not present:
+        return features.sparkSession.createDataFrame(
+            [], "user_id long, feature_name string, feature_value double, pct_rank double")
+    splits, lookups = [], {}
+    for c in present:
+        distinct = sorted(set(sketch[f"q_{c}"]))
+        counts = [sketch[f"q_{c}"].count(v) for v in distinct]
+        cumulative = [sum(counts[:b]) for b in range(len(distinct) + 1)]
+        splits.append([-math.inf, *distinct, math.inf])
+        lookups[c] = (distinct, counts, cumulative)
+    values = features.select("user_id", *[F.col(c).cast("double").alias(c) for c in present])
+    bucketed = Bucketizer(splitsArray=splits, inputCols=list(present),
+                          outputCols=[f"_b_{c}" for c in present], handleInvalid="keep").transform(values)
     rows = []
-    for c in cols:
-        v = F.col(c).cast("double")
-        q = F.col(f"q_{c}")
-        lt = F.size(F.filter(q, lambda x: x < v))
-        le = F.size(F.filter(q, lambda x: x <= v))
-        est = (lt + le) / F.lit(2.0 * grid) + 1 / (2 * F.col(f"n_{c}"))
-        pct = F.least(F.greatest(est, 1 / F.col(f"n_{c}")), F.lit(1.0))
-        rows.append(F.struct(F.lit(c).alias("feature_name"), v.alias("feature_value"),
-                             pct.alias("pct_rank")))
-    return (joined.select("user_id", F.explode(F.array(*rows)).alias("r"))
+    for c in present:
+        distinct, counts, cumulative = lookups[c]
+        b = F.col(f"_b_{c}").cast("int")
+        at_or_below = F.element_at(F.array(*[F.lit(x) for x in cumulative]), b + 1)
+        # The bucket's lower split equals the value when the value is itself a grid quantile.
+        lower = F.element_at(F.array(*[F.lit(x) for x in [-math.inf, *distinct]]), b + 1)
+        tied = F.element_at(F.array(*[F.lit(x) for x in [0, *counts]]), b + 1)
+        below = at_or_below - F.when(lower == F.col(c), tied).otherwise(F.lit(0))
+        n = float(sketch[f"n_{c}"])
+        est = (below + at_or_below) / F.lit(2.0 * grid) + F.lit(1 / (2 * n))
+        pct = F.least(F.greatest(est, F.lit(1 / n)), F.lit(1.0))
+        rows.append(F.struct(F.lit(c).alias("feature_name"), F.col(c).alias("feature_value"),
+                             F.when(F.col(c).isNotNull(), pct).alias("pct_rank")))
+    return (bucketed.select("user_id", F.explode(F.array(*rows)).alias("r"))
             .select("user_id", "r.feature_name", "r.feature_value", "r.pct_rank")
             .filter(F.col("feature_value").isNotNull()))

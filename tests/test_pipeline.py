@@ -96,3 +96,11 @@ def test_uncommitted_output_is_rewritten(spark, base, scratch):
     os.remove(os.path.join(out, "user_features", "_SUCCESS"))
     assert _rows(pipeline.run_segmentation(spark, base, out)) == expected
     assert os.path.exists(os.path.join(out, "user_features", "_SUCCESS"))
+
+
+def test_approximate_ranks_track_exact_ranks_on_real_features(spark, base):
+    exact = {(r["user_id"], r["feature_name"]): r["pct_rank"] for r in jobs.percentile_ranks(spark, base).collect()}
+    approx = {(r["user_id"], r["feature_name"]): r["pct_rank"]
+              for r in jobs.approx_percentile_ranks(spark, base).collect()}
+    assert exact.keys() == approx.keys()
+    assert max(abs(exact[k] - approx[k]) for k in exact) <= 0.01
