@@ -145,3 +145,26 @@ def destination_reach(cleaned: DataFrame, relative_error: float = 0.02) -> DataF
             .groupBy("destination_airport")
             .agg(F.count_distinct("trip_id").alias("trips"),
                  F.approx_count_distinct("user_id", relative_error).alias("travellers")))
+
+
+def cohort_retention(sessions: DataFrame) -> DataFrame:
+    """Share of each first-visit-month cohort that visits again N months later.
+
+    One row per (first_month, months_since) with visitors: ``cohort_users``
+    is the number of users whose first visit fell in ``first_month``,
+    ``active_users`` those of them with a visit ``months_since`` calendar
+    months later (0 is the first month itself), and ``retention`` their
+    share.  Users are reduced to distinct (user, month) pairs first, so a busy
+    account costs one row per active month.
+    """
+    months = (sessions.filter(F.col("user_id").isNotNull() & F.col("session_start").isNotNull())
+              .select("user_id", F.trunc(F.to_date("session_start"), "month").alias("month"))
+              .distinct())
+    first = months.groupBy("user_id").agg(F.min("month").alias("first_month"))
+    tagged = months.join(first, "user_id").withColumn(
+        "months_since", (F.months_between("month", "first_month")).cast("int"))
+    counts = tagged.groupBy("first_month", "months_since").agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = first.groupBy("first_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return (counts.join(sizes, "first_month")
+            .select("first_month", "months_since", "cohort_users", "active_users",
+                    (F.col("active_users") / F.col("cohort_users")).alias("retention")))

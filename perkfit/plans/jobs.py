@@ -460,3 +460,8 @@ def assignment_stability(spark: SparkSession, base: str) -> DataFrame:
              .join(full.assignment.select("user_id", F.col("rule_based_segment").alias("full_segment")),
                    "user_id"))
     return pairs.groupBy("early_segment", "full_segment").agg(F.count(F.lit(1)).alias("users"))
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each first-visit-month cohort of customers that visits again N months later."""
+    return analysis.cohort_retention(load_tables(spark, base).sessions)

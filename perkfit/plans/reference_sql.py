@@ -556,3 +556,17 @@ FROM per"""
 PROCESSED_EXPORTS = FEATURE_CHAIN + """
 SELECT 'cleaned' AS dataset, (SELECT count(*) FROM cleaned)::BIGINT AS row_count, 43 AS column_count
 UNION ALL SELECT 'features', (SELECT count(*) FROM uf)::BIGINT, 53"""
+
+COHORT_RETENTION = """
+WITH m AS (
+  SELECT DISTINCT user_id, date_trunc('month', session_start)::DATE AS month FROM sessions
+  WHERE user_id IS NOT NULL AND session_start IS NOT NULL
+),
+f AS (SELECT user_id, min(month) AS first_month FROM m GROUP BY user_id),
+sizes AS (SELECT first_month, count(*) AS cohort_users FROM f GROUP BY first_month)
+SELECT f.first_month,
+  ((year(m.month) - year(f.first_month)) * 12 + month(m.month) - month(f.first_month))::INTEGER AS months_since,
+  s.cohort_users::BIGINT AS cohort_users, count(*)::BIGINT AS active_users,
+  count(*)::DOUBLE / s.cohort_users AS retention
+FROM m JOIN f ON m.user_id = f.user_id JOIN sizes s ON s.first_month = f.first_month
+GROUP BY f.first_month, months_since, s.cohort_users"""
