@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkfit.config import DEFAULT_RULE, CohortRule
+from perkfit.functions import skew
 
 
 def after_cutoff(df: DataFrame, rule: CohortRule = DEFAULT_RULE) -> DataFrame:
@@ -37,19 +38,27 @@ def active_users(recent: DataFrame, rule: CohortRule = DEFAULT_RULE) -> DataFram
             .filter(F.col("recent_rows") > rule.more_than))
 
 
-def active_cohort(joined: DataFrame, rule: CohortRule = DEFAULT_RULE) -> DataFrame:
+def active_cohort(joined: DataFrame, rule: CohortRule = DEFAULT_RULE,
+                  hot_rows: int | None = skew.HOT_KEY_ROWS) -> DataFrame:
     """Recent joined rows of active users, every row kept as often as it occurs.
 
-    The active list has one row per user, so an inner join keeps each
-    recent row once.  An inner join (rather than a semi-join, which the
-    optimizer would push below the enrichment joins and so run them twice)
-    lets the count and the filter share the enrichment's ``user_id``
-    partitioning: the recent rows are shuffled once, and both the per-user
-    count and the join run without another exchange.
+    The active list has one row per user, so an inner join keeps each recent
+    row once.  (An inner join, unlike a semi-join, is not pushed below the
+    enrichment joins by the optimizer, which would run them twice.)  Users
+    with more than ``hot_rows`` recent rows are salted so that their rows
+    spread over several join tasks; the per-user counts that decide the
+    cohort also give the salt counts.  When no user is that busy, the join
+    keeps the enrichment's ``user_id`` partitioning and adds no exchange.
     """
     recent = after_cutoff(joined, rule)
-    active = active_users(recent, rule).select("user_id")
-    return recent.join(active, "user_id", "inner").select(*joined.columns)
+    active = active_users(recent, rule)
+    hot = skew.hot_keys(active, "user_id", "recent_rows", hot_rows) if hot_rows is not None else None
+    if hot is None or not skew.any_hot(hot):
+        # Without hot users the join reuses the enrichment's user_id partitioning: no exchange.
+        return recent.join(active.select("user_id"), "user_id", "inner").select(*joined.columns)
+    left = skew.salt_rows(recent, "user_id", hot, "session_id")
+    right = skew.repeat_per_salt(active.select("user_id"), "user_id", hot)
+    return left.join(right, ["user_id", skew.SALT], "inner").select(*joined.columns)
 
 
 def reference_time(cohort: DataFrame) -> DataFrame:

@@ -8,13 +8,12 @@ Plan shape.  About three quarters of sessions carry no ``trip_id``; in a
 shuffled join all of them would hash to one partition.  Those rows therefore
 bypass the two trip joins and are unioned back.  The two trip joins share the
 ``trip_id`` partitioning, so flights and hotels cost one shuffle of the
-trip-carrying sessions.  The user join comes last: its output is already
-hash-partitioned by ``user_id``, which is exactly what the cohort count, the
-cohort semi-join and the per-user feature aggregation need, so none of them
-shuffles sessions again.  Join strategies are left to Catalyst and adaptive
-execution, which broadcast a side only when its measured size is below
-``spark.sql.autoBroadcastJoinThreshold`` and split skewed partitions (one
-busy account can hold a large share of all sessions).
+trip-carrying sessions.  The user join comes last.  One busy account can hold
+a large share of all sessions, so accounts above a row threshold are salted:
+their sessions spread over several join tasks and their user rows are
+repeated once per salt.  Join strategies are otherwise left to Catalyst and
+adaptive execution, which broadcast a side only when its measured size is
+below ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perkfit.functions import skew
 from perkfit.sources import schemas
 
 HOTEL_PRICE = "hotel_price_per_room_night_usd"
@@ -34,11 +34,15 @@ def joined_columns(sessions: DataFrame) -> list[str]:
 
 
 def enrich_sessions(sessions: DataFrame, users: DataFrame, flights: DataFrame,
-                    hotels: DataFrame) -> DataFrame:
+                    hotels: DataFrame, hot_rows: int | None = skew.HOT_KEY_ROWS) -> DataFrame:
     """Left-join every session to users (on user_id), flights and hotels (on trip_id).
 
     Values are copied unchanged: no trimming, case folding or deduplication.
     ``hotel_per_room_usd`` is renamed ``hotel_price_per_room_night_usd``.
+    Users with more than ``hot_rows`` sessions are salted so that their rows
+    spread over several join tasks (see :mod:`perkfit.functions.skew`);
+    ``None`` turns salting off, as a stream must, since it cannot count
+    sessions per user before joining.
     """
     user_side = users.select("user_id", *schemas.USER_ATTRIBUTES)
     flight_side = flights.select("trip_id", *schemas.FLIGHT_ATTRIBUTES)
@@ -55,4 +59,13 @@ def enrich_sessions(sessions: DataFrame, users: DataFrame, flights: DataFrame,
         "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in trip_attrs])
 
     trips = with_trip.unionByName(without_trip)
-    return trips.join(user_side, "user_id", "left").select(*joined_columns(sessions))
+    if hot_rows is None:
+        return trips.join(user_side, "user_id", "left").select(*joined_columns(sessions))
+    counts = (sessions.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    hot = skew.hot_keys(counts, "user_id", "rows", hot_rows)
+    if not skew.any_hot(hot):
+        return trips.join(user_side, "user_id", "left").select(*joined_columns(sessions))
+    left = skew.salt_rows(trips, "user_id", hot, "session_id", "trip_id")
+    right = skew.repeat_per_salt(user_side, "user_id", hot)
+    return left.join(right, ["user_id", skew.SALT], "left").select(*joined_columns(sessions))

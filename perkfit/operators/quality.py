@@ -43,15 +43,26 @@ def _orphans(name: str, rows: DataFrame) -> DataFrame:
 
 
 def orphan_keys(sessions: DataFrame, users: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Rows whose reference points nowhere, per check (anti-joins, repeats counted)."""
+    """Rows whose reference points nowhere, per check (repeats counted).
+
+    Session rows are first counted per key, so the anti-joins see one row per
+    user or trip however many sessions a busy account has.
+    """
     user_ids = users.select("user_id").distinct()
     trip_ids = flights.select("trip_id").union(hotels.select("trip_id")).distinct()
-    session_trips = sessions.filter(F.col("trip_id").isNotNull()).select("trip_id").distinct()
+    per_user = (sessions.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("rows")))
+    per_trip = (sessions.filter(F.col("trip_id").isNotNull()).groupBy("trip_id")
+                .agg(F.count(F.lit(1)).alias("rows")))
+    session_trips = per_trip.select("trip_id")
+
+    def orphan_rows(name: str, counted: DataFrame) -> DataFrame:
+        return counted.agg(F.lit(name).alias("check"),
+                           F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphans"))
+
     checks = [
-        _orphans("session_user", sessions.filter(F.col("user_id").isNotNull())
-                 .join(user_ids, "user_id", "left_anti")),
-        _orphans("session_trip", sessions.filter(F.col("trip_id").isNotNull())
-                 .join(trip_ids, "trip_id", "left_anti")),
+        orphan_rows("session_user", per_user.join(user_ids, "user_id", "left_anti")),
+        orphan_rows("session_trip", per_trip.join(trip_ids, "trip_id", "left_anti")),
         _orphans("flight_trip", flights.join(session_trips, "trip_id", "left_anti")),
         _orphans("hotel_trip", hotels.join(session_trips, "trip_id", "left_anti")),
     ]

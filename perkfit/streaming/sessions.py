@@ -84,7 +84,7 @@ def latest_per_key(log: DataFrame, key: str) -> DataFrame:
 # Active cohort -------------------------------------------------------------
 
 def _recent_joined(stream: DataFrame, static: Tables, rule: CohortRule) -> DataFrame:
-    joined = enrich.enrich_sessions(stream, static.users, static.flights, static.hotels)
+    joined = enrich.enrich_sessions(stream, static.users, static.flights, static.hotels, hot_rows=None)
     return cohort.after_cutoff(joined, rule)
 
 

@@ -190,3 +190,15 @@ def test_name_key_strips_unicode_space_and_lowers(spark, value, expected):
     from perkfit.functions.text import name_key
     df = spark.createDataFrame([(value,)], "n string")
     assert df.select(name_key("n")).first()[0] == expected
+
+
+def test_salting_hot_users_changes_no_rows(spark):
+    from tests.builders import golden_tables
+    t = golden_tables(spark)
+    plain = enrich.enrich_sessions(t.sessions, t.users, t.flights, t.hotels, hot_rows=None)
+    salted = enrich.enrich_sessions(t.sessions, t.users, t.flights, t.hotels, hot_rows=2)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
+    assert salted.columns == plain.columns
+    a = cohort.active_cohort(plain, hot_rows=None)
+    b = cohort.active_cohort(salted, hot_rows=3)
+    assert a.count() == b.count() == 16 and a.exceptAll(b).count() == 0
