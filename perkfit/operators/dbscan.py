@@ -25,6 +25,10 @@ How it avoids comparing all pairs:
   points, found by iterative minimum-label propagation with pointer jumping;
   each round is checkpointed to the shared working folder.
 
+Many users can share one vector, so one cell can hold a large share of all
+points; the joins that attach per-cell facts to points spread such hot cells
+over several tasks (:mod:`perkfit.functions.skew`).
+
 The remaining pairwise work is between two partly reachable cells whose
 points are all core; it is bounded by the product of their distinct core
 vectors.
@@ -38,6 +42,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perkfit.functions import skew
+
 NOISE = -1
 
 
@@ -94,7 +100,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 
 
 def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float, min_points: int,
-           coarse_dims: int = 4, max_rounds: int = 64) -> DataFrame:
+           coarse_dims: int = 4, max_rounds: int = 64, hot_rows: int = skew.HOT_KEY_ROWS) -> DataFrame:
     """``<id_col>, cluster, is_core`` for every row of ``points`` (ids must be unique longs).
 
     ``coarse_dims`` is the number of dimensions in the coarse join key: each
@@ -132,8 +138,13 @@ def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float, min_poin
             ).checkpoint(eager=True)
 
     # Neighbour counts: own cell, whole neighbour cells, then point pairs for sparse cells.
+    # Many points can share one cell (equal vectors), so per-cell facts are attached to
+    # points with hot cells spread over several tasks.
+    hot_cells = skew.hot_keys(cells, "cell", "w", hot_rows)
     whole_w = near.filter("whole").groupBy("a_cell").agg(F.sum("b_w").alias("whole_w"))
-    own = pts.join(cells.select("cell", F.col("w").alias("own_w")), "cell")
+    cell_facts = (cells.select("cell", F.col("w").alias("own_w"))
+                  .join(whole_w.withColumnRenamed("a_cell", "cell"), "cell", "left"))
+    own = skew.join_spreading_hot_keys(pts, cell_facts, "cell", hot_cells, "inner", "pid")
     sparse = own.filter(F.col("own_w") < min_points)
     b_pts = pts.select(F.col("cell").alias("b_cell"), F.col("pid").alias("qid"),
                        *[F.col(x).alias(f"q_{x}") for x in xs])
@@ -143,8 +154,7 @@ def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float, min_poin
                    .filter(_sq_dist(xs, [f"q_{x}" for x in xs]) <= eps2)
                    .select("pid", "qid", "b_cell")).checkpoint(eager=True)
     pair_n = close_pairs.groupBy("pid").agg(F.count(F.lit(1)).alias("pair_n"))
-    counted = (own.join(whole_w.withColumnRenamed("a_cell", "cell"), "cell", "left")
-               .join(pair_n, "pid", "left")
+    counted = (own.join(pair_n, "pid", "left")
                .withColumn("neighbours", F.col("own_w") + F.coalesce("whole_w", F.lit(0))
                            + F.coalesce("pair_n", F.lit(0)))
                .withColumn("is_core", F.col("neighbours") >= min_points)
@@ -184,7 +194,8 @@ def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float, min_poin
     border = (own_lab.union(whole_lab).union(pair_lab)
               .groupBy("pid").agg(F.min("cell_label").alias("border_label")))
 
-    out = (counted.join(cell_label, "cell", "left").join(border, "pid", "left")
+    labelled = skew.join_spreading_hot_keys(counted, cell_label, "cell", hot_cells, "left", "pid")
+    out = (labelled.join(border, "pid", "left")
            .select(F.col("pid").alias(id_col),
                    F.when(F.col("is_core"), F.col("cell_label"))
                    .otherwise(F.coalesce("border_label", F.lit(NOISE))).cast("bigint").alias("cluster"),

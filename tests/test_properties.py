@@ -144,3 +144,14 @@ def test_two_level_histogram_counts_users_below_each_value(spark, a, buckets):
     got = {r["feature_value"]: (r["below"], r["ties"], r["n"]) for r in value_histogram(df, buckets).collect()}
     for v in set(a):
         assert got[float(v)] == (sum(x < v for x in a), a.count(v), len(a))
+
+
+def test_dbscan_with_hot_cells_spread_equals_plain(spark):
+    rng = np.random.default_rng(11)
+    x = np.round(np.vstack([np.zeros((60, 3)), rng.normal(0, 0.4, size=(60, 3))]), 2)
+    ids = list(range(1, 121))
+    df = spark.createDataFrame([(i, *map(float, row)) for i, row in zip(ids, x)], ["uid", "a", "b", "c"])
+    plain = sorted(tuple(r) for r in dbscan(df, "uid", ["a", "b", "c"], 0.5, 5).collect())
+    spread = sorted(tuple(r) for r in dbscan(df, "uid", ["a", "b", "c"], 0.5, 5, hot_rows=10).collect())
+    assert plain == spread
+    assert {(c, core) for u, c, core in plain if u <= 60} == {(1, True)}
