@@ -23,23 +23,30 @@ MAX_SALTS = 1024
 SALT = "_salt"
 
 
-def hot_keys(counts: DataFrame, key: str, rows: str, hot_rows: int = HOT_KEY_ROWS,
+Key = str | list[str]
+
+
+def _keys(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(counts: DataFrame, key: Key, rows: str, hot_rows: int = HOT_KEY_ROWS,
              max_salts: int = MAX_SALTS) -> DataFrame:
-    """``key, _salts`` for keys with more than ``hot_rows`` rows (``counts`` has one row per key)."""
+    """``key..., _salts`` for keys with more than ``hot_rows`` rows (``counts`` has one row per key)."""
     salts = F.least(F.ceil(F.col(rows) / F.lit(hot_rows)), F.lit(max_salts)).cast("int")
-    return counts.filter(F.col(rows) > hot_rows).select(key, salts.alias("_salts"))
+    return counts.filter(F.col(rows) > hot_rows).select(*_keys(key), salts.alias("_salts"))
 
 
-def salt_rows(df: DataFrame, key: str, hot: DataFrame, *hash_cols: str) -> DataFrame:
+def salt_rows(df: DataFrame, key: Key, hot: DataFrame, *hash_cols: str) -> DataFrame:
     """Add ``_salt``: a hash of ``hash_cols`` modulo the key's salt count, 0 for other keys."""
-    tagged = df.join(F.broadcast(hot), key, "left")
+    tagged = df.join(F.broadcast(hot), _keys(key), "left")
     salt = F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*hash_cols), F.col("_salts")))
     return tagged.withColumn(SALT, F.coalesce(salt, F.lit(0)).cast("int")).drop("_salts")
 
 
-def repeat_per_salt(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def repeat_per_salt(df: DataFrame, key: Key, hot: DataFrame) -> DataFrame:
     """Add ``_salt``, repeating each row of a hot key once per salt (0 alone for other keys)."""
-    tagged = df.join(F.broadcast(hot), key, "left")
+    tagged = df.join(F.broadcast(hot), _keys(key), "left")
     salts = F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)
     return tagged.withColumn(SALT, F.explode(salts)).drop("_salts")
 
@@ -49,7 +56,7 @@ def any_hot(hot: DataFrame) -> bool:
     return hot.limit(1).count() > 0
 
 
-def join_spreading_hot_keys(left: DataFrame, right: DataFrame, key: str, hot: DataFrame | None,
+def join_spreading_hot_keys(left: DataFrame, right: DataFrame, key: Key, hot: DataFrame | None,
                             how: str, *hash_cols: str) -> DataFrame:
     """``left.join(right, key, how)``, with hot keys of ``left`` spread over several tasks.
 
@@ -58,7 +65,7 @@ def join_spreading_hot_keys(left: DataFrame, right: DataFrame, key: str, hot: Da
     is the plain join.
     """
     if hot is None or not any_hot(hot):
-        return left.join(right, key, how)
+        return left.join(right, _keys(key), how)
     salted = salt_rows(left, key, hot, *hash_cols)
     repeated = repeat_per_salt(right, key, hot)
-    return salted.join(repeated, [key, SALT], how).drop(SALT)
+    return salted.join(repeated, [*_keys(key), SALT], how).drop(SALT)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkfit.config import PROFILE_FEATURES
+from perkfit.functions import skew
 from perkfit.functions.sizing import measured_small
 from perkfit.operators.stats import value_histogram
 
@@ -55,7 +56,7 @@ LOOKUP_ROWS = 500_000
 
 
 def ranked_features(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES,
-                    max_lookup_rows: int = LOOKUP_ROWS) -> DataFrame:
+                    max_lookup_rows: int = LOOKUP_ROWS, hot_rows: int = skew.HOT_KEY_ROWS) -> DataFrame:
     """``features`` plus ``pct_<f>`` and ``pctdesc_<f>`` for every ranked feature.
 
     NULL values get NULL ranks.  When the histogram is small (its size is
@@ -80,8 +81,10 @@ def ranked_features(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURE
             ranks += [F.when(present, hit.getField("asc")).alias(f"pct_{c}"),
                       F.when(present, hit.getField("desc")).alias(f"pctdesc_{c}")]
         return out.select(*features.columns, *ranks)
-    per_user = (long_values(features, cols)
-                .join(hist, ["feature_name", "feature_value"])
+    # Common values (a zero rate, say) are hot keys of this join; spread them.
+    hot = skew.hot_keys(hist, ["feature_name", "feature_value"], "ties", hot_rows)
+    per_user = (skew.join_spreading_hot_keys(long_values(features, cols), hist,
+                                             ["feature_name", "feature_value"], hot, "inner", "user_id")
                 .groupBy("user_id")
                 .agg(*[F.max(F.when(F.col("feature_name") == c, pct)).alias(f"pct_{c}") for c in cols],
                      *[F.max(F.when(F.col("feature_name") == c, pct_desc)).alias(f"pctdesc_{c}")

@@ -127,7 +127,8 @@ def test_ranks_through_the_shuffle_path_match_the_broadcast_path(spark):
                                "user_id long, a double, b double")
     small = ranking.ranked_features(df, ("a", "b")).orderBy("user_id").collect()
     large = ranking.ranked_features(df, ("a", "b"), max_lookup_rows=1).orderBy("user_id").collect()
-    assert [r.asDict() for r in small] == [r.asDict() for r in large]
+    spread = ranking.ranked_features(df, ("a", "b"), max_lookup_rows=1, hot_rows=3).orderBy("user_id").collect()
+    assert [r.asDict() for r in small] == [r.asDict() for r in large] == [r.asDict() for r in spread]
 
 
 def _scores(spark, values):
