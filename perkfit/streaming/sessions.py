@@ -6,7 +6,9 @@ aggregation state) in a checkpoint folder on shared storage, so a restart
 resumes where it stopped.
 
 Rows can arrive weeks late and must still count, so no watermark drops them.
-Two patterns keep that affordable:
+The static tables are hash-partitioned by their join keys and persisted
+once, so a micro-batch shuffles only its own rows.  Two patterns keep late
+rows affordable:
 
 * Aggregating streams (active cohort, user features) keep one state row per
   user and emit only the users a batch changed.  Each batch is written to its
@@ -83,8 +85,26 @@ def latest_per_key(log: DataFrame, key: str) -> DataFrame:
 
 # Active cohort -------------------------------------------------------------
 
+def partitioned_dimensions(static: Tables) -> Tables:
+    """Users, flights and hotels hash-partitioned by their join keys and persisted once.
+
+    Every micro-batch joins its new sessions to these tables; with the
+    static sides already partitioned (and kept, spilling to disk if needed),
+    a batch shuffles only its own rows instead of re-reading and re-shuffling
+    the dimensions each time.
+    """
+    spark = static.sessions.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return Tables(static.sessions,
+                  static.users.repartition(n, "user_id").persist(),
+                  static.flights.repartition(n, "trip_id").persist(),
+                  static.hotels.repartition(n, "trip_id").persist(),
+                  static.base)
+
+
 def _recent_joined(stream: DataFrame, static: Tables, rule: CohortRule) -> DataFrame:
-    joined = enrich.enrich_sessions(stream, static.users, static.flights, static.hotels, hot_rows=None)
+    dims = partitioned_dimensions(static)
+    joined = enrich.enrich_sessions(stream, dims.users, dims.flights, dims.hotels, hot_rows=None)
     return cohort.after_cutoff(joined, rule)
 
 
