@@ -11,9 +11,12 @@ bypass the two trip joins and are unioned back.  The two trip joins share the
 trip-carrying sessions.  The user join comes last.  One busy account can hold
 a large share of all sessions, so accounts above a row threshold are salted:
 their sessions spread over several join tasks and their user rows are
-repeated once per salt.  Join strategies are otherwise left to Catalyst and
-adaptive execution, which broadcast a side only when its measured size is
-below ``spark.sql.autoBroadcastJoinThreshold``.
+repeated once per salt.  When no account crosses the threshold (a small
+count decides), the output stays hash-partitioned by ``user_id``, which the
+cohort count, the cohort join and the per-user aggregation then reuse
+without another exchange.  Join strategies are otherwise left to Catalyst
+and adaptive execution, which broadcast a side only when its measured size
+is below ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
