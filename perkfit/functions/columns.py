@@ -66,6 +66,21 @@ def mean_if(value: Column | str, predicate: Column, places: int = 2) -> Column:
     return round_half_up(F.avg(F.when(predicate, _c(value))), places)
 
 
+def max_if(value: Column | str, predicate: Column) -> Column:
+    """Aggregate: largest (or latest) ``value`` over rows where ``predicate`` holds; NULL if none."""
+    return F.max(F.when(predicate, _c(value)))
+
+
+def distinct_if(value: Column | str, predicate: Column) -> Column:
+    """Aggregate: exact number of distinct non-NULL ``value`` where ``predicate`` holds; 0 if none.
+
+    Counted as the size of a per-group set, which needs no ``Expand`` and no
+    second shuffle; use it for values with a bounded domain per group (such
+    as airlines or destinations per customer).
+    """
+    return F.size(F.collect_set(F.when(predicate, _c(value)))).cast("bigint")
+
+
 def sum_or_zero(*cols: Column | str) -> Column:
     """Sum of the columns with each NULL taken as 0."""
     out = F.lit(0.0)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkfit.functions.columns import completed_any, completed_flight, completed_hotel, is_true, round_half_up
+from perkfit.functions.columns import completed_any, completed_flight, completed_hotel, is_true
 from perkfit.functions.text import name_key
+from perkfit.operators.reports import share_of_total
 
 # Page-click bands: label, upper bound (inclusive), in band order.
 CLICK_BANDS: tuple[tuple[str, int | None], ...] = (
@@ -36,20 +37,20 @@ def discount_conversion(cleaned: DataFrame) -> DataFrame:
     return per.withColumn("uplift", with_offer - without)
 
 
-def click_band() -> tuple[Column, Column]:
-    """(label, order) of the page-click band of each row."""
+def click_band(bands: tuple[tuple[str, int | None], ...] = CLICK_BANDS) -> tuple[Column, Column]:
+    """(label, order) of the page-click band of each row; ``bands`` are (label, inclusive upper bound)."""
     label = F.when(F.lit(False), F.lit(None))
     order = F.when(F.lit(False), F.lit(None))
-    for i, (name, upper) in enumerate(CLICK_BANDS, start=1):
+    for i, (name, upper) in enumerate(bands, start=1):
         cond = F.col("page_clicks") <= upper if upper is not None else F.lit(True)
         label = label.when(cond, F.lit(name))
         order = order.when(cond, F.lit(i))
     return label, order
 
 
-def click_conversion(cleaned: DataFrame) -> DataFrame:
-    """Booking rate per page-click band."""
-    label, order = click_band()
+def click_conversion(cleaned: DataFrame, bands: tuple[tuple[str, int | None], ...] = CLICK_BANDS) -> DataFrame:
+    """Booking rate per page-click band (the last band has no upper bound)."""
+    label, order = click_band(bands)
     return (cleaned.filter(F.col("page_clicks").isNotNull())
             .select(label.alias("click_band"), order.cast("int").alias("band_order"),
                     completed_any().alias("bk"))
@@ -78,8 +79,7 @@ def booking_mix(cleaned: DataFrame) -> DataFrame:
     counts = (cleaned.filter(completed_any())
               .groupBy(booking_type().alias("booking_type"))
               .agg(F.count(F.lit(1)).alias("bookings")))
-    total = F.sum("bookings").over(Window.partitionBy())
-    return counts.withColumn("share_pct", round_half_up(100.0 * F.col("bookings") / total, 1))
+    return counts.withColumn("share_pct", share_of_total(counts, "bookings"))
 
 
 def monthly_activity(sessions: DataFrame) -> DataFrame:

@@ -66,6 +66,17 @@ def reference_time(cohort: DataFrame) -> DataFrame:
     return cohort.agg(F.max("session_start").alias("ref_time"))
 
 
+def with_reference_time(df: DataFrame, ref: DataFrame | str) -> DataFrame:
+    """Attach ``ref_time`` to every row: from a one-row DataFrame (broadcast) or a literal.
+
+    A literal is a timestamp text such as ``'2023-07-29 23:59:59'``, read as a
+    time-zone-free timestamp.
+    """
+    if isinstance(ref, str):
+        return df.withColumn("ref_time", F.lit(ref).cast("timestamp_ntz"))
+    return df.crossJoin(F.broadcast(ref.select("ref_time")))
+
+
 def cohort_sizes(joined: DataFrame, rules: list[CohortRule]) -> DataFrame:
     """``cutoff, more_than, users, session_rows`` of the cohort under each rule.
 

@@ -32,12 +32,15 @@ from perkfit.functions.columns import (
     completed_any,
     completed_flight,
     completed_hotel,
+    distinct_if,
+    max_if,
     mean_if,
     months_between_wallclock,
     rate,
     round_half_up,
 )
 from perkfit.operators.cleaning import session_measure_columns
+from perkfit.operators.cohort import with_reference_time
 
 ENGAGEMENT = ("total_sessions", "total_page_clicks", "avg_page_clicks_per_session",
               "trip_session_count", "trip_sessions_share", "avg_clicks_trip_sessions")
@@ -98,14 +101,13 @@ def _base_measures() -> list[Column]:
         F.count_if(fl & F.col("return_flight_booked")).alias("_fl_with_return"),
         F.max("session_start").alias("_last_start"),
         F.min("session_start").alias("_first_start"),
-        F.max(F.when(bk, F.col("session_start"))).alias("_last_booking_start"),
+        max_if("session_start", bk).alias("_last_booking_start"),
         F.min("sign_up_date").alias("_sign_up"),
         mean_if("base_fare_usd", fl).alias("avg_base_fare_usd"),
         mean_if("hotel_price_per_room_night_usd", ho).alias("avg_hotel_price_per_room_night_usd"),
         mean_if("nights", ho).alias("avg_nights"),
         mean_if("nights_fixed", ho).alias("avg_nights_fixed"),
-        F.size(F.collect_set(F.when(fl, F.col("trip_airline")))).cast("bigint")
-        .alias("unique_airlines_booked"),
+        distinct_if("trip_airline", fl).alias("unique_airlines_booked"),
         round_half_up(F.avg("trip_distance_km"), 2).alias("avg_trip_distance_km"),
         round_half_up(F.max("trip_distance_km"), 2).alias("max_trip_distance_km"),
         round_half_up(F.sum("trip_distance_km"), 2).alias("total_trip_distance_km"),
@@ -113,8 +115,7 @@ def _base_measures() -> list[Column]:
         .alias("avg_trip_duration_days"),
         F.round(F.max(F.when(fl, F.col("trip_duration_days"))), 2).cast(_DURATION)
         .alias("max_trip_duration_days"),
-        F.size(F.collect_set(F.when(fl, F.col("destination")))).cast("bigint")
-        .alias("unique_destinations_count"),
+        distinct_if("destination", fl).alias("unique_destinations_count"),
         mean_if(F.hour("departure_time"), fl).alias("avg_departure_hour"),
         F.count_if(fl & weekend).alias("_fl_weekend"),
         mean_if("checked_bags", fl).alias("avg_checked_bags"),
@@ -189,7 +190,7 @@ def features_from_aggregates(agg: DataFrame, ref: DataFrame | None = None) -> Da
     """
     if ref is None:
         ref = agg.agg(F.max("_last_start").alias("ref_time"))
-    with_ref = agg.crossJoin(F.broadcast(ref.select("ref_time")))
+    with_ref = with_reference_time(agg, ref)
     derived = _derived(F.col("ref_time"))
     cols = [F.col("user_id")]
     for name in FEATURES:

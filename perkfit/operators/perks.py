@@ -73,11 +73,19 @@ def _label_columns(key: Column, perks: tuple[Perk, ...]) -> list[Column]:
     return [label[key].alias("segment_label"), perk[key].alias("assigned_perk")]
 
 
+def label_segments(df: DataFrame, perks: tuple[Perk, ...] = PERKS) -> DataFrame:
+    """Add ``segment_label`` and ``assigned_perk`` for the ``rule_based_segment`` key.
+
+    The five-entry catalogue is a literal map in the expression, so labelling
+    needs no join.
+    """
+    return df.select("*", *_label_columns(F.col("rule_based_segment"), perks))
+
+
 def assign_segments(scores: DataFrame, perks: tuple[Perk, ...] = PERKS) -> DataFrame:
     """Scores plus ``rule_based_segment``, ``segment_label`` and ``assigned_perk``."""
     best = F.array_max(_candidates(perks)).getField("key")
-    with_key = scores.withColumn("rule_based_segment", best)
-    return with_key.select("*", *_label_columns(F.col("rule_based_segment"), perks))
+    return label_segments(scores.withColumn("rule_based_segment", best), perks)
 
 
 def segment_users(features: DataFrame, perks: tuple[Perk, ...] = PERKS) -> DataFrame:

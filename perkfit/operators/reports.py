@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkfit.config import PROFILE_FEATURES
@@ -19,13 +19,20 @@ from perkfit.operators.features import FEATURES, numeric_features
 from perkfit.operators.stats import exact_quantiles
 
 
+def share_of_total(counts: DataFrame, col: str, places: int = 1) -> Column:
+    """Each row's ``col`` as a percentage of the column total, rounded half-up.
+
+    For small aggregated tables only (one row per segment, type, ...): the
+    total is a window over all rows, which Spark evaluates in one task.
+    """
+    return round_half_up(100.0 * F.col(col) / F.sum(col).over(Window.partitionBy()), places)
+
+
 def segment_summary(assignment: DataFrame) -> DataFrame:
     """Users per segment and their share of all assigned users, largest first."""
     counts = (assignment.groupBy("rule_based_segment", "segment_label", "assigned_perk")
               .agg(F.count(F.lit(1)).alias("user_count")))
-    total = F.sum("user_count").over(Window.partitionBy())
-    return (counts.withColumn("user_share_pct",
-                              round_half_up(100.0 * F.col("user_count") / total, 1))
+    return (counts.withColumn("user_share_pct", share_of_total(counts, "user_count"))
             .orderBy(F.desc("user_count"), F.asc("rule_based_segment")))
 
 
