@@ -19,6 +19,7 @@ def spark() -> SparkSession:
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
+               .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
