@@ -173,12 +173,35 @@ def with_session_measures(cleaned: DataFrame) -> DataFrame:
     return cleaned.select("*", *session_measure_columns())
 
 
-def user_aggregates(cleaned: DataFrame) -> DataFrame:
-    """Per-user base measures; one grouped aggregation over the cleaned rows."""
-    return (with_session_measures(cleaned)
-            .filter(F.col("user_id").isNotNull())
-            .groupBy("user_id")
-            .agg(*_base_measures()))
+# Measures kept in per-user sets; everything else fits a code-generated hash aggregate.
+SET_MEASURES = ("unique_airlines_booked", "unique_destinations_count", "gender", "home_country",
+                "home_city", "home_airport")
+
+
+def _measure_name(measure: Column) -> str:
+    return measure._jc.toString().rsplit(" AS ", 1)[-1].strip("`")
+
+
+def user_aggregates(cleaned: DataFrame, split_sets: bool = False) -> DataFrame:
+    """Per-user base measures of the cleaned rows.
+
+    By default this is one grouped aggregation, so the rows are read once.
+    Per-user sets force that aggregation onto Spark's object-based hash
+    aggregate, which is not code-generated.  With ``split_sets`` (for a
+    stored input, which is cheap to scan twice) the numeric measures run in
+    a code-generated hash aggregate and only the set measures, over just
+    their few columns, in a second one; the two per-user results are joined
+    on ``user_id``.
+    """
+    rows = with_session_measures(cleaned).filter(F.col("user_id").isNotNull())
+    measures = _base_measures()
+    if not split_sets:
+        return rows.groupBy("user_id").agg(*measures)
+    numeric = [m for m in measures if _measure_name(m) not in SET_MEASURES]
+    sets = [m for m in measures if _measure_name(m) in SET_MEASURES]
+    by_numbers = rows.groupBy("user_id").agg(*numeric)
+    by_sets = rows.groupBy("user_id").agg(*sets)
+    return by_numbers.join(by_sets, "user_id")
 
 
 def features_from_aggregates(agg: DataFrame, ref: DataFrame | None = None) -> DataFrame:
@@ -198,9 +221,12 @@ def features_from_aggregates(agg: DataFrame, ref: DataFrame | None = None) -> Da
     return with_ref.select(*cols)
 
 
-def user_features(cleaned: DataFrame, ref: DataFrame | None = None) -> DataFrame:
-    """One row per cohort user: ``user_id`` then the 52 features in order."""
-    return features_from_aggregates(user_aggregates(cleaned), ref)
+def user_features(cleaned: DataFrame, ref: DataFrame | None = None, split_sets: bool = False) -> DataFrame:
+    """One row per cohort user: ``user_id`` then the 52 features in order.
+
+    ``split_sets`` is for a stored input; see :func:`user_aggregates`.
+    """
+    return features_from_aggregates(user_aggregates(cleaned, split_sets), ref)
 
 
 def feature_family(features: DataFrame, family: str) -> DataFrame:

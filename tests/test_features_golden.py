@@ -83,3 +83,11 @@ def test_empty_cohort_gives_no_rows_and_all_columns(spark, chain):
     empty = features.user_features(cleaned.limit(0))
     assert empty.count() == 0
     assert len(empty.columns) == 53
+
+
+def test_split_aggregation_gives_the_same_features(chain):
+    _, _, cleaned, _ = chain
+    single = features.user_features(cleaned)
+    split = features.user_features(cleaned, split_sets=True)
+    assert split.columns == single.columns
+    assert single.exceptAll(split).count() == 0 and split.exceptAll(single).count() == 0
