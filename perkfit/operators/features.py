@@ -83,59 +83,57 @@ def _greatest_text(col: str) -> Column:
     return F.array_max(F.collect_set(col))
 
 
-def _base_measures() -> list[Column]:
+def _base_measures() -> dict[str, Column]:
     fl, ho, bk = completed_flight(), completed_hotel(), completed_any()
     has_trip = F.col("trip_id").isNotNull()
     weekend = F.dayofweek("departure_time").isin(1, 7)
-    return [
-        F.count(F.lit(1)).alias("n"),
-        F.sum("page_clicks").alias("total_page_clicks"),
-        round_half_up(F.avg("page_clicks"), 2).alias("avg_page_clicks_per_session"),
-        F.count_if(has_trip).alias("trip_session_count"),
-        mean_if("page_clicks", has_trip).alias("avg_clicks_trip_sessions"),
-        F.count_if(fl).alias("completed_flight_bookings"),
-        F.count_if(ho).alias("completed_hotel_bookings"),
-        F.count_if(bk).alias("completed_any_bookings"),
-        F.count_if(F.col("cancellation")).alias("cancellation_count"),
-        F.count_if(fl & F.col("hotel_booked")).alias("_fl_with_hotel"),
-        F.count_if(fl & F.col("return_flight_booked")).alias("_fl_with_return"),
-        F.max("session_start").alias("_last_start"),
-        F.min("session_start").alias("_first_start"),
-        max_if("session_start", bk).alias("_last_booking_start"),
-        F.min("sign_up_date").alias("_sign_up"),
-        mean_if("base_fare_usd", fl).alias("avg_base_fare_usd"),
-        mean_if("hotel_price_per_room_night_usd", ho).alias("avg_hotel_price_per_room_night_usd"),
-        mean_if("nights", ho).alias("avg_nights"),
-        mean_if("nights_fixed", ho).alias("avg_nights_fixed"),
-        distinct_if("trip_airline", fl).alias("unique_airlines_booked"),
-        round_half_up(F.avg("trip_distance_km"), 2).alias("avg_trip_distance_km"),
-        round_half_up(F.max("trip_distance_km"), 2).alias("max_trip_distance_km"),
-        round_half_up(F.sum("trip_distance_km"), 2).alias("total_trip_distance_km"),
-        F.round(F.avg(F.when(fl, F.col("trip_duration_days"))), 2).cast(_DURATION)
-        .alias("avg_trip_duration_days"),
-        F.round(F.max(F.when(fl, F.col("trip_duration_days"))), 2).cast(_DURATION)
-        .alias("max_trip_duration_days"),
-        distinct_if("destination", fl).alias("unique_destinations_count"),
-        mean_if(F.hour("departure_time"), fl).alias("avg_departure_hour"),
-        F.count_if(fl & weekend).alias("_fl_weekend"),
-        mean_if("checked_bags", fl).alias("avg_checked_bags"),
-        mean_if("seats", fl).alias("avg_seats_booked"),
-        mean_if("rooms", ho).alias("avg_rooms_booked"),
-        F.count_if(F.col("flight_discount")).alias("_fd"),
-        F.count_if(F.col("hotel_discount")).alias("_hd"),
-        F.count_if(F.col("flight_discount") & fl).alias("_fd_fl"),
-        F.count_if(F.col("hotel_discount") & ho).alias("_hd_ho"),
-        mean_if("flight_discount_amount", F.col("flight_discount")).alias("avg_flight_discount_amount"),
-        mean_if("hotel_discount_amount", F.col("hotel_discount")).alias("avg_hotel_discount_amount"),
-        round_half_up(F.avg("total_discount_amount"), 2).alias("avg_total_discount_amount"),
-        F.max("birthdate").alias("_birthdate"),
-        _greatest_text("gender").alias("gender"),
-        F.bool_or(F.coalesce(F.col("married"), F.lit(False))).alias("married"),
-        F.bool_or(F.coalesce(F.col("has_children"), F.lit(False))).alias("has_children"),
-        _greatest_text("home_country").alias("home_country"),
-        _greatest_text("home_city").alias("home_city"),
-        _greatest_text("home_airport").alias("home_airport"),
-    ]
+    return {
+        "n": F.count(F.lit(1)),
+        "total_page_clicks": F.sum("page_clicks"),
+        "avg_page_clicks_per_session": round_half_up(F.avg("page_clicks"), 2),
+        "trip_session_count": F.count_if(has_trip),
+        "avg_clicks_trip_sessions": mean_if("page_clicks", has_trip),
+        "completed_flight_bookings": F.count_if(fl),
+        "completed_hotel_bookings": F.count_if(ho),
+        "completed_any_bookings": F.count_if(bk),
+        "cancellation_count": F.count_if(F.col("cancellation")),
+        "_fl_with_hotel": F.count_if(fl & F.col("hotel_booked")),
+        "_fl_with_return": F.count_if(fl & F.col("return_flight_booked")),
+        "_last_start": F.max("session_start"),
+        "_first_start": F.min("session_start"),
+        "_last_booking_start": max_if("session_start", bk),
+        "_sign_up": F.min("sign_up_date"),
+        "avg_base_fare_usd": mean_if("base_fare_usd", fl),
+        "avg_hotel_price_per_room_night_usd": mean_if("hotel_price_per_room_night_usd", ho),
+        "avg_nights": mean_if("nights", ho),
+        "avg_nights_fixed": mean_if("nights_fixed", ho),
+        "unique_airlines_booked": distinct_if("trip_airline", fl),
+        "avg_trip_distance_km": round_half_up(F.avg("trip_distance_km"), 2),
+        "max_trip_distance_km": round_half_up(F.max("trip_distance_km"), 2),
+        "total_trip_distance_km": round_half_up(F.sum("trip_distance_km"), 2),
+        "avg_trip_duration_days": F.round(F.avg(F.when(fl, F.col("trip_duration_days"))), 2).cast(_DURATION) ,
+        "max_trip_duration_days": F.round(F.max(F.when(fl, F.col("trip_duration_days"))), 2).cast(_DURATION) ,
+        "unique_destinations_count": distinct_if("destination", fl),
+        "avg_departure_hour": mean_if(F.hour("departure_time"), fl),
+        "_fl_weekend": F.count_if(fl & weekend),
+        "avg_checked_bags": mean_if("checked_bags", fl),
+        "avg_seats_booked": mean_if("seats", fl),
+        "avg_rooms_booked": mean_if("rooms", ho),
+        "_fd": F.count_if(F.col("flight_discount")),
+        "_hd": F.count_if(F.col("hotel_discount")),
+        "_fd_fl": F.count_if(F.col("flight_discount") & fl),
+        "_hd_ho": F.count_if(F.col("hotel_discount") & ho),
+        "avg_flight_discount_amount": mean_if("flight_discount_amount", F.col("flight_discount")),
+        "avg_hotel_discount_amount": mean_if("hotel_discount_amount", F.col("hotel_discount")),
+        "avg_total_discount_amount": round_half_up(F.avg("total_discount_amount"), 2),
+        "_birthdate": F.max("birthdate"),
+        "gender": _greatest_text("gender"),
+        "married": F.bool_or(F.coalesce(F.col("married"), F.lit(False))),
+        "has_children": F.bool_or(F.coalesce(F.col("has_children"), F.lit(False))),
+        "home_country": _greatest_text("home_country"),
+        "home_city": _greatest_text("home_city"),
+        "home_airport": _greatest_text("home_airport"),
+    }
 
 
 def _derived(ref: Column) -> dict[str, Column]:
@@ -178,10 +176,6 @@ SET_MEASURES = ("unique_airlines_booked", "unique_destinations_count", "gender",
                 "home_city", "home_airport")
 
 
-def _measure_name(measure: Column) -> str:
-    return measure._jc.toString().rsplit(" AS ", 1)[-1].strip("`")
-
-
 def user_aggregates(cleaned: DataFrame, split_sets: bool = False) -> DataFrame:
     """Per-user base measures of the cleaned rows.
 
@@ -196,9 +190,9 @@ def user_aggregates(cleaned: DataFrame, split_sets: bool = False) -> DataFrame:
     rows = with_session_measures(cleaned).filter(F.col("user_id").isNotNull())
     measures = _base_measures()
     if not split_sets:
-        return rows.groupBy("user_id").agg(*measures)
-    numeric = [m for m in measures if _measure_name(m) not in SET_MEASURES]
-    sets = [m for m in measures if _measure_name(m) in SET_MEASURES]
+        return rows.groupBy("user_id").agg(*[m.alias(n) for n, m in measures.items()])
+    numeric = [m.alias(n) for n, m in measures.items() if n not in SET_MEASURES]
+    sets = [m.alias(n) for n, m in measures.items() if n in SET_MEASURES]
     by_numbers = rows.groupBy("user_id").agg(*numeric)
     by_sets = rows.groupBy("user_id").agg(*sets)
     return by_numbers.join(by_sets, "user_id")
