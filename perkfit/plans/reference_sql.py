@@ -10,6 +10,8 @@ counted on the wall clock, Sunday is 0 in DuckDB, and conditional counts use
 
 from __future__ import annotations
 
+import re
+
 # Shared steps: join, cutoff, cohort, cleaning, per-row measures, reference time.
 CHAIN = """
 WITH joined AS (
@@ -570,3 +572,18 @@ SELECT f.first_month,
   count(*)::DOUBLE / s.cohort_users AS retention
 FROM m JOIN f ON m.user_id = f.user_id JOIN sizes s ON s.first_month = f.first_month
 GROUP BY f.first_month, months_since, s.cohort_users"""
+
+
+def _early_steps(chain: str, split: str) -> str:
+    """The chain's steps over sessions before ``split``, each step renamed with an ``e_`` prefix."""
+    steps = re.findall(r"(?:WITH|,)\s*([a-z_]+) AS \(", chain)
+    early = chain.replace("FROM sessions s", f"FROM (SELECT * FROM sessions WHERE session_start < TIMESTAMP '{split}') s")
+    for step in steps:
+        early = re.sub(rf"\b{step}\b", f"e_{step}", early)
+    return early.replace("WITH e_joined AS (", "e_joined AS (", 1)
+
+
+ASSIGNMENT_STABILITY = ASSIGNMENT_CHAIN + ",\n" + _early_steps(ASSIGNMENT_CHAIN, "2023-05-01 00:00:00") + """
+SELECT e.rule_based_segment AS early_segment, f.rule_based_segment AS full_segment, count(*)::BIGINT AS users
+FROM e_assignment e JOIN assignment f ON e.user_id = f.user_id
+GROUP BY e.rule_based_segment, f.rule_based_segment"""
