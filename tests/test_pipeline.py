@@ -62,7 +62,7 @@ def test_processed_exports_report_both_datasets(spark, base):
     assert got["cleaned"][1] == 43 and got["features"][1] == 53
 
 
-SQL_CHECKED = ["sessions_joined", "cohort_retention", "active_cohort", "booking_validation", "user_features", "percentile_ranks",
+SQL_CHECKED = ["sessions_joined", "cohort_retention", "assignment_stability", "active_cohort", "booking_validation", "user_features", "percentile_ranks",
                "user_perk_assignment", "segment_summary", "segment_profile", "feature_signals",
                "feature_correlations", "discount_conversion", "click_conversion", "monthly_activity",
                "route_demand", "hotel_demand", "join_key_duplicates", "orphan_keys", "cohort_sensitivity",
