@@ -203,3 +203,22 @@ def test_salting_hot_users_changes_no_rows(spark):
     a = cohort.active_cohort(plain, hot_rows=None)
     b = cohort.active_cohort(salted, hot_rows=3)
     assert a.count() == b.count() == 16 and a.exceptAll(b).count() == 0
+
+
+def test_country_mix_ignores_case_and_surrounding_space(spark):
+    # Made-up countries with dirty spellings and a missing value.
+    rows = [(1, " Norway", "a"), (2, "NORWAY ", "a"), (3, "norway", "b"), (4, None, "b"), (5, " Ísland", "a")]
+    df = spark.createDataFrame(rows, "user_id long, home_country string, rule_based_segment string")
+    got = {(r["country"], r["rule_based_segment"]): (r["users"], r["share_of_country"])
+           for r in reports.segment_by_country(df).collect()}
+    assert got == {("norway", "a"): (2, 2 / 3), ("norway", "b"): (1, 1 / 3), (None, "b"): (1, 1.0),
+                   ("ísland", "a"): (1, 1.0)}
+
+
+def test_demographics_count_women_in_any_case(spark):
+    rows = [(1, "F", True, False, 30), (2, "f", False, None, None), (3, "M", None, True, 50), (4, None, None, None, 40)]
+    df = spark.createDataFrame(rows, "user_id long, gender string, married boolean, has_children boolean, "
+                                     "age_at_dataset_end long").withColumn("rule_based_segment", F.lit("a"))
+    row = reports.segment_demographics(df).first()
+    assert (row["users"], row["avg_age"], row["female_share"], row["married_share"], row["children_share"]) == (
+        4, 40.0, 0.5, 0.25, 0.25)
