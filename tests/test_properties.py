@@ -155,3 +155,14 @@ def test_dbscan_with_hot_cells_spread_equals_plain(spark):
     spread = sorted(tuple(r) for r in dbscan(df, "uid", ["a", "b", "c"], 0.5, 5, hot_rows=10).collect())
     assert plain == spread
     assert {(c, core) for u, c, core in plain if u <= 60} == {(1, True)}
+
+
+def test_equal_inputs_give_equal_perk_scores(spark):
+    df = _feature_frame(spark, np.random.default_rng(8), 60)
+    twin = df.filter("user_id = 0").drop("user_id").first().asDict()
+    twin["user_id"] = 1000
+    twin["avg_checked_bags"] = 9.9  # differs only in a feature the discount perk does not use
+    both = df.unionByName(spark.createDataFrame([twin], df.schema))
+    scores = {r["user_id"]: r for r in perks.perk_scores(both).collect()}
+    assert scores[0]["score_exclusive_discounts"] == scores[1000]["score_exclusive_discounts"]
+    assert scores[0]["score_free_checked_bag"] < scores[1000]["score_free_checked_bag"]
