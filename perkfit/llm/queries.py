@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkfit.llm import quality_rules, repeats, simhash
+from perkfit.llm import decontaminate, kneser_ney, quality_rules, repeats, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +30,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what is left without it."""
     return repeats.digest_without_repeats(_table(spark, folder, "documents"), min_length=100)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that belong to passages of benchmark items, and a digest of the items found."""
+    leaks = decontaminate.measure_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    names = F.array_join(F.array_sort("leaked_items"), ",")
+    return leaks.select("doc_id", "n_words", "n_hit", F.size("leaked_items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every document by a word-pair model that learned from four fifths of them."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
+    model = kneser_ney.train(documents.filter(~F.coalesce(held_out, F.lit(False))))
+    return kneser_ney.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

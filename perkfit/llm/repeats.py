@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkfit.functions.stored import StoredTables
-from perkfit.llm.texts import concat_ranges, doc_of, hash_spans, mix, text_blocks
+from perkfit.llm.texts import (concat_ranges, cut_spans, hash_spans, merged_spans, mix, pack_rows, replace_text,
+                               text_blocks, unpack_rows)
 
 MIN_LENGTH = 100
 # Bytes of an anchor. Longer anchors rarely repeat by chance; shorter ones are fewer.
@@ -298,39 +299,13 @@ def with_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return texts.join(repeats, "doc_id", "left")
 
 
-def _merged_spans(repeats: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and end of each maximal run of covered bytes; positions count from the start of the block."""
-    flat = repeats.flatten()
-    lengths = pc.fill_null(pc.list_value_length(repeats), 0).to_numpy()
-    doc = np.repeat(np.arange(len(lengths)), lengths)
-    start = np.minimum(flat.field("start").to_numpy() + offsets[doc], offsets[doc + 1])
-    end = np.minimum(flat.field("end").to_numpy() + offsets[doc], offsets[doc + 1])
-    order = np.argsort(start + doc, kind="stable")  # adding the document keeps runs of neighbours apart
-    doc, start, end = doc[order], (start + doc)[order], (end + doc)[order]
-    reach = np.maximum.accumulate(end) if len(end) else end
-    heads = np.flatnonzero(np.concatenate(([True], start[1:] > reach[:-1]))) if len(start) else np.empty(0, int)
-    doc, start, end = doc[heads], start[heads], np.maximum.reduceat(end, heads) if len(heads) else end
-    filled = start < end
-    return doc[filled], (start - doc)[filled], (end - doc)[filled]
-
-
-def _kept(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What is left of each document without the spans: bytes and offsets."""
-    gone = np.zeros(len(data) + 1, np.int8)
-    gone[start] += 1
-    gone[end] -= 1
-    keep = np.cumsum(gone[:-1], dtype=np.int8) == 0
-    before = np.concatenate(([0], np.cumsum(keep)))
-    return data[keep], before[offsets]
-
-
 def digest_without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """What removal does to each text: its bytes, bytes and runs removed, and the SHA-256 of what is left."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            doc, start, end = _merged_spans(rows.column("repeats"), offsets)
-            kept, bounds = _kept(data, offsets, start, end)
+            doc, start, end = merged_spans(rows.column("repeats"), offsets)
+            kept, bounds = cut_spans(data, offsets, start, end)
             sizes, runs = np.diff(offsets), np.bincount(doc, minlength=rows.num_rows)
             text = kept.tobytes()
             sha = [hashlib.sha256(text[a:b]).hexdigest() for a, b in zip(bounds[:-1], bounds[1:])]
@@ -351,23 +326,13 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            _, start, end = _merged_spans(rows.column("repeats"), offsets)
+            _, start, end = merged_spans(rows.column("repeats"), offsets)
             within = np.append((data & 0xC0) == 0x80, False)
             for _ in range(3):
                 start, end = start + within[start], end - within[end]
             filled = start < end
-            kept, bounds = _kept(data, offsets, start[filled], end[filled])
-            text = pa.LargeStringArray.from_buffers(rows.num_rows, pa.py_buffer(bounds.astype(np.int64)),
-                                                    pa.py_buffer(kept)).cast(pa.string())
-            changed = np.diff(bounds) < np.diff(offsets)
-            text = pc.if_else(pa.array(changed), text, rows.column("text"))
-            column = rows.schema.get_field_index("text")
-            rows = rows.set_column(column, rows.schema.field(column), text).filter(
-                pa.array(~changed | (np.diff(bounds) > 0)))
-            yield rows.drop_columns(["repeats"])
-
-    others = [c for c in docs.columns if c != "text"]
-    packed = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.struct(*others).alias("rest"))
-    left = with_repeats(packed, min_length)
-    return left.mapInArrow(cut, left.drop("repeats").schema).select(
-        *(F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns))
+            rows, sizes = replace_text(rows, *cut_spans(data, offsets, start[filled], end[filled]))
+            yield rows.filter(pa.array((sizes > 0) | (np.diff(offsets) == 0))).drop_columns(["repeats"])
+
+    left = with_repeats(pack_rows(docs), min_length)
+    return unpack_rows(left.mapInArrow(cut, left.drop("repeats").schema), docs.columns)

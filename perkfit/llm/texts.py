@@ -13,6 +13,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Bytes of text handled at once; work arrays take a few tens of bytes for each. A longer document is one block.
 BLOCK_BYTES = 2 << 20
@@ -111,3 +113,51 @@ def concat_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all ranges ``[start, start + length)``, one range after the other."""
     steps = np.repeat(starts - np.concatenate(([0], np.cumsum(lengths)[:-1])), lengths) if len(starts) else starts
     return steps + np.arange(len(steps))
+
+
+def merged_spans(spans: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and end of each maximal run of covered bytes; positions count from the start of the block."""
+    flat = spans.flatten()
+    lengths = pc.fill_null(pc.list_value_length(spans), 0).to_numpy()
+    doc = np.repeat(np.arange(len(lengths)), lengths)
+    start = np.minimum(flat.field("start").to_numpy() + offsets[doc], offsets[doc + 1])
+    end = np.minimum(flat.field("end").to_numpy() + offsets[doc], offsets[doc + 1])
+    order = np.argsort(start + doc, kind="stable")  # adding the document keeps runs of neighbours apart
+    doc, start, end = doc[order], (start + doc)[order], (end + doc)[order]
+    reach = np.maximum.accumulate(end) if len(end) else end
+    heads = np.flatnonzero(np.concatenate(([True], start[1:] > reach[:-1]))) if len(start) else np.empty(0, int)
+    doc, start, end = doc[heads], start[heads], np.maximum.reduceat(end, heads) if len(heads) else end
+    filled = start < end
+    return doc[filled], (start - doc)[filled], (end - doc)[filled]
+
+
+def cut_spans(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What is left of each document without the spans: bytes and offsets."""
+    gone = np.zeros(len(data) + 1, np.int8)
+    gone[start] += 1
+    gone[end] -= 1
+    keep = np.cumsum(gone[:-1], dtype=np.int8) == 0
+    before = np.concatenate(([0], np.cumsum(keep)))
+    return data[keep], before[offsets]
+
+
+def replace_text(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray,
+                 column: str = "text") -> tuple[pa.RecordBatch, np.ndarray]:
+    """``rows`` with the given text, and its bytes in each row; a text that keeps its length stays as it was."""
+    old = rows.column(column)
+    text = pa.LargeStringArray.from_buffers(rows.num_rows, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+    same = pc.equal(pc.binary_length(old), pa.array(np.diff(offsets)))
+    at = rows.schema.get_field_index(column)
+    text = pc.if_else(pc.fill_null(same, True), old, text.cast(old.type))
+    return rows.set_column(at, rows.schema.field(at), text), np.diff(offsets)
+
+
+def pack_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, rest``: all other columns, and the id as it came, travel in a struct and clash with no name."""
+    return docs.select("doc_id", F.col("text").cast("string").alias("text"),
+                       F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest"))
+
+
+def unpack_rows(packed: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo ``pack_rows``: the given ``columns`` in their order."""
+    return packed.select(*(F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in columns))
