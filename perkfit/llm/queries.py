@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkfit.llm import decontaminate, kneser_ney, quality_rules, repeats, simhash
+from perkfit.llm import decontaminate, kneser_ney, pieces, quality_rules, repeats, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return kneser_ney.score(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of every document with a tenth of the merges dropped, and whether they spell its text exactly."""
+    model = pieces.PieceModel()
+    decoded = pieces.decode_documents(pieces.encode_documents(_table(spark, folder, "documents"), model, dropout=0.1), model)
+    return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"),
+                          F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"), "pieces")
