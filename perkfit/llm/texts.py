@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bytes of text handled at once; work arrays take a few tens of bytes for each. A longer document is one block.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
