@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkfit.llm import decontaminate, kneser_ney, pieces, quality_rules, repeats, simhash
+from perkfit.llm import decontaminate, kneser_ney, passages, pieces, quality_rules, repeats, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     decoded = pieces.decode_documents(pieces.encode_documents(_table(spark, folder, "documents"), model, dropout=0.1), model)
     return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"),
                           F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"), "pieces")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of every document by near-duplicate passages of at least 50 words, and the passages themselves."""
+    return passages.passage_classes(_table(spark, folder, "documents"), min_words=50, similarity=0.8)
