@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several join tasks.
 HOT_KEY_ROWS = 1_000_000
-MAX_SALTS = 1024
 SALT = "_salt"
 
 
@@ -30,10 +29,9 @@ def _keys(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def hot_keys(counts: DataFrame, key: Key, rows: str, hot_rows: int = HOT_KEY_ROWS,
-             max_salts: int = MAX_SALTS) -> DataFrame:
+def hot_keys(counts: DataFrame, key: Key, rows: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``key..., _salts`` for keys with more than ``hot_rows`` rows (``counts`` has one row per key)."""
-    salts = F.least(F.ceil(F.col(rows) / F.lit(hot_rows)), F.lit(max_salts)).cast("int")
+    salts = F.ceil(F.col(rows) / F.lit(hot_rows)).cast("int")
     return counts.filter(F.col(rows) > hot_rows).select(*_keys(key), salts.alias("_salts"))
 
 

@@ -139,7 +139,7 @@ def hotel_demand(hotels: DataFrame, sessions: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(F.col("_cancelled"), F.col("trip_id"))).alias("cancelled_stays")))
 
 
-def destination_reach(cleaned: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def destination_reach(cleaned: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per destination airport: exact distinct trips and approximate distinct travellers."""
     return (cleaned.filter(completed_flight() & F.col("destination_airport").isNotNull())
             .groupBy("destination_airport")

@@ -75,8 +75,8 @@ def arm_split(assignment: DataFrame, seed: int = 42, bucket_bits: int = 12) -> D
     """Split each segment's users into treatment and control halves, repeatably from ``seed``.
 
     Each user draws a pseudo-random 64-bit key from (seed, user_id), which
-    fixes a uniformly random order within the segment; positions 1, 3, 5, ...
-    go to treatment, so the arms differ by at most one user.  Positions are
+    fixes a uniformly random order within the segment; every other position
+    goes to treatment, so the arms differ by at most one user.  Positions are
     computed without ordering a whole segment in one task: users are counted
     per (segment, key bucket), a running sum over that small count table
     (segments × ``2**bucket_bits`` rows, broadcast; buckets are the
@@ -95,5 +95,7 @@ def arm_split(assignment: DataFrame, seed: int = 42, bucket_bits: int = 12) -> D
     within = Window.partitionBy("rule_based_segment", "_bucket").orderBy("_key", "user_id")
     positioned = (keyed.join(F.broadcast(offsets), ["rule_based_segment", "_bucket"])
                   .withColumn("_pos", F.col("_offset") + F.row_number().over(within)))
-    arm = F.when(F.col("_pos") % 2 == 1, F.lit("treatment")).otherwise(F.lit("control"))
+    # In a segment of odd size the seed decides which arm gets one user more.
+    first = F.pmod(F.xxhash64(F.lit(seed), F.col("rule_based_segment")), F.lit(2))
+    arm = F.when(F.col("_pos") % 2 == first, F.lit("treatment")).otherwise(F.lit("control"))
     return positioned.select("user_id", "rule_based_segment", arm.alias("arm"))

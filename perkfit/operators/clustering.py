@@ -23,6 +23,10 @@ from perkfit.operators.ranking import long_values
 from perkfit.operators.stats import exact_quantiles
 
 
+# Users in a partition of the K-Means input. The number of partitions follows from the users alone.
+USERS_PER_PARTITION = 100_000
+
+
 def clustering_features(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES) -> DataFrame:
     """``user_id`` and the median-filled, standardised ``cols``."""
     medians = exact_quantiles(long_values(features, cols), [0.5])
@@ -41,11 +45,16 @@ def _vectors(matrix: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(matrix)
 
 
-def kmeans_fit(matrix: DataFrame, k: int = 5, seed: int = 42, cols: tuple[str, ...] = PROFILE_FEATURES,
-               max_iter: int = 100):
-    """Fit K-Means (k-means|| start, Lloyd iterations to a tight tolerance)."""
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features", predictionCol="cluster")
-    return km.fit(_vectors(matrix, cols))
+def kmeans_fit(matrix: DataFrame, k: int = 5, seed: int = 42, cols: tuple[str, ...] = PROFILE_FEATURES):
+    """Fit K-Means (k-means|| start, Lloyd iterations until the centres stand still).
+
+    Starting centres are drawn by partition and row, so users are first dealt out by id and sorted: the same
+    users give the same clusters, in whatever order they arrive.
+    """
+    parts = -(-matrix.count() // USERS_PER_PARTITION) or 1
+    fixed = matrix.repartition(parts, "user_id").sortWithinPartitions("user_id")
+    km = KMeans(k=k, seed=seed, maxIter=2 ** 31 - 1, tol=1e-6, featuresCol="features", predictionCol="cluster")
+    return km.fit(_vectors(fixed, cols))
 
 
 def kmeans_segments(matrix: DataFrame, k: int = 5, seed: int = 42,
@@ -68,17 +77,16 @@ def _pairs(n: str) -> F.Column:
 def adjusted_rand_index(table: DataFrame, a: str, b: str) -> DataFrame:
     """One row, ``ari``, from a contingency table with columns ``a, b, users``.
 
-    NULL when undefined (a single user, or both labelings trivially equal in
-    a way that leaves no room for chance agreement).
+    1 for identical partitions, of a single group or a single user too; NULL without users.
     """
     row_sums = table.groupBy(a).agg(F.sum("users").alias("n")).agg(F.sum(_pairs("n")).alias("sa"))
     col_sums = table.groupBy(b).agg(F.sum("users").alias("n")).agg(F.sum(_pairs("n")).alias("sb"))
     cells = table.agg(F.sum(_pairs("users")).alias("sij"), F.sum("users").alias("n"))
     sums = cells.crossJoin(row_sums).crossJoin(col_sums)
-    expected = F.col("sa") * F.col("sb") / _pairs("n")
+    expected = F.coalesce(F.try_divide(F.col("sa") * F.col("sb"), _pairs("n")), F.lit(0.0))
     top = F.col("sij") - expected
     bottom = (F.col("sa") + F.col("sb")) / 2.0 - expected
-    return sums.select(F.when(bottom != 0, top / bottom).alias("ari"))
+    return sums.select(F.when(bottom != 0, top / bottom).when(F.col("n") > 0, 1.0).alias("ari"))
 
 
 def compare_labelings(left: DataFrame, right: DataFrame, a: str, b: str) -> DataFrame:

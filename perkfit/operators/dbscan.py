@@ -1,203 +1,148 @@
-"""Exact DBSCAN (Ester et al., KDD 1996) as Spark joins and aggregations.
-
-Definitions: a core point has at least ``min_points`` points, itself
-included, within distance ``eps`` (Euclidean).  Core points within ``eps``
-of each other are linked; a cluster is a connected set of linked core
-points, named by its smallest id.  A non-core point within ``eps`` of a core
-point is a border point and takes the smallest such cluster name; any other
-point is noise (-1).
-
-How it avoids comparing all pairs:
-
-* Points go into a fine grid whose cells have side ``eps / sqrt(d)``, so a
-  cell's diameter is at most ``eps``: all points of one cell are neighbours
-  of each other and are never paired.  A cell holding ``min_points`` or more
-  points makes all of them core at once.
-* Nearby cells are found by a join on a coarse key (a few dimensions,
-  ``reach`` fine cells wide), then filtered by the exact minimum distance
-  between the two cell boxes.  When even the maximum box distance is within
-  ``eps``, the whole neighbour cell counts at once.
-* Individual points are compared only across cell pairs that are partly
-  within reach: a point of a sparse cell (fewer than ``min_points`` points)
-  against the neighbour cell's points to count its neighbours, and the
-  distinct core vectors of two cells to decide whether the cells link.
-* Clusters are connected components of the graph of cells that hold core
-  points, found by iterative minimum-label propagation with pointer jumping;
-  each round is checkpointed to the shared working folder.
-
-Many users can share one vector, so one cell can hold a large share of all
-points; the joins that attach per-cell facts to points spread such hot cells
-over several tasks (:mod:`perkfit.functions.skew`).
-
-The remaining pairwise work is between two partly reachable cells whose
-points are all core; it is bounded by the product of their distinct core
-vectors.
+"""Exact DBSCAN (Ester et al., KDD 1996) on Spark.
+
+A core point has at least ``min_points`` points, itself included, within
+``eps`` (Euclidean).  Core points within ``eps`` of each other belong to one
+cluster, named by its smallest id.  Another point within ``eps`` of a core
+point takes the smallest such name; any other point is noise (-1).
+
+Equal points are one weighted vector.  Space is split into boxes of about as
+many vectors each, and every vector is copied to all boxes within ``eps`` of
+it, so the neighbours of a box's own vectors are all in the box and distances
+are computed nowhere else.  Each box reports its linked core vectors as a
+forest, not as pairs; the clusters are the connected components of all boxes'
+links together.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkfit.functions import skew
+from perkfit.functions.stored import StoredTables
+from perkfit.operators.components import connected_components
 
 NOISE = -1
-
-
-def _sq_dist(cols_a: list[str], cols_b: list[str]) -> Column:
-    total = F.lit(0.0)
-    for a, b in zip(cols_a, cols_b):
-        total = total + (F.col(a) - F.col(b)) * (F.col(a) - F.col(b))
-    return total
-
-
-def _box_dist(d: int, side: float, far: bool) -> Column:
-    """Squared min (or max) distance between two fine cells given their index gaps."""
-    total = F.lit(0.0)
-    for i in range(d):
-        gap = F.abs(F.col(f"a_f{i}") - F.col(f"b_f{i}"))
-        steps = (gap + 1) if far else F.greatest(gap - 1, F.lit(0))
-        total = total + (steps * side) * (steps * side)
-    return total
-
-
-def _coarse_dims(pts: DataFrame, d: int, how_many: int) -> list[int]:
-    """The dimensions whose fine indices take the most distinct values."""
-    spread = pts.agg(*[F.approx_count_distinct(f"f{i}").alias(f"s{i}") for i in range(d)]).first()
-    order = sorted(range(d), key=lambda i: (-spread[f"s{i}"], i))
-    return sorted(order[:min(how_many, d)])
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Smallest reachable ``label`` for every node of an undirected graph.
-
-    ``nodes``: ``node, label``; ``edges``: ``src, dst`` (both directions).
-    Each round takes the minimum label over a node's neighbours and then
-    jumps to the label of that label's node; it stops when no label changes
-    and fails if ``max_rounds`` is reached.
-    """
-    labels = nodes.select("node", "label").checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_edges = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                     .groupBy("dst").agg(F.min("label").alias("nb_label"))
-                     .withColumnRenamed("dst", "node"))
-        stepped = (labels.join(via_edges, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nb_label", "label")).alias("label")))
-        # Pointer jumping: a label is itself a node id; adopt that node's label.
-        jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("far")),
-                               "label", "left")
-                  .select("node", F.least("label", F.coalesce("far", "label")).alias("label")))
-        new = jumped.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+# Vectors in a box. Box borders come from a sample of SAMPLE vectors; they change the work in a box, not the result.
+BOX_VECTORS = 2000
+SAMPLE = 50_000
+# Rows of a box whose distances to the whole box are held at once.
+ROWS_AT_ONCE = 256
+
+
+@dataclass
+class Split:
+    """A cut of space at ``value`` in dimension ``dim``; ``low`` and ``high`` are further cuts or box numbers."""
+
+    dim: int
+    value: float
+    low: Split | int
+    high: Split | int
+
+
+def split_space(sample: np.ndarray, total: int, eps: float, box_vectors: int) -> Split | int:
+    """Cuts at medians until boxes hold ``box_vectors`` of ``total`` vectors, or are too narrow to be worth a cut."""
+    boxes = iter(range(1 << 62))
+
+    def cut(part: np.ndarray) -> Split | int:
+        if len(part) * total <= box_vectors * len(sample) or len(part) < 8:
+            return next(boxes)
+        low, middle, high = np.quantile(part, [0.05, 0.5, 0.95], axis=0)
+        dim = int(np.argmax(high - low))
+        under = part[:, dim] < middle[dim]
+        if high[dim] - low[dim] <= 2 * eps or not under.any():
+            return next(boxes)
+        return Split(dim, float(middle[dim]), cut(part[under]), cut(part[~under]))
+
+    return cut(sample)
+
+
+def boxes_of(points: np.ndarray, tree: Split | int, eps: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, box, and whether it is the row's own box, for each box within ``eps`` of each point."""
+    eps *= 1 + 1e-9  # for rounding
+    found, todo = [], [(tree, np.arange(len(points)), np.ones(len(points), bool))]
+    while todo:
+        node, rows, own = todo.pop()
+        if isinstance(node, int):
+            found.append((rows, np.full(len(rows), node), own))
+            continue
+        x = points[rows, node.dim]
+        for side, near, inside in ((node.low, x < node.value + eps, x < node.value), (node.high, x >= node.value - eps, x >= node.value)):
+            todo.append((side, rows[near], own[near] & inside[near]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _near(points: np.ndarray, rows: np.ndarray, eps: float):
+    """For some ``rows`` at a time: which of all ``points`` lie within ``eps``."""
+    for start in range(0, len(rows), ROWS_AT_ONCE):
+        part = rows[start:start + ROWS_AT_ONCE]
+        squares = np.zeros((len(part), len(points)))
+        for column in points.T:
+            squares += (column[part, None] - column[None, :]) ** 2
+        yield part, squares <= eps * eps
+
+
+def _local_clusters(points: np.ndarray, eps: float) -> np.ndarray:
+    """Smallest index of the points connected with each point."""
+    label = np.full(len(points), -1)
+    for first in range(len(points)):
+        if label[first] >= 0:
+            continue
+        label[first], wave = first, np.array([first])
+        while len(wave):
+            reached = np.zeros(len(points), bool)
+            for _, near in _near(points, wave, eps):
+                reached |= near.any(axis=0)
+            wave = np.flatnonzero(reached & (label < 0))
+            label[wave] = first
+    return label
 
 
 def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float, min_points: int,
-           coarse_dims: int = 4, max_rounds: int = 64, hot_rows: int = skew.HOT_KEY_ROWS) -> DataFrame:
-    """``<id_col>, cluster, is_core`` for every row of ``points`` (ids must be unique longs).
-
-    ``coarse_dims`` is the number of dimensions in the coarse join key: each
-    cell is emitted under ``3**coarse_dims`` neighbouring keys, and more
-    dimensions make each key more selective.
-    """
-    d = len(cols)
-    side = eps / math.sqrt(d) * (1 - 1e-9)
-    reach = math.ceil(eps / side)
-    eps2 = eps * eps
-    xs = [f"x{i}" for i in range(d)]
-    fs = [f"f{i}" for i in range(d)]
-
-    pts = points.select(F.col(id_col).cast("long").alias("pid"),
-                        *[F.col(c).cast("double").alias(x) for c, x in zip(cols, xs)])
-    pts = pts.select("*", *[F.floor(F.col(x) / side).alias(f) for x, f in zip(xs, fs)])
-    pts = pts.withColumn("cell", F.array(*fs)).checkpoint(eager=True)
-
-    cells = pts.groupBy("cell", *fs).agg(F.count(F.lit(1)).alias("w"))
-    dims = _coarse_dims(pts, d, coarse_dims)
-    coarse = F.array(*[F.floor(F.col(f"f{i}") / reach) for i in dims])
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off])
-                        for off in itertools.product((-1, 0, 1), repeat=len(dims))])
-    cells_k = cells.withColumn("coarse", coarse)
-    emitted = cells_k.select(
-        *[F.col(f).alias(f"a_{f}") for f in fs], F.col("cell").alias("a_cell"),
-        F.explode(F.transform(offsets, lambda off: F.zip_with(F.col("coarse"), off, lambda x, y: x + y)))
-        .alias("coarse"))
-    # Both sides grow with the data, so the pair join is pinned to a sort-merge join.
-    near = (emitted.join(cells_k.select(F.col("cell").alias("b_cell"), F.col("w").alias("b_w"), "coarse",
-                                        *[F.col(f).alias(f"b_{f}") for f in fs]).hint("merge"), "coarse")
-            .filter(F.col("a_cell") != F.col("b_cell"))
-            .filter(_box_dist(d, side, far=False) <= eps2)
-            .select("a_cell", "b_cell", "b_w", (_box_dist(d, side, far=True) <= eps2).alias("whole"))
-            ).checkpoint(eager=True)
-
-    # Neighbour counts: own cell, whole neighbour cells, then point pairs for sparse cells.
-    # Many points can share one cell (equal vectors), so per-cell facts are attached to
-    # points with hot cells spread over several tasks.
-    hot_cells = skew.hot_keys(cells, "cell", "w", hot_rows)
-    whole_w = near.filter("whole").groupBy("a_cell").agg(F.sum("b_w").alias("whole_w"))
-    cell_facts = (cells.select("cell", F.col("w").alias("own_w"))
-                  .join(whole_w.withColumnRenamed("a_cell", "cell"), "cell", "left"))
-    own = skew.join_spreading_hot_keys(pts, cell_facts, "cell", hot_cells, "inner", "pid")
-    sparse = own.filter(F.col("own_w") < min_points)
-    b_pts = pts.select(F.col("cell").alias("b_cell"), F.col("pid").alias("qid"),
-                       *[F.col(x).alias(f"q_{x}") for x in xs])
-    close_pairs = (sparse.select(F.col("cell").alias("a_cell"), "pid", *xs)
-                   .join(near.filter(~F.col("whole")).select("a_cell", "b_cell"), "a_cell")
-                   .join(b_pts, "b_cell")
-                   .filter(_sq_dist(xs, [f"q_{x}" for x in xs]) <= eps2)
-                   .select("pid", "qid", "b_cell")).checkpoint(eager=True)
-    pair_n = close_pairs.groupBy("pid").agg(F.count(F.lit(1)).alias("pair_n"))
-    counted = (own.join(pair_n, "pid", "left")
-               .withColumn("neighbours", F.col("own_w") + F.coalesce("whole_w", F.lit(0))
-                           + F.coalesce("pair_n", F.lit(0)))
-               .withColumn("is_core", F.col("neighbours") >= min_points)
-               .select("pid", "cell", *xs, "is_core")).checkpoint(eager=True)
-
-    # Cell graph over cells holding core points.  A cell's node id is its
-    # smallest core id, so a component's smallest node id is its name.
-    core = counted.filter("is_core")
-    cell_node = core.groupBy("cell").agg(F.min("pid").alias("node"))
-    a_node = cell_node.select(F.col("cell").alias("a_cell"), F.col("node").alias("src"))
-    b_node = cell_node.select(F.col("cell").alias("b_cell"), F.col("node").alias("dst"))
-    whole_edges = near.filter("whole").select("a_cell", "b_cell")
-    core_vecs = core.select("cell", *xs).distinct()
-    part_edges = (near.filter(~F.col("whole")).select("a_cell", "b_cell")
-                  .join(core_vecs.withColumnRenamed("cell", "a_cell"), "a_cell")
-                  .join(core_vecs.select(F.col("cell").alias("b_cell"),
-                                         *[F.col(x).alias(f"q_{x}") for x in xs]), "b_cell")
-                  .filter(_sq_dist(xs, [f"q_{x}" for x in xs]) <= eps2)
-                  .select("a_cell", "b_cell").distinct())
-    edges = (whole_edges.union(part_edges).join(a_node, "a_cell").join(b_node, "b_cell")
-             .select("src", "dst"))
-    labels = connected_components(cell_node.select("node", F.col("node").alias("label")), edges, max_rounds)
-
-    # Border points: own cell's label, whole neighbour cells' labels, close core points' labels.
-    cell_label = (cell_node.join(labels, "node")
-                  .select("cell", F.col("label").alias("cell_label")))
-    non_core = counted.filter(~F.col("is_core")).select("pid", "cell")
-    own_lab = non_core.join(cell_label, "cell").select("pid", "cell_label")
-    whole_lab = (non_core.join(near.filter("whole").select(F.col("a_cell").alias("cell"), "b_cell"), "cell")
-                 .join(cell_label.withColumnRenamed("cell", "b_cell"), "b_cell")
-                 .select("pid", "cell_label"))
-    core_ids = core.select(F.col("pid").alias("qid"))
-    pair_lab = (close_pairs.join(non_core.select("pid"), "pid", "left_semi")
-                .join(core_ids, "qid", "left_semi")
-                .join(cell_label.withColumnRenamed("cell", "b_cell"), "b_cell")
-                .select("pid", "cell_label"))
-    border = (own_lab.union(whole_lab).union(pair_lab)
-              .groupBy("pid").agg(F.min("cell_label").alias("border_label")))
-
-    labelled = skew.join_spreading_hot_keys(counted, cell_label, "cell", hot_cells, "left", "pid")
-    out = (labelled.join(border, "pid", "left")
-           .select(F.col("pid").alias(id_col),
-                   F.when(F.col("is_core"), F.col("cell_label"))
-                   .otherwise(F.coalesce("border_label", F.lit(NOISE))).cast("bigint").alias("cluster"),
-                   "is_core"))
-    return out
+           box_vectors: int = BOX_VECTORS) -> DataFrame:
+    """``<id_col>, cluster, is_core`` for every row of ``points`` (ids must be unique longs, ``cols`` without NULL)."""
+    tables = StoredTables(points.sparkSession, "dbscan")
+    xs = [f"x{i}" for i in range(len(cols))]
+    named = points.select(F.col(id_col).cast("long").alias("id"), *(F.col(c).cast("double").alias(x) for c, x in zip(cols, xs)))
+    vectors = tables.store(named.groupBy(*xs).agg(F.min("id").alias("vector"), F.count("*").alias("weight")))
+    total = vectors.count()
+    sample = vectors.orderBy(F.xxhash64("vector")).limit(SAMPLE).select(*xs).toPandas().to_numpy(float)
+    tree = split_space(sample, total, eps, box_vectors) if total else 0
+
+    def place(batches):
+        for batch in batches:
+            row, box, own = boxes_of(batch[xs].to_numpy(float), tree, eps)
+            yield batch.iloc[row].assign(box=box, own=own)
+
+    coordinates = ", ".join(f"{x} double" for x in xs)
+    placed = tables.store(vectors.mapInPandas(place, f"{coordinates}, vector long, weight long, box long, own boolean"))
+
+    def count(box: pd.DataFrame) -> pd.DataFrame:
+        own, weight = np.flatnonzero(box.own), box.weight.to_numpy()
+        sums = [near @ weight for _, near in _near(box[xs].to_numpy(), own, eps)]
+        return pd.DataFrame({"vector": box.vector.to_numpy()[own], "is_core": np.concatenate([*sums, np.empty(0)]) >= min_points})
+
+    core = tables.store(placed.groupBy("box").applyInPandas(count, "vector long, is_core boolean"))
+
+    def link(box: pd.DataFrame) -> pd.DataFrame:
+        box = box.sort_values("vector")
+        space, vector, is_core = box[xs].to_numpy(), box.vector.to_numpy(), box.is_core.to_numpy()
+        cores = np.flatnonzero(is_core)
+        local = vector[cores][_local_clusters(space[cores], eps)] if len(cores) else vector[:0]
+        links = [pd.DataFrame({"vector": vector[cores], "other": local, "border": False})]
+        for rows, near in _near(space, np.flatnonzero(box.own & ~box.is_core), eps):
+            row, at = np.nonzero(near[:, cores])
+            links.append(pd.DataFrame({"vector": vector[rows][row], "other": local[at], "border": True}).drop_duplicates())
+        return pd.concat(links)
+
+    links = tables.store(placed.join(core, "vector").groupBy("box").applyInPandas(link, "vector long, other long, border boolean"))
+    clusters = connected_components(links.filter("NOT border").select(F.col("vector").alias("a"), F.col("other").alias("b")), "dbscan-clusters")
+    border = links.filter("border").join(clusters.withColumnRenamed("node", "other"), "other").groupBy("vector").agg(
+        F.min("component").alias("component"))
+    labels = clusters.withColumnRenamed("node", "vector").union(border.select("vector", "component"))
+    described = vectors.join(core, "vector").join(labels, "vector", "left").select(
+        *xs, F.coalesce("component", F.lit(NOISE)).cast("long").alias("cluster"), "is_core")
+    return named.join(described, xs).select(F.col("id").alias(id_col), "cluster", "is_core")

@@ -71,6 +71,11 @@ def segment_by_country(segmented: DataFrame) -> DataFrame:
     return counts.withColumn("share_of_country", F.col("users") / F.sum("users").over(per_country))
 
 
+def _all_features(features: DataFrame, cols) -> DataFrame:
+    """One row per feature name, so that reports list every feature even without users."""
+    return features.sparkSession.createDataFrame([(c,) for c in cols], "feature_name string")
+
+
 def feature_coverage(features: DataFrame, cols: tuple[str, ...] = FEATURES) -> DataFrame:
     """Per feature: users with no value, their share, and distinct non-NULL values.
 
@@ -81,17 +86,20 @@ def feature_coverage(features: DataFrame, cols: tuple[str, ...] = FEATURES) -> D
         F.struct(F.lit(c).alias("feature_name"), F.col(c).cast("string").alias("value"))
         for c in cols])).alias("p")).select("p.feature_name", "p.value")
     per_value = pairs.groupBy("feature_name", "value").agg(F.count(F.lit(1)).alias("users"))
-    out = per_value.groupBy("feature_name").agg(
+    counted = per_value.groupBy("feature_name").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("users")).otherwise(0)).alias("null_users"),
         F.sum("users").alias("all_users"),
         F.count("value").alias("distinct_values"))
+    out = _all_features(features, cols).join(counted, "feature_name", "left").fillna(0)
     return out.select("feature_name", F.col("null_users").cast("bigint"),
                       F.try_divide(F.col("null_users").cast("double"), F.col("all_users")).alias("null_share"),
                       F.col("distinct_values").cast("bigint"))
 
 
-def _nan_to_null(c):
-    return F.when(~F.isnan(c), c)
+def _correlation(a: str, b: str):
+    """Pearson correlation over the rows with both values; NULL if one of them is constant."""
+    x, y = (F.when(F.col(other).isNotNull(), F.col(c)) for c, other in ((a, b), (b, a)))
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
 def feature_signals(features: DataFrame, target: str = "overall_booking_rate") -> DataFrame:
@@ -104,10 +112,10 @@ def feature_signals(features: DataFrame, target: str = "overall_booking_rate") -
         F.count("feature_value").alias("users"),
         F.avg("feature_value").alias("mean"),
         F.stddev_samp("feature_value").alias("stddev"),
-        _nan_to_null(F.corr("feature_value", "_target")).alias("corr_with_booking_rate"))
+        _correlation("feature_value", "_target").alias("corr_with_booking_rate"))
     quartiles = exact_quantiles(long.filter(F.col("feature_value").isNotNull()), [0.25, 0.5, 0.75])
-    return (moments.join(quartiles, "feature_name", "left")
-            .select("feature_name", "users", "mean", "stddev",
+    return (_all_features(features, cols).join(moments, "feature_name", "left").join(quartiles, "feature_name", "left")
+            .select("feature_name", F.coalesce("users", F.lit(0)).alias("users"), "mean", "stddev",
                     F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"),
                     "corr_with_booking_rate"))
 
@@ -122,7 +130,7 @@ def feature_correlations(features: DataFrame, cols: tuple[str, ...] = PROFILE_FE
     row = features.select(*[F.col(c).cast("double").alias(c) for c in cols]).agg(*[
         F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
                  F.count_if(_both(a, b)).alias("users"),
-                 _nan_to_null(F.corr(a, b)).alias("correlation")).alias(f"{a}__{b}")
+                 _correlation(a, b).alias("correlation")).alias(f"{a}__{b}")
         for a, b in pairs])
     return (row.select(F.explode(F.array(*[F.col(f"{a}__{b}") for a, b in pairs])).alias("r"))
             .select("r.feature_a", "r.feature_b", "r.users", "r.correlation"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkfit.config import PERKS, CohortRule
-from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort, features, perks, quality,
+from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort, customers, features, perks, quality,
                                ranking, reports)
 from perkfit.plans import pipeline
 from perkfit.plans.stages import Stages
@@ -462,6 +462,23 @@ def assignment_stability(spark: SparkSession, base: str) -> DataFrame:
     return pairs.groupBy("early_segment", "full_segment").agg(F.count(F.lit(1)).alias("users"))
 
 
+def visit_gap_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Days between consecutive visits of a customer, to tune the activity threshold."""
+    return customers.visit_gaps(load_tables(spark, base).sessions)
+
+
+def customer_value(spark: SparkSession, base: str) -> DataFrame:
+    """Booking value of each customer after discounts and cancellations."""
+    tables = load_tables(spark, base)
+    return customers.customer_value(tables.sessions, tables.flights, tables.hotels)
+
+
+def perk_uplift_by_perk(spark: SparkSession, base: str) -> DataFrame:
+    """Lift in sign-ups and revenue of each perk offered in the e-mail test."""
+    tables = load_tables(spark, base)
+    return customers.perk_uplift(tables.campaign(), spark.read.parquet(f"{base.rstrip('/')}/campaign_perks.parquet"))
+
+
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Share of each first-visit-month cohort of customers that visits again N months later."""
     return analysis.cohort_retention(load_tables(spark, base).sessions)

@@ -132,7 +132,7 @@ def test_dbscan_equals_brute_force(spark, seed, dims):
     ids = [int(v) for v in rng.permutation(5000)[:90] + 1]
     cols = [f"c{j}" for j in range(dims)]
     df = spark.createDataFrame([(i, *map(float, row)) for i, row in zip(ids, x)], ["uid", *cols])
-    got = {r["uid"]: (r["cluster"], r["is_core"]) for r in dbscan(df, "uid", cols, 0.5, 5).collect()}
+    got = {r["uid"]: (r["cluster"], r["is_core"]) for r in dbscan(df, "uid", cols, 0.5, 5, box_vectors=10).collect()}
     assert got == _brute_dbscan(ids, x, 0.5, 5)
 
 
@@ -146,14 +146,14 @@ def test_two_level_histogram_counts_users_below_each_value(spark, a, buckets):
         assert got[float(v)] == (sum(x < v for x in a), a.count(v), len(a))
 
 
-def test_dbscan_with_hot_cells_spread_equals_plain(spark):
+def test_dbscan_in_many_boxes_equals_one(spark):
     rng = np.random.default_rng(11)
     x = np.round(np.vstack([np.zeros((60, 3)), rng.normal(0, 0.4, size=(60, 3))]), 2)
     ids = list(range(1, 121))
     df = spark.createDataFrame([(i, *map(float, row)) for i, row in zip(ids, x)], ["uid", "a", "b", "c"])
     plain = sorted(tuple(r) for r in dbscan(df, "uid", ["a", "b", "c"], 0.5, 5).collect())
-    spread = sorted(tuple(r) for r in dbscan(df, "uid", ["a", "b", "c"], 0.5, 5, hot_rows=10).collect())
-    assert plain == spread
+    boxed = sorted(tuple(r) for r in dbscan(df, "uid", ["a", "b", "c"], 0.5, 5, box_vectors=4).collect())
+    assert plain == boxed
     assert {(c, core) for u, c, core in plain if u <= 60} == {(1, True)}
 
 
