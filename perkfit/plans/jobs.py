@@ -3,8 +3,9 @@
 ``base`` is the folder holding the raw tables as Parquet
 (``sessions.parquet``, ``users.parquet``, ``flights.parquet``,
 ``hotels.parquet`` and, for campaign jobs, ``campaign.parquet``).  Each job
-returns a DataFrame; jobs whose purpose is to produce a table write it to a
-fresh folder under the shared working folder and return the written table.
+returns a DataFrame; jobs whose purpose is to produce a table write it below
+the shared working folder, in place of the version that an earlier run over
+the same inputs left, and return the written table.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort,
                                ranking, reports)
 from perkfit.plans import pipeline
 from perkfit.plans.stages import Stages
-from perkfit.session import new_run_dir
+from perkfit.session import job_dir, new_run_dir
 from perkfit.streaming import sessions as sessions_stream
 from perkfit.sources.sinks import export_csv, read_csv, write_table
 from perkfit.sources.tables import Tables, load_tables
@@ -29,14 +30,14 @@ SENSITIVITY_CUTOFFS = (dt.date(2022, 10, 1), dt.date(2023, 1, 4), dt.date(2023,
 SENSITIVITY_THRESHOLDS = (3, 5, 7, 9, 11)
 
 
-def _written(df: DataFrame, job: str, name: str) -> DataFrame:
-    path = write_table(df, f"{new_run_dir(df.sparkSession, job)}/{name}")
+def _written(df: DataFrame, base: str, name: str) -> DataFrame:
+    path = write_table(df, f"{job_dir(df.sparkSession, name, base)}/{name}")
     return df.sparkSession.read.parquet(path)
 
 
 def sessions_joined(spark: SparkSession, base: str) -> DataFrame:
     """Every session with its user, flight and hotel attributes, written as a table."""
-    return _written(Stages.load(spark, base).joined, "sessions_joined", "sessions_joined")
+    return _written(Stages.load(spark, base).joined, base, "sessions_joined")
 
 
 def recent_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -51,7 +52,7 @@ def active_users(spark: SparkSession, base: str) -> DataFrame:
 
 def active_cohort(spark: SparkSession, base: str) -> DataFrame:
     """Recent joined rows of active users, written as the cohort table."""
-    return _written(Stages.load(spark, base).cohort, "active_cohort", "active_cohort")
+    return _written(Stages.load(spark, base).cohort, base, "active_cohort")
 
 
 def reference_time(spark: SparkSession, base: str) -> DataFrame:
@@ -62,7 +63,7 @@ def reference_time(spark: SparkSession, base: str) -> DataFrame:
 def sessions_cleaned(spark: SparkSession, base: str) -> DataFrame:
     """Cohort rows with any_booking and nights_fixed, written with its validation report."""
     stages = Stages.load(spark, base)
-    run = new_run_dir(spark, "sessions_cleaned")
+    run = job_dir(spark, "sessions_cleaned", base)
     write_table(cleaning.validate_bookings(stages.cohort), f"{run}/booking_validation")
     path = write_table(stages.cleaned, f"{run}/sessions_cleaned")
     return spark.read.parquet(path)
@@ -86,7 +87,7 @@ def active_booking_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def user_features(spark: SparkSession, base: str) -> DataFrame:
     """The 52 behavioural features per active user, written as the features table."""
-    return _written(Stages.load(spark, base).features, "user_features", "user_features")
+    return _written(Stages.load(spark, base).features, base, "user_features")
 
 
 def _family(spark: SparkSession, base: str, family: str) -> DataFrame:
@@ -186,7 +187,7 @@ def perk_scores(spark: SparkSession, base: str) -> DataFrame:
 def user_perk_assignment(spark: SparkSession, base: str) -> DataFrame:
     """Each user's best perk, written as a table and exported as CSV."""
     assignment = Stages.load(spark, base).assignment
-    run = new_run_dir(spark, "user_perk_assignment")
+    run = job_dir(spark, "user_perk_assignment", base)
     path = write_table(assignment, f"{run}/user_perk_assignment")
     written = spark.read.parquet(path)
     export_csv(written, f"{run}/user_perk_assignment_csv")
@@ -196,14 +197,14 @@ def user_perk_assignment(spark: SparkSession, base: str) -> DataFrame:
 def segment_summary(spark: SparkSession, base: str) -> DataFrame:
     """Size and share of each segment, largest first, exported as one CSV file."""
     summary = reports.segment_summary(Stages.load(spark, base).assignment)
-    path = export_csv(summary, f"{new_run_dir(spark, 'segment_summary')}/segment_summary", single_file=True)
+    path = export_csv(summary, f"{job_dir(spark, 'segment_summary', base)}/segment_summary", single_file=True)
     return read_csv(spark, path, summary.schema)
 
 
 def segment_profile(spark: SparkSession, base: str) -> DataFrame:
     """Mean profile of each segment over the ten profiled features, exported as one CSV file."""
     profile = reports.segment_profile(Stages.load(spark, base).segmented)
-    path = export_csv(profile, f"{new_run_dir(spark, 'segment_profile')}/segment_profile", single_file=True)
+    path = export_csv(profile, f"{job_dir(spark, 'segment_profile', base)}/segment_profile", single_file=True)
     return read_csv(spark, path, profile.schema)
 
 
@@ -435,14 +436,14 @@ def streaming_session_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 def segmentation_run(spark: SparkSession, base: str) -> DataFrame:
     """The whole segmentation, writing every intermediate table; returns the segment summary."""
-    return pipeline.run_segmentation(spark, base, new_run_dir(spark, "segmentation_run"))
+    return pipeline.run_segmentation(spark, base, job_dir(spark, "segmentation_run", base))
 
 
 def processed_exports(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned sessions and user features exported as CSV and read back exactly."""
     stages = Stages.load(spark, base)
     return pipeline.export_processed(stages.cleaned, stages.features_stored,
-                                     new_run_dir(spark, "processed_exports"))
+                                     job_dir(spark, "processed_exports", base))
 
 
 # The 'early' run of the stability check sees only sessions before this instant.

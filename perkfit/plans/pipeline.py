@@ -8,22 +8,20 @@ wrote, so each step's lineage starts at a committed table and a lost
 executor never sends work back to the raw inputs.
 
 Each write replaces its target wholly, and Spark commits a ``_SUCCESS``
-marker only once all of a write's files are in place.  A manifest under
-``_run`` records the run's parameters.  A rerun with the same parameters
-skips steps whose outputs are all committed and redoes everything from the
-first step that is not; a rerun with other parameters redoes every step.  A
-stop in the middle of a write therefore leaves an uncommitted target that
-the rerun overwrites, and no output ever keeps rows from an unfinished
-attempt or gains rows from a second run.
+marker only once all of a write's files are in place.  After a step, a marker
+under ``_run`` records the rule and the state of the input files it was made
+from.  A rerun skips the steps whose outputs are complete and up to date, and
+redoes everything from the first other one; a stop in the middle, other
+parameters or changed inputs therefore never leave old rows in an output.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from perkfit.config import DEFAULT_RULE, CohortRule
@@ -57,27 +55,28 @@ class SegmentationRun:
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    @property
+    @cached_property
     def fingerprint(self) -> str:
-        return json.dumps({"inputs": self.tables.base, "cutoff": self.rule.cutoff.isoformat(),
-                           "more_than": self.rule.more_than}, sort_keys=True)
+        """Names the rule and the state of every input file; outputs with another fingerprint are out of date."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        state = hashlib.sha256(f"{self.rule.cutoff.isoformat()} {self.rule.more_than}".encode())
+        for table in (self.tables.sessions, self.tables.users, self.tables.flights, self.tables.hotels):
+            for name in sorted(table.inputFiles()):
+                path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+                status = path.getFileSystem(conf).getFileStatus(path)
+                state.update(f"{name} {status.getLen()} {status.getModificationTime()}".encode())
+        return state.hexdigest()
 
-    def same_parameters(self) -> bool:
-        """True when the manifest under ``_run`` was written with this run's parameters."""
-        if not is_complete(self.spark, self.path("_run")):
-            return False
-        try:
-            row = self.spark.read.json(self.path("_run")).first()
-        except AnalysisException:
+    def is_done(self, step: str) -> bool:
+        """Whether the step's outputs are complete and were made from these inputs with this rule."""
+        marker = self.path(f"_run/{step}")
+        if not all(is_complete(self.spark, path) for path in (marker, *map(self.path, STEP_OUTPUTS[step]))):
             return False
-        return row is not None and row["fingerprint"] == self.fingerprint
+        return self.spark.read.text(marker).first()[0] == self.fingerprint
 
-    def write_manifest(self) -> None:
-        (self.spark.createDataFrame([(self.fingerprint,)], "fingerprint string")
-         .coalesce(1).write.mode("overwrite").json(self.path("_run")))
-
-    def is_done(self, step: str) -> bool:
-        return all(is_complete(self.spark, self.path(name)) for name in STEP_OUTPUTS[step])
+    def mark_done(self, step: str) -> None:
+        self.spark.createDataFrame([(self.fingerprint,)], "value string").coalesce(1).write.mode("overwrite").text(
+            self.path(f"_run/{step}"))
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -134,13 +133,12 @@ def run_segmentation(spark: SparkSession, base: str, out: str, rule: CohortRule
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}; steps are {', '.join(STEPS)}")
     run = SegmentationRun(spark, load_tables(spark, base), out.rstrip("/"), rule)
-    redo = not run.same_parameters()
-    if redo:
-        run.write_manifest()
+    redo = False
     for name, step in _steps(run).items():
         if redo or not run.is_done(name):
             redo = True
             step()
+            run.mark_done(name)
         if name == until:
             break
     if not run.is_done("segment_summary"):

@@ -7,6 +7,7 @@ shared storage (HDFS, S3, ...) so that the work survives a lost executor.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -73,3 +74,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     root = ensure_work_dir(spark)
     return f"{root}/perkfit/{job}-{uuid.uuid4().hex[:12]}"
 
+
+def job_dir(spark: SparkSession, job: str, base: str) -> str:
+    """The folder that every run of ``job`` over the inputs in ``base`` uses, so that runs replace or resume each other."""
+    inputs = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:12]
+    return f"{ensure_work_dir(spark)}/perkfit/{job}-of-{inputs}"

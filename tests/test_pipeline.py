@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 
+from perkfit.config import CohortRule
 from perkfit.plans import jobs, pipeline
 from perkfit.plans import reference_sql as ref
 from perkfit.sources.sinks import export_csv, read_csv
@@ -104,3 +106,32 @@ def test_approximate_ranks_track_exact_ranks_on_real_features(spark, base):
               for r in jobs.approx_percentile_ranks(spark, base).collect()}
     assert exact.keys() == approx.keys()
     assert max(abs(exact[k] - approx[k]) for k in exact) <= 0.01
+
+
+def test_stopped_rerun_with_another_rule_never_returns_old_results(spark, base, scratch):
+    out, fresh = f"{scratch}/shared", f"{scratch}/fresh"
+    strict = CohortRule(more_than=15)
+    pipeline.run_segmentation(spark, base, out)
+    pipeline.run_segmentation(spark, base, out, strict, until="sessions_joined")
+    assert _rows(pipeline.run_segmentation(spark, base, out, strict)) == _rows(pipeline.run_segmentation(spark, base, fresh, strict))
+
+
+def test_changed_inputs_are_read_again(spark, base, scratch):
+    copy = f"{scratch}/tables"
+    os.makedirs(copy)
+    for name in ("sessions", "users", "flights", "hotels"):
+        shutil.copy(f"{base}/{name}.parquet", copy)
+    before = pipeline.run_segmentation(spark, copy, f"{scratch}/out").agg({"user_count": "sum"}).first()[0]
+    half = spark.read.parquet(f"{base}/sessions.parquet").filter("user_id % 2 = 0")
+    half.write.mode("overwrite").parquet(f"{copy}/sessions.parquet")
+    after = pipeline.run_segmentation(spark, copy, f"{scratch}/out").agg({"user_count": "sum"}).first()[0]
+    assert 0 < after < before
+
+
+def test_a_table_job_leaves_one_version(spark, base):
+    first = jobs.active_cohort(spark, base)
+    files = set(first.inputFiles())
+    again = jobs.active_cohort(spark, base)
+    folder = os.path.dirname(next(iter(files))).removeprefix("file:")
+    parts = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert len(parts) == len(again.inputFiles()) and not files & set(again.inputFiles())
