@@ -251,11 +251,11 @@ class PieceModel:
 
 def encode_documents(docs: DataFrame, model: PieceModel | None = None, seed: int = 0, dropout: float = 0.1,
                      draws: int = 16) -> DataFrame:
-    """``doc_id, text, pieces``: the piece numbers of every text; those of a NULL text are NULL.
+    """``doc_id, text, pieces, lossless``: the piece numbers of every text, and whether they decode to it exactly.
 
     ``dropout`` is the share of candidate merges skipped; 0 gives the model's usual pieces. The choice hangs on
     ``seed``, ``doc_id`` and the word's place, so repeated rows are cut alike. A text may hold any characters,
-    the model's own space mark included.
+    the model's own space mark included. The pieces of a NULL text are NULL.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or PieceModel())
     source = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("key"))
@@ -264,12 +264,15 @@ def encode_documents(docs: DataFrame, model: PieceModel | None = None, seed: int
         for rows, data, offsets in text_blocks(batches):
             pieces, bounds = shared.value.encode(data, offsets, rows.column("key").to_numpy(), seed, dropout, draws)
             text = rows.column("text")
+            decoded, ends = shared.value.decode(pieces, bounds)
+            lossless = [np.array_equal(decoded[a:b], data[c:d]) for a, b, c, d in zip(ends, ends[1:], offsets, offsets[1:])]
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(pieces.astype(np.int32)),
                                              mask=text.is_null())
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), text, lists], ["doc_id", "text", "pieces"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), text, lists, pa.array(lossless, pa.bool_())],
+                                             ["doc_id", "text", "pieces", "lossless"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(encode, f"doc_id {kind}, text string, pieces array<int>")
+    return source.mapInArrow(encode, f"doc_id {kind}, text string, pieces array<int>, lossless boolean")
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel | None = None) -> DataFrame:

@@ -52,10 +52,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of every document with a tenth of the merges dropped, and whether they spell its text exactly."""
-    model = pieces.PieceModel()
-    decoded = pieces.decode_documents(pieces.encode_documents(_table(spark, folder, "documents"), model, dropout=0.1), model)
-    return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"),
-                          F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"), "pieces")
+    encoded = pieces.encode_documents(_table(spark, folder, "documents"), dropout=0.1)
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "lossless", "pieces")
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,7 @@ def test_pieces_without_dropout_are_the_librarys(spark, model):
 def test_pieces_with_dropout_spell_the_text(spark, model, monkeypatch, dropout):
     docs = as_table(spark, odd_documents(seed=7))
     decoded = pieces.decode_documents(pieces.encode_documents(docs, model, dropout=dropout), model).collect()
-    assert all(r.text == r.decoded for r in decoded)
+    assert all(r.text == r.decoded and r.lossless for r in decoded)
     usual = {r.doc_id: r.pieces for r in pieces.encode_documents(docs, model, dropout=0).collect()}
     assert any(r.pieces != usual[r.doc_id] for r in decoded)
 
