@@ -4,7 +4,6 @@ from perkfit.functions.columns import (
     completed_any,
     completed_flight,
     completed_hotel,
-    count_true,
     distinct_if,
     duration_days,
     haversine_km,
@@ -18,7 +17,7 @@ from perkfit.functions.columns import (
 )
 
 __all__ = [
-    "completed_any", "completed_flight", "completed_hotel", "count_true", "duration_days",
+    "completed_any", "completed_flight", "completed_hotel", "duration_days",
     "distinct_if", "haversine_km", "is_true", "max_if", "mean_if", "months_between_wallclock", "rate",
     "round_half_up", "sum_or_zero",
 ]

@@ -44,11 +44,6 @@ def completed_any() -> Column:
     return _c("any_booking") & ~_c("cancellation")
 
 
-def count_true(predicate: Column) -> Column:
-    """Aggregate: rows where ``predicate`` is true; 0 when there are none."""
-    return F.count_if(predicate)
-
-
 def round_half_up(col: Column | str, places: int) -> Column:
     """Round a double half-up to ``places`` decimals, returning a double."""
     c = _c(col)

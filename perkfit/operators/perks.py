@@ -60,13 +60,6 @@ def _candidates(perks: tuple[Perk, ...]) -> Column:
                               F.lit(p.key).alias("key")) for p in perks])
 
 
-def catalogue(spark, perks: tuple[Perk, ...] = PERKS) -> DataFrame:
-    """The perk catalogue as a five-row DataFrame."""
-    return spark.createDataFrame(
-        [(p.key, p.label, p.perk, p.priority) for p in perks],
-        "rule_based_segment string, segment_label string, assigned_perk string, priority int")
-
-
 def _label_columns(key: Column, perks: tuple[Perk, ...]) -> list[Column]:
     label = F.create_map(*[x for p in perks for x in (F.lit(p.key), F.lit(p.label))])
     perk = F.create_map(*[x for p in perks for x in (F.lit(p.key), F.lit(p.perk))])
