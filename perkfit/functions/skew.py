@@ -52,18 +52,3 @@ def repeat_per_salt(df: DataFrame, key: Key, hot: DataFrame) -> DataFrame:
 def any_hot(hot: DataFrame) -> bool:
     """Whether any key is hot; when none is, callers keep their unsalted, co-partitioned plan."""
     return hot.limit(1).count() > 0
-
-
-def join_spreading_hot_keys(left: DataFrame, right: DataFrame, key: Key, hot: DataFrame | None,
-                            how: str, *hash_cols: str) -> DataFrame:
-    """``left.join(right, key, how)``, with hot keys of ``left`` spread over several tasks.
-
-    ``right`` must have at most one row per key or be small per key, since
-    its rows of a hot key are repeated once per salt.  Without hot keys this
-    is the plain join.
-    """
-    if hot is None or not any_hot(hot):
-        return left.join(right, _keys(key), how)
-    salted = salt_rows(left, key, hot, *hash_cols)
-    repeated = repeat_per_salt(right, key, hot)
-    return salted.join(repeated, [*_keys(key), SALT], how).drop(SALT)

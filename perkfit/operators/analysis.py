@@ -168,3 +168,30 @@ def cohort_retention(sessions: DataFrame) -> DataFrame:
     return (counts.join(sizes, "first_month")
             .select("first_month", "months_since", "cohort_users", "active_users",
                     (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
+def perk_backtest(assignment: DataFrame, later: DataFrame) -> DataFrame:
+    """How the customers of each segment behaved in ``later`` joined sessions, and all of them in one row, ``all``.
+
+    Rows are first summed per customer, so a very busy account is one row when it meets its segment.
+    """
+    flight, hotel = (F.coalesce(c, F.lit(False)) for c in (completed_flight(), completed_hotel()))
+    counts = {
+        "rows": F.count("*"), "flights": F.count_if(flight), "hotels": F.count_if(hotel), "bookings": F.count_if(flight | hotel),
+        "discounted": F.count_if((flight & is_true("flight_discount")) | (hotel & is_true("hotel_discount"))),
+        "bags": F.sum(F.when(flight, F.col("checked_bags"))), "with_bags": F.count(F.when(flight, F.col("checked_bags"))),
+        "cancelled": F.count_if("cancellation"), "attached": F.count_if(flight & is_true("hotel_booked"))}
+    behaviour = later.filter("user_id IS NOT NULL").groupBy("user_id").agg(*(c.alias(name) for name, c in counts.items()))
+    users = assignment.select("user_id", F.explode(F.array("rule_based_segment", F.lit("all"))).alias("segment"), F.lit(1).alias("user"))
+    # The row for all customers is there even without any.
+    nobody = assignment.sparkSession.createDataFrame([(None, "all", 0)], "user_id long, segment string, user int")
+    sums = users.union(nobody).join(behaviour, "user_id", "left").groupBy("segment").agg(
+        F.sum("user").alias("users"), F.count("rows").alias("returned"), *(F.sum(name).alias(name) for name in counts))
+
+    def share(part: str, whole: str, name: str) -> Column:
+        return F.try_divide(F.col(part).cast("double"), F.col(whole)).alias(name)
+
+    return sums.select(
+        "segment", "users", share("returned", "users", "returned_share"), share("discounted", "bookings", "discount_booking_share"),
+        share("bags", "with_bags", "avg_checked_bags"), share("cancelled", "rows", "cancellation_rate"),
+        share("hotels", "rows", "hotel_booking_rate"), share("attached", "flights", "hotel_attach_rate"))

@@ -42,9 +42,9 @@ def score_column(perk: Perk) -> Column:
     return (out / total).alias(f"score_{perk.key}")
 
 
-def scored_features(features: DataFrame, perks: tuple[Perk, ...] = PERKS) -> DataFrame:
-    """``features`` plus ``score_<key>`` for every perk, one row per user."""
-    ranked = ranked_features(features, ranked_for_perks(perks))
+def scored_features(features: DataFrame, perks: tuple[Perk, ...] = PERKS, among: DataFrame | None = None) -> DataFrame:
+    """``features`` plus ``score_<key>`` for every perk, one row per user, ranked among the users of ``among`` if given."""
+    ranked = ranked_features(features, ranked_for_perks(perks), among)
     return ranked.select(*features.columns, *[score_column(p) for p in perks])
 
 
@@ -81,13 +81,13 @@ def assign_segments(scores: DataFrame, perks: tuple[Perk, ...] = PERKS) -> DataF
     return label_segments(scores.withColumn("rule_based_segment", best), perks)
 
 
-def segment_users(features: DataFrame, perks: tuple[Perk, ...] = PERKS) -> DataFrame:
+def segment_users(features: DataFrame, perks: tuple[Perk, ...] = PERKS, among: DataFrame | None = None) -> DataFrame:
     """``features`` plus scores and the assigned segment, label and perk: one row per user.
 
     Reports read this wide table directly, so attaching a segment to the
     features never needs a join.
     """
-    return assign_segments(scored_features(features, perks), perks)
+    return assign_segments(scored_features(features, perks, among), perks)
 
 
 ASSIGNMENT_COLUMNS = ("user_id", *SCORE_COLUMNS, "rule_based_segment", "segment_label", "assigned_perk")

@@ -70,3 +70,15 @@ def orphan_keys(sessions: DataFrame, users: DataFrame, flights: DataFrame, hotel
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One whole row of ``df`` for each ``key``: of differing rows the smallest, column by column, in any row order."""
+    return df.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*df.columns)).alias("_row")).select("_row.*")
+
+
+def rows_set_aside(df: DataFrame, kept: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``df`` that contradict the row ``kept`` for their key."""
+    chosen = kept.select(F.col(key).alias("_key"), F.struct(*df.columns).alias("_kept"))
+    differs = ~F.struct(*df.columns).eqNullSafe(F.col("_kept"))
+    return df.join(chosen, F.col(key).eqNullSafe(F.col("_key"))).filter(differs).select(*df.columns).distinct()

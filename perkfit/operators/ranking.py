@@ -8,10 +8,7 @@ divided by the number of non-NULL values: ``0, 0, 0, 1, 2`` rank
 Exact ranks never sort users in one task.  Users are counted per
 (feature, value); a two-level running sum over that histogram gives
 ``below`` (users under the value) and ``ties``; twice the average rank
-is then the integer ``2·below + ties + 1``.  Features are rounded before
-ranking, so a histogram has at most a few thousand rows per feature and is
-attached to the users as a broadcast after a size check.  Above the limit
-the histogram is joined through a shuffle instead.
+is then the integer ``2·below + ties + 1``.
 
 Approximate ranks replace the histogram with a fixed grid of approximate
 quantiles per feature, whose size does not depend on the data at all; each
@@ -27,8 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkfit.config import PROFILE_FEATURES
-from perkfit.functions import skew
-from perkfit.functions.sizing import measured_small
 from perkfit.operators.stats import value_histogram
 
 
@@ -39,57 +34,45 @@ def long_values(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES) -
             .filter(F.col("feature_value").isNotNull()))
 
 
-def rank_histogram(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES) -> DataFrame:
+def rank_histogram(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES,
+                   among: DataFrame | None = None) -> DataFrame:
     """Per (feature, value): ``ties``, ``r2`` (twice the average ascending rank) and ``n``.
 
     ``r2_desc`` is twice the average descending rank, for features a score
     rewards when low.  The running counts come from the two-level histogram
     of :func:`perkfit.operators.stats.value_histogram`.
+
+    With ``among``, users are ranked among the users of that table instead: a
+    value found there has its rank there, and any other value one between
+    those of its neighbours.
     """
-    hist = value_histogram(long_values(features, cols))
-    return (hist.withColumn("r2", 2 * F.col("below") + F.col("ties") + 1)
+    values = long_values(features, cols)
+    if among is None:
+        hist = value_histogram(values)
+    else:
+        both = long_values(among, cols).withColumn("users", F.lit(1)).union(values.withColumn("users", F.lit(0)))
+        hist = value_histogram(both, users=F.col("users"))
+    rank = 2 * F.col("below") + F.col("ties") + 1
+    return (hist.withColumn("r2", F.least(F.greatest(rank, F.lit(2)), 2 * F.col("n")))
             .withColumn("r2_desc", 2 * (F.col("n") + 1) - F.col("r2")))
 
 
-# Histogram rows that may travel to every task as one broadcast lookup row.
-LOOKUP_ROWS = 500_000
-
-
 def ranked_features(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES,
-                    max_lookup_rows: int = LOOKUP_ROWS, hot_rows: int = skew.HOT_KEY_ROWS) -> DataFrame:
+                    among: DataFrame | None = None) -> DataFrame:
     """``features`` plus ``pct_<f>`` and ``pctdesc_<f>`` for every ranked feature.
 
-    NULL values get NULL ranks.  When the histogram is small (its size is
-    measured first), it is folded into a single row holding one
-    value-to-rank map per feature; that row is broadcast and every user row
-    looks up its ranks in the same stage that reads it, with no shuffle of
-    user rows.  Above the limit, ranks are attached through one shuffle join
-    on (feature, value) and pivoted back per user.
+    NULL values get NULL ranks, and so does everybody when ``among`` has no
+    value of the feature.  Ranks are attached by a join on (feature, value)
+    and brought back to one row per user.  Spark broadcasts the histogram when
+    it is small; otherwise it splits the tasks of very common values (a zero
+    rate, say), since the join is followed by a shuffle in any case.
     """
-    hist, small = measured_small(rank_histogram(features, cols), max_lookup_rows)
-    pct = F.col("r2") / (2 * F.col("n"))
-    pct_desc = F.col("r2_desc") / (2 * F.col("n"))
-    if small:
-        entry = F.struct(F.col("feature_value"), F.struct(pct.alias("asc"), pct_desc.alias("desc")))
-        lookup = hist.agg(*[F.map_from_entries(F.collect_list(F.when(F.col("feature_name") == c, entry)))
-                            .alias(f"_map_{c}") for c in cols])
-        out = features.crossJoin(F.broadcast(lookup))
-        ranks = []
-        for c in cols:
-            hit = F.element_at(F.col(f"_map_{c}"), F.col(c).cast("double"))
-            present = F.col(c).isNotNull()
-            ranks += [F.when(present, hit.getField("asc")).alias(f"pct_{c}"),
-                      F.when(present, hit.getField("desc")).alias(f"pctdesc_{c}")]
-        return out.select(*features.columns, *ranks)
-    # Common values (a zero rate, say) are hot keys of this join; spread them.
-    hot = skew.hot_keys(hist, ["feature_name", "feature_value"], "ties", hot_rows)
-    per_user = (skew.join_spreading_hot_keys(long_values(features, cols), hist,
-                                             ["feature_name", "feature_value"], hot, "inner", "user_id")
-                .groupBy("user_id")
-                .agg(*[F.max(F.when(F.col("feature_name") == c, pct)).alias(f"pct_{c}") for c in cols],
-                     *[F.max(F.when(F.col("feature_name") == c, pct_desc)).alias(f"pctdesc_{c}")
-                       for c in cols]))
-    return features.join(per_user, "user_id", "left")
+    hist = rank_histogram(features, cols, among)
+    ranks = {"pct": F.try_divide(F.col("r2"), 2 * F.col("n")), "pctdesc": F.try_divide(F.col("r2_desc"), 2 * F.col("n"))}
+    per_user = long_values(features, cols).join(hist, ["feature_name", "feature_value"]).groupBy("user_id").agg(
+        *[F.max(F.when(F.col("feature_name") == c, rank)).alias(f"{kind}_{c}") for c in cols for kind, rank in ranks.items()])
+    return features.join(per_user, "user_id", "left").select(
+        *features.columns, *[f"{kind}_{c}" for c in cols for kind in ranks])
 
 
 def percentile_ranks(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES) -> DataFrame:

@@ -15,19 +15,21 @@ so that no task orders all distinct values of a feature:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Buckets per feature for the two-level running sum.
 BUCKETS = 256
 
 
-def value_histogram(long: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def value_histogram(long: DataFrame, buckets: int = BUCKETS, users: Column | None = None) -> DataFrame:
     """Per (feature_name, feature_value) of a long table: ``ties``, ``below`` and ``n``.
 
-    ``long`` has columns ``feature_name`` and ``feature_value`` (non-NULL).
+    ``long`` has columns ``feature_name`` and ``feature_value`` (non-NULL).  ``users`` is how many users a row
+    counts for; a value of no user has its place in the order all the same.
     """
-    counts = long.groupBy("feature_name", "feature_value").agg(F.count(F.lit(1)).alias("ties"))
+    counts = long.groupBy("feature_name", "feature_value").agg(
+        (F.count(F.lit(1)) if users is None else F.sum(users)).alias("ties"))
     if buckets > 1:
         probs = [(k + 1) / buckets for k in range(buckets - 1)]
         cuts = counts.groupBy("feature_name").agg(

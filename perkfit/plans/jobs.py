@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkfit.config import PERKS, CohortRule
-from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort, customers, features, perks, quality,
-                               ranking, reports)
-from perkfit.plans import pipeline
+from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort, customers, features, intent, perks,
+                               quality, ranking, reports)
+from perkfit.plans import kept_perks, pipeline
 from perkfit.plans.stages import Stages
 from perkfit.session import job_dir, new_run_dir
 from perkfit.streaming import sessions as sessions_stream
@@ -446,23 +446,64 @@ def processed_exports(spark: SparkSession, base: str) -> DataFrame:
                                      job_dir(spark, "processed_exports", base))
 
 
-# The 'early' run of the stability check sees only sessions before this instant.
-STABILITY_SPLIT = "2023-05-01 00:00:00"
+# Perk rules are checked against the future, and newcomers against the first cohort, from this instant on.
+SPLIT = "2023-05-01 00:00:00"
+
+
+def _split_sessions(full: Stages) -> tuple[Stages, Tables]:
+    """All stages from the sessions before the split alone, and the tables with only the sessions since."""
+    t = full.tables
+    split = F.lit(SPLIT).cast(t.sessions.schema["session_start"].dataType)
+    early, late = (Tables(t.sessions.filter(when), t.users, t.flights, t.hotels, t.base)
+                   for when in (F.col("session_start") < split, F.col("session_start") >= split))
+    return Stages(early, full.rule), late
 
 
 def assignment_stability(spark: SparkSession, base: str) -> DataFrame:
     """Segments from sessions before May 2023 against segments from all sessions."""
     full = Stages.load(spark, base)
-    t = full.tables
-    start_type = t.sessions.schema["session_start"].dataType
-    early_sessions = t.sessions.filter(F.col("session_start") < F.lit(STABILITY_SPLIT).cast(start_type))
-    early = Stages(Tables(early_sessions, t.users, t.flights, t.hotels, t.base), full.rule)
+    early, _ = _split_sessions(full)
     pairs = (early.assignment.select("user_id", F.col("rule_based_segment").alias("early_segment"))
              .join(full.assignment.select("user_id", F.col("rule_based_segment").alias("full_segment")),
                    "user_id"))
     return pairs.groupBy("early_segment", "full_segment").agg(F.count(F.lit(1)).alias("users"))
 
 
+def perk_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """How each segment, assigned before May 2023, behaved from then on."""
+    early, late = _split_sessions(Stages.load(spark, base))
+    return analysis.perk_backtest(early.assignment, Stages(late).joined)
+
+
+def new_customer_assignment(spark: SparkSession, base: str) -> DataFrame:
+    """Perks of customers who became active since May 2023, while earlier customers keep theirs."""
+    full = Stages.load(spark, base)
+    early, _ = _split_sessions(full)
+    return kept_perks.assign_newcomers(early, full, job_dir(spark, "new_customer_assignment", base))
+
+
+def booking_intent(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each visit since May 2023 is to end in a booking, to time discount offers."""
+    return intent.booking_intent(load_tables(spark, base).sessions, since=SPLIT)
+
+
+def trusted_inputs(spark: SparkSession, base: str) -> DataFrame:
+    """Copies of the raw tables with every key once, contradictory rows set aside, and how many rows went where.
+
+    The copies are a folder of raw tables again (``clean``), which every job can read.
+    """
+    t, run = load_tables(spark, base), job_dir(spark, "trusted_inputs", base)
+    counts = []
+    for name, key in (("sessions", "session_id"), ("users", "user_id"), ("flights", "trip_id"), ("hotels", "trip_id")):
+        raw = getattr(t, name)
+        kept = spark.read.schema(raw.schema).parquet(write_table(quality.one_row_per_key(raw, key), f"{run}/clean/{name}.parquet"))
+        aside = spark.read.schema(raw.schema).parquet(write_table(quality.rows_set_aside(raw, kept, key), f"{run}/quarantine/{name}.parquet"))
+        n_read, n_aside, n_kept = raw.count(), aside.count(), kept.count()
+        counts.append((name, n_read, n_read - n_aside - n_kept, n_aside, n_kept))
+    return spark.createDataFrame(
+        counts, "table_name string, rows_read long, repeats_dropped long, rows_quarantined long, rows_kept long")
+
+
 def visit_gap_profile(spark: SparkSession, base: str) -> DataFrame:
     """Days between consecutive visits of a customer, to tune the activity threshold."""
     return customers.visit_gaps(load_tables(spark, base).sessions)

@@ -122,13 +122,28 @@ def test_percentile_ranks_average_ties(spark):
     assert [p for _, p in got] == [0.4, 0.4, 0.4, 0.8, 1.0]
 
 
-def test_ranks_through_the_shuffle_path_match_the_broadcast_path(spark):
+def test_ranks_through_a_shuffle_match_broadcast_ranks(spark):
     df = spark.createDataFrame([(i, float(i % 7), float(i % 3) if i % 5 else None) for i in range(60)],
                                "user_id long, a double, b double")
     small = ranking.ranked_features(df, ("a", "b")).orderBy("user_id").collect()
-    large = ranking.ranked_features(df, ("a", "b"), max_lookup_rows=1).orderBy("user_id").collect()
-    spread = ranking.ranked_features(df, ("a", "b"), max_lookup_rows=1, hot_rows=3).orderBy("user_id").collect()
-    assert [r.asDict() for r in small] == [r.asDict() for r in large] == [r.asDict() for r in spread]
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = ranking.ranked_features(df, ("a", "b")).orderBy("user_id").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    expected = df.toPandas()[["a", "b"]].rank(pct=True)
+    for row, again, a, b in zip(small, large, expected.a, expected.b):
+        assert row == again and row.pct_a == pytest.approx(a)
+        assert row.pct_b is None and b != b or row.pct_b == pytest.approx(b)
+
+
+def test_ranks_among_other_users_never_fall_as_values_rise(spark):
+    first = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 1, 3, 5])], "user_id long, a double")
+    new = spark.createDataFrame([(10 + i, v) for i, v in enumerate([0.0, 1.0, 2.0, 3.0, 9.0, None])], "user_id long, a double")
+    rows = ranking.ranked_features(new, ("a",), among=first).orderBy("user_id").collect()
+    assert [r.pct_a for r in rows] == [0.25, 0.375, 0.625, 0.75, 1.0, None]
+    assert [r.pctdesc_a for r in rows] == [1.0, 0.875, 0.625, 0.5, 0.25, None]
 
 
 def _scores(spark, values):
