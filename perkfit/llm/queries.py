@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkfit.llm import decontaminate, kneser_ney, passages, pieces, quality_rules, repeats, simhash
+from perkfit.llm import (decontaminate, importance, kneser_ney, passages, pieces, quality_rules, repeats, simhash,
+                         subword_classifier)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +60,20 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Class of every document by near-duplicate passages of at least 50 words, and the passages themselves."""
     return passages.passage_classes(_table(spark, folder, "documents"), min_words=50, similarity=0.8)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learned from four fifths of the labels; 0.3 or more passes."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
+    model = subword_classifier.train(documents, labels.filter(~held_out), "quality")
+    good = subword_classifier.probability(documents, model, 1)
+    return good.select("doc_id", held_out.alias("held_out"), F.col("probability").alias("score"),
+                       (F.col("probability") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents with 20 words or more, preferring those whose words are common in the benchmark."""
+    drawn = importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10,
+                                min_words=20, max_words=1, buckets=10_000, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
