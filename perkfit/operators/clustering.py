@@ -2,15 +2,14 @@
 
 The input matrix is the ten profiled features per user, each NULL replaced by
 the feature's median and each column standardised to mean 0 and sample
-standard deviation 1.  K-Means is MLlib's; DBSCAN is the exact distributed
-version in :mod:`perkfit.operators.dbscan`.  Agreement between two labelings
+standard deviation 1.  K-Means and DBSCAN are the distributed versions in
+:mod:`perkfit.operators.kmeans` and :mod:`perkfit.operators.dbscan`.  Agreement between two labelings
 is the adjusted Rand index computed from their contingency table, which has
 one row per pair of labels, never per pair of users.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -18,15 +17,12 @@ from pyspark.sql import functions as F
 
 from perkfit.config import PROFILE_FEATURES
 from perkfit.functions.columns import round_half_up
+from perkfit.operators import kmeans
 from perkfit.operators.dbscan import dbscan
 from perkfit.operators.ranking import long_values
 from perkfit.operators.stats import exact_quantiles
 
 
-# Users in a partition of the K-Means input. The number of partitions follows from the users alone.
-USERS_PER_PARTITION = 100_000
-
-
 def clustering_features(features: DataFrame, cols: tuple[str, ...] = PROFILE_FEATURES) -> DataFrame:
     """``user_id`` and the median-filled, standardised ``cols``."""
     medians = exact_quantiles(long_values(features, cols), [0.5])
@@ -45,23 +41,11 @@ def _vectors(matrix: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(matrix)
 
 
-def kmeans_fit(matrix: DataFrame, k: int = 5, seed: int = 42, cols: tuple[str, ...] = PROFILE_FEATURES):
-    """Fit K-Means (k-means|| start, Lloyd iterations until the centres stand still).
-
-    Starting centres are drawn by partition and row, so users are first dealt out by id and sorted: the same
-    users give the same clusters, in whatever order they arrive.
-    """
-    parts = -(-matrix.count() // USERS_PER_PARTITION) or 1
-    fixed = matrix.repartition(parts, "user_id").sortWithinPartitions("user_id")
-    km = KMeans(k=k, seed=seed, maxIter=2 ** 31 - 1, tol=1e-6, featuresCol="features", predictionCol="cluster")
-    return km.fit(_vectors(fixed, cols))
-
-
 def kmeans_segments(matrix: DataFrame, k: int = 5, seed: int = 42,
                     cols: tuple[str, ...] = PROFILE_FEATURES) -> DataFrame:
     """``user_id, cluster`` (0 to k-1) from K-Means on the standardised matrix."""
-    model = kmeans_fit(matrix, k, seed, cols)
-    return model.transform(_vectors(matrix, cols)).select("user_id", F.col("cluster").cast("int"))
+    clusters = kmeans.fit(matrix, list(cols), [(k, seed)])[k, seed]
+    return kmeans.nearest_clusters(matrix, list(cols), {"cluster": clusters})
 
 
 def dbscan_segments(matrix: DataFrame, eps: float = 0.5, min_points: int = 5,
@@ -118,12 +102,25 @@ def silhouette(labelled: DataFrame, label: str, cols: tuple[str, ...] = PROFILE_
 
 def k_selection(matrix: DataFrame, ks: range = range(2, 11), seed: int = 42,
                 cols: tuple[str, ...] = PROFILE_FEATURES) -> list[tuple[int, float, float | None]]:
-    """(k, within-cluster cost, silhouette) for each k."""
+    """(k, within-cluster cost, silhouette) for each k, all fitted in the same passes."""
+    fits = kmeans.fit(matrix, list(cols), [(k, seed) for k in ks])
+    labels = kmeans.nearest_clusters(matrix, list(cols), {f"k_{k}": fits[k, seed] for k in ks})
+    labelled = matrix.join(labels, "user_id").checkpoint(eager=True)
+    return [(k, fits[k, seed].cost, silhouette(labelled, f"k_{k}", cols)) for k in ks]
+
+
+def kmeans_stability(matrix: DataFrame, ks: tuple[int, ...], seeds: tuple[int, ...],
+                     cols: tuple[str, ...] = PROFILE_FEATURES) -> list[tuple[int, int, float | None, float | None]]:
+    """(k, seed, silhouette, agreement with the first seed) for every k and seed, all fitted in the same passes."""
+    runs = [(k, seed) for k in ks for seed in seeds]
+    fits = kmeans.fit(matrix, list(cols), runs)
+    labels = kmeans.nearest_clusters(matrix, list(cols), {f"k_{k}_{seed}": fits[k, seed] for k, seed in runs})
+    labelled = matrix.join(labels, "user_id").checkpoint(eager=True)
     out = []
-    for k in ks:
-        model = kmeans_fit(matrix, k, seed, cols)
-        labelled = model.transform(_vectors(matrix, cols)).drop("features")
-        out.append((k, float(model.summary.trainingCost), silhouette(labelled, "cluster", cols)))
+    for k, seed in runs:
+        table = labelled.groupBy(F.col(f"k_{k}_{seeds[0]}").alias("a"), F.col(f"k_{k}_{seed}").alias("b")).agg(
+            F.count(F.lit(1)).alias("users"))
+        out.append((k, seed, silhouette(labelled, f"k_{k}_{seed}", cols), adjusted_rand_index(table, "a", "b").first()["ari"]))
     return out
 
 

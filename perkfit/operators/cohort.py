@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from perkfit.config import DEFAULT_RULE, CohortRule
 from perkfit.functions import skew
+from perkfit.operators import enrich
+from perkfit.sources.tables import Tables
 
 
 def after_cutoff(df: DataFrame, rule: CohortRule = DEFAULT_RULE) -> DataFrame:
@@ -38,6 +40,49 @@ def active_users(recent: DataFrame, rule: CohortRule = DEFAULT_RULE) -> DataFram
             .filter(F.col("recent_rows") > rule.more_than))
 
 
+def _repeated(table: DataFrame, key: str, rows: str) -> DataFrame:
+    """``key, rows`` of the keys that occur more than once."""
+    return (table.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(rows))
+            .filter(F.col(rows) > 1))
+
+
+def count_active_users(tables: Tables, rule: CohortRule = DEFAULT_RULE) -> DataFrame:
+    """``user_id, recent_rows, last_start`` of active users, without joining a single wide row.
+
+    The users and counts are those that :func:`active_users` finds in the enriched sessions.
+    A session is repeated once per combination of its user, flight and hotel rows, so its share of the count is the
+    product of how often its keys occur.  Only keys that occur more than once change anything, and those are few: each
+    recent session counts once, sessions of repeated trips add the difference, and the sums of repeated users are
+    multiplied at the end.
+    """
+    recent = after_cutoff(tables.sessions, rule).filter(F.col("user_id").isNotNull())
+    trips = (_repeated(tables.flights, "trip_id", "flights")
+             .join(_repeated(tables.hotels, "trip_id", "hotels"), "trip_id", "full")
+             .select("trip_id", (F.coalesce("flights", F.lit(1)) * F.coalesce("hotels", F.lit(1)) - 1).alias("rows")))
+    more = recent.join(trips, "trip_id").select("user_id", "session_start", "rows")
+    sums = (recent.select("user_id", "session_start", F.lit(1).cast("bigint").alias("rows")).unionByName(more)
+            .groupBy("user_id").agg(F.sum("rows").alias("rows"), F.max("session_start").alias("last_start")))
+    return (sums.join(_repeated(tables.users, "user_id", "copies"), "user_id", "left")
+            .select("user_id", (F.col("rows") * F.coalesce("copies", F.lit(1))).alias("recent_rows"), "last_start")
+            .filter(F.col("recent_rows") > rule.more_than))
+
+
+def sessions_of(tables: Tables, active: DataFrame, rule: CohortRule = DEFAULT_RULE) -> DataFrame:
+    """Recent sessions of ``active`` users as they came, each once."""
+    return after_cutoff(tables.sessions, rule).join(active.select("user_id"), "user_id", "left_semi").select(
+        *tables.sessions.columns)
+
+
+def enriched_cohort(tables: Tables, active: DataFrame, rule: CohortRule = DEFAULT_RULE,
+                    hot_rows: int | None = skew.HOT_KEY_ROWS) -> DataFrame:
+    """The active cohort straight from the raw tables: only recent sessions of ``active`` users are enriched.
+
+    ``active`` is the result of :func:`count_active_users`.  It is read twice, so store it first.
+    """
+    return enrich.enrich_sessions(sessions_of(tables, active, rule), tables.users, tables.flights, tables.hotels, hot_rows,
+                                  active.select("user_id", F.col("recent_rows").alias("rows")))
+
+
 def active_cohort(joined: DataFrame, rule: CohortRule = DEFAULT_RULE,
                   hot_rows: int | None = skew.HOT_KEY_ROWS) -> DataFrame:
     """Recent joined rows of active users, every row kept as often as it occurs.

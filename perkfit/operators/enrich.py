@@ -37,7 +37,8 @@ def joined_columns(sessions: DataFrame) -> list[str]:
 
 
 def enrich_sessions(sessions: DataFrame, users: DataFrame, flights: DataFrame,
-                    hotels: DataFrame, hot_rows: int | None = skew.HOT_KEY_ROWS) -> DataFrame:
+                    hotels: DataFrame, hot_rows: int | None = skew.HOT_KEY_ROWS,
+                    user_rows: DataFrame | None = None) -> DataFrame:
     """Left-join every session to users (on user_id), flights and hotels (on trip_id).
 
     Values are copied unchanged: no trimming, case folding or deduplication.
@@ -45,7 +46,8 @@ def enrich_sessions(sessions: DataFrame, users: DataFrame, flights: DataFrame,
     Users with more than ``hot_rows`` sessions are salted so that their rows
     spread over several join tasks (see :mod:`perkfit.functions.skew`);
     ``None`` turns salting off, as a stream must, since it cannot count
-    sessions per user before joining.
+    sessions per user before joining.  ``user_rows`` (``user_id, rows``) spares
+    that count when the caller has one.
     """
     user_side = users.select("user_id", *schemas.USER_ATTRIBUTES)
     flight_side = flights.select("trip_id", *schemas.FLIGHT_ATTRIBUTES)
@@ -64,9 +66,10 @@ def enrich_sessions(sessions: DataFrame, users: DataFrame, flights: DataFrame,
     trips = with_trip.unionByName(without_trip)
     if hot_rows is None:
         return trips.join(user_side, "user_id", "left").select(*joined_columns(sessions))
-    counts = (sessions.filter(F.col("user_id").isNotNull()).groupBy("user_id")
-              .agg(F.count(F.lit(1)).alias("rows")))
-    hot = skew.hot_keys(counts, "user_id", "rows", hot_rows)
+    if user_rows is None:
+        user_rows = (sessions.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+                     .agg(F.count(F.lit(1)).alias("rows")))
+    hot = skew.hot_keys(user_rows, "user_id", "rows", hot_rows)
     if not skew.any_hot(hot):
         return trips.join(user_side, "user_id", "left").select(*joined_columns(sessions))
     left = skew.salt_rows(trips, "user_id", hot, "session_id", "trip_id")

@@ -10,13 +10,10 @@ joined back as a single broadcast row.
 
 Two choices keep the plan hash-based and single-shuffle:
 
-* distinct airlines and destinations are counted as the size of a per-user
-  set, which avoids the ``Expand`` and extra shuffle of ``count(DISTINCT)``;
-  each set is bounded by the number of airlines or destinations, not by the
-  number of sessions;
-* the greatest home-country, city, airport and gender text is taken from a
-  per-user set of values, which comes from the user's few ``users`` rows,
-  instead of ``max`` over strings (that would force a sort-based aggregate).
+* distinct airlines and destinations are counted by grouping on the pairs of
+  user and value first, so no task holds a set for each user;
+* the greatest home-country, city, airport and gender text comes from the
+  user's own few rows in ``users``, not from every session.
 
 If the input is already partitioned by ``user_id`` (as the cohort is, coming
 out of the user join), the aggregation adds no shuffle at all.
@@ -78,9 +75,7 @@ FEATURES: tuple[str, ...] = tuple(c for fam in FAMILIES.values() for c in fam)
 _DURATION = T.DecimalType(24, 2)
 
 
-def _greatest_text(col: str) -> Column:
-    """Greatest non-NULL value in binary order, via a small per-user set."""
-    return F.array_max(F.collect_set(col))
+TEXTS = ("gender", "home_country", "home_city", "home_airport")
 
 
 def _base_measures() -> dict[str, Column]:
@@ -107,13 +102,11 @@ def _base_measures() -> dict[str, Column]:
         "avg_hotel_price_per_room_night_usd": mean_if("hotel_price_per_room_night_usd", ho),
         "avg_nights": mean_if("nights", ho),
         "avg_nights_fixed": mean_if("nights_fixed", ho),
-        "unique_airlines_booked": distinct_if("trip_airline", fl),
         "avg_trip_distance_km": round_half_up(F.avg("trip_distance_km"), 2),
         "max_trip_distance_km": round_half_up(F.max("trip_distance_km"), 2),
         "total_trip_distance_km": round_half_up(F.sum("trip_distance_km"), 2),
         "avg_trip_duration_days": F.round(F.avg(F.when(fl, F.col("trip_duration_days"))), 2).cast(_DURATION) ,
         "max_trip_duration_days": F.round(F.max(F.when(fl, F.col("trip_duration_days"))), 2).cast(_DURATION) ,
-        "unique_destinations_count": distinct_if("destination", fl),
         "avg_departure_hour": mean_if(F.hour("departure_time"), fl),
         "_fl_weekend": F.count_if(fl & weekend),
         "avg_checked_bags": mean_if("checked_bags", fl),
@@ -127,12 +120,8 @@ def _base_measures() -> dict[str, Column]:
         "avg_hotel_discount_amount": mean_if("hotel_discount_amount", F.col("hotel_discount")),
         "avg_total_discount_amount": round_half_up(F.avg("total_discount_amount"), 2),
         "_birthdate": F.max("birthdate"),
-        "gender": _greatest_text("gender"),
         "married": F.bool_or(F.coalesce(F.col("married"), F.lit(False))),
         "has_children": F.bool_or(F.coalesce(F.col("has_children"), F.lit(False))),
-        "home_country": _greatest_text("home_country"),
-        "home_city": _greatest_text("home_city"),
-        "home_airport": _greatest_text("home_airport"),
     }
 
 
@@ -171,31 +160,39 @@ def with_session_measures(cleaned: DataFrame) -> DataFrame:
     return cleaned.select("*", *session_measure_columns())
 
 
-# Measures kept in per-user sets; everything else fits a code-generated hash aggregate.
-SET_MEASURES = ("unique_airlines_booked", "unique_destinations_count", "gender", "home_country",
-                "home_city", "home_airport")
+def booked_variety(cleaned: DataFrame) -> DataFrame:
+    """Distinct airlines and destinations of each user's completed flights; users without any are left out."""
+    pair = F.inline(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in ("trip_airline", "destination")]))
+    pairs = cleaned.filter(completed_flight()).select("user_id", pair).filter(F.col("value").isNotNull()).distinct()
+    return pairs.groupBy("user_id").agg(F.count_if(F.col("kind") == "trip_airline").alias("unique_airlines_booked"),
+                                        F.count_if(F.col("kind") == "destination").alias("unique_destinations_count"))
 
 
-def user_aggregates(cleaned: DataFrame, split_sets: bool = False) -> DataFrame:
+def user_aggregates(cleaned: DataFrame, people: DataFrame | None = None, flown: DataFrame | None = None) -> DataFrame:
     """Per-user base measures of the cleaned rows.
 
-    By default this is one grouped aggregation, so the rows are read once.
-    Per-user sets force that aggregation onto Spark's object-based hash
-    aggregate, which is not code-generated.  With ``split_sets`` (for a
-    stored input, which is cheap to scan twice) the numeric measures run in
-    a code-generated hash aggregate and only the set measures, over just
-    their few columns, in a second one; the two per-user results are joined
-    on ``user_id``.
+    Texts and distinct values are found apart from the numbers.  Unless ``cleaned`` is a stored table, name cheaper
+    sources of the same values: the users' rows as ``people``, and sessions joined to flights alone as ``flown``.
+    """
+    rows = with_session_measures(cleaned).filter(F.col("user_id").isNotNull())
+    measures = rows.groupBy("user_id").agg(*[m.alias(n) for n, m in _base_measures().items()])
+    texts = (cleaned if people is None else people).groupBy("user_id").agg(*[F.max(c).alias(c) for c in TEXTS])
+    return (measures.join(booked_variety(cleaned if flown is None else flown), "user_id", "left").join(texts, "user_id", "left")
+            .fillna(0, ["unique_airlines_booked", "unique_destinations_count"]))
+
+
+def running_aggregates(cleaned: DataFrame) -> DataFrame:
+    """What :func:`user_aggregates` returns, in the single aggregation that a stream can keep up to date.
+
+    Texts and distinct values are held in a small set for each user.
     """
+    fl = completed_flight()
     rows = with_session_measures(cleaned).filter(F.col("user_id").isNotNull())
-    measures = _base_measures()
-    if not split_sets:
-        return rows.groupBy("user_id").agg(*[m.alias(n) for n, m in measures.items()])
-    numeric = [m.alias(n) for n, m in measures.items() if n not in SET_MEASURES]
-    sets = [m.alias(n) for n, m in measures.items() if n in SET_MEASURES]
-    by_numbers = rows.groupBy("user_id").agg(*numeric)
-    by_sets = rows.groupBy("user_id").agg(*sets)
-    return by_numbers.join(by_sets, "user_id")
+    return rows.groupBy("user_id").agg(
+        *[m.alias(n) for n, m in _base_measures().items()],
+        distinct_if("trip_airline", fl).alias("unique_airlines_booked"),
+        distinct_if("destination", fl).alias("unique_destinations_count"),
+        *[F.array_max(F.collect_set(c)).alias(c) for c in TEXTS])
 
 
 def features_from_aggregates(agg: DataFrame, ref: DataFrame | None = None) -> DataFrame:
@@ -215,12 +212,13 @@ def features_from_aggregates(agg: DataFrame, ref: DataFrame | None = None) -> Da
     return with_ref.select(*cols)
 
 
-def user_features(cleaned: DataFrame, ref: DataFrame | None = None, split_sets: bool = False) -> DataFrame:
+def user_features(cleaned: DataFrame, ref: DataFrame | None = None, people: DataFrame | None = None,
+                  flown: DataFrame | None = None) -> DataFrame:
     """One row per cohort user: ``user_id`` then the 52 features in order.
 
-    ``split_sets`` is for a stored input; see :func:`user_aggregates`.
+    See :func:`user_aggregates` for ``people`` and ``flown``.
     """
-    return features_from_aggregates(user_aggregates(cleaned, split_sets), ref)
+    return features_from_aggregates(user_aggregates(cleaned, people, flown), ref)
 
 
 def feature_family(features: DataFrame, family: str) -> DataFrame:

@@ -4,8 +4,8 @@
 (``sessions.parquet``, ``users.parquet``, ``flights.parquet``,
 ``hotels.parquet`` and, for campaign jobs, ``campaign.parquet``).  Each job
 returns a DataFrame; jobs whose purpose is to produce a table write it below
-the shared working folder, in place of the version that an earlier run over
-the same inputs left, and return the written table.
+the shared working folder and return the written table.  What the run before
+returned stays readable; older versions are replaced.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort,
                                quality, ranking, reports)
 from perkfit.plans import kept_perks, pipeline
 from perkfit.plans.stages import Stages
-from perkfit.session import job_dir, new_run_dir
+from perkfit.session import job_dir
 from perkfit.streaming import sessions as sessions_stream
 from perkfit.sources.sinks import export_csv, read_csv, write_table
 from perkfit.sources.tables import Tables, load_tables
+from perkfit.sources.versions import write_version
 
 # Alternative cohort rules compared by the sensitivity report.
 SENSITIVITY_CUTOFFS = (dt.date(2022, 10, 1), dt.date(2023, 1, 4), dt.date(2023, 4, 1))
@@ -31,8 +32,7 @@ SENSITIVITY_THRESHOLDS = (3, 5, 7, 9, 11)
 
 
 def _written(df: DataFrame, base: str, name: str) -> DataFrame:
-    path = write_table(df, f"{job_dir(df.sparkSession, name, base)}/{name}")
-    return df.sparkSession.read.parquet(path)
+    return write_version(df, f"{job_dir(df.sparkSession, name, base)}/{name}")
 
 
 def sessions_joined(spark: SparkSession, base: str) -> DataFrame:
@@ -47,7 +47,7 @@ def recent_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def active_users(spark: SparkSession, base: str) -> DataFrame:
     """Users with more than seven recent joined rows, with their row counts."""
-    return Stages.load(spark, base).active
+    return Stages.load(spark, base).active.select("user_id", "recent_rows")
 
 
 def active_cohort(spark: SparkSession, base: str) -> DataFrame:
@@ -57,7 +57,7 @@ def active_cohort(spark: SparkSession, base: str) -> DataFrame:
 
 def reference_time(spark: SparkSession, base: str) -> DataFrame:
     """The dataset end instant: the latest session start among cohort rows."""
-    return cohort.reference_time(Stages.load(spark, base).cohort)
+    return Stages.load(spark, base).reference_time
 
 
 def sessions_cleaned(spark: SparkSession, base: str) -> DataFrame:
@@ -355,15 +355,7 @@ def kmeans_k_selection(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_stability(spark: SparkSession, base: str) -> DataFrame:
     """Silhouette and agreement with the seed-42 run, for several k and seeds."""
-    matrix = Stages.load(spark, base).matrix
-    rows = []
-    for k in (3, 4, 5, 6):
-        base_run = clustering.kmeans_segments(matrix, k=k, seed=42).checkpoint(eager=True)
-        for seed in (42, 7, 11, 23):
-            run = base_run if seed == 42 else clustering.kmeans_segments(matrix, k=k, seed=seed)
-            labelled = matrix.join(run, "user_id")
-            rows.append((k, seed, clustering.silhouette(labelled, "cluster"),
-                         clustering.ari_between(base_run, run, "cluster", "cluster")))
+    rows = clustering.kmeans_stability(Stages.load(spark, base).matrix, ks=(3, 4, 5, 6), seeds=(42, 7, 11, 23))
     return spark.createDataFrame(rows, "k int, seed int, silhouette double, ari_vs_seed_42 double")
 
 
@@ -397,13 +389,9 @@ def clustering_comparison(spark: SparkSession, base: str) -> DataFrame:
               "silhouette double, ari_vs_rule_based double")
 
 
-def _stream_paths(spark: SparkSession, job: str) -> str:
-    return new_run_dir(spark, job)
-
-
 def streaming_active_cohort(spark: SparkSession, base: str) -> DataFrame:
     """Active users kept current from the session stream; the final state after the whole table."""
-    run = _stream_paths(spark, "streaming_active_cohort")
+    run = job_dir(spark, "streaming_active_cohort", base)
     stream = sessions_stream.read_session_stream(spark, f"{base.rstrip('/')}/sessions.parquet")
     sessions_stream.run_active_cohort(stream, load_tables(spark, base), f"{run}/counts", f"{run}/checkpoint")
     return sessions_stream.active_users_view(spark, f"{run}/counts")
@@ -411,16 +399,16 @@ def streaming_active_cohort(spark: SparkSession, base: str) -> DataFrame:
 
 def streaming_user_features(spark: SparkSession, base: str) -> DataFrame:
     """The features table maintained from the session stream by per-user upserts."""
-    run = _stream_paths(spark, "streaming_user_features")
+    run = job_dir(spark, "streaming_user_features", base)
     stream = sessions_stream.read_session_stream(spark, f"{base.rstrip('/')}/sessions.parquet")
-    sessions_stream.run_user_aggregates(stream, load_tables(spark, base), f"{run}/aggregates",
-                                        f"{run}/checkpoint")
-    return sessions_stream.user_features_view(spark, f"{run}/aggregates")
+    tables = load_tables(spark, base)
+    sessions_stream.run_user_aggregates(stream, tables, f"{run}/aggregates", f"{run}/checkpoint")
+    return sessions_stream.user_features_view(tables, f"{run}/aggregates")
 
 
 def streaming_daily_conversion(spark: SparkSession, base: str) -> DataFrame:
     """Daily visits, bookings and cancellations of distinct sessions, kept current from the stream."""
-    run = _stream_paths(spark, "streaming_daily_conversion")
+    run = job_dir(spark, "streaming_daily_conversion", base)
     stream = sessions_stream.read_session_stream(spark, f"{base.rstrip('/')}/sessions.parquet")
     sessions_stream.run_daily_conversion(stream, f"{run}/landed", f"{run}/daily", f"{run}/checkpoint")
     return sessions_stream.daily_conversion_view(spark, f"{run}/daily")
@@ -428,7 +416,7 @@ def streaming_daily_conversion(spark: SparkSession, base: str) -> DataFrame:
 
 def streaming_session_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The session stream landed once per session in an append-only table."""
-    run = _stream_paths(spark, "streaming_session_dedup")
+    run = job_dir(spark, "streaming_session_dedup", base)
     stream = sessions_stream.read_session_stream(spark, f"{base.rstrip('/')}/sessions.parquet")
     sessions_stream.run_landing(stream, f"{run}/landed", f"{run}/checkpoint")
     return sessions_stream.landed_sessions(spark, f"{run}/landed")

@@ -98,9 +98,7 @@ def _steps(run: SegmentationRun) -> dict[str, Callable[[], None]]:
         write_table(cleaning.clean_sessions(source), run.path("sessions_cleaned"))
 
     def feature_table() -> None:
-        # The cleaned rows are stored, so the code-generated split aggregation pays off.
-        write_table(features.user_features(run.table("sessions_cleaned"), split_sets=True),
-                    run.path("user_features"))
+        write_table(features.user_features(run.table("sessions_cleaned"), people=t.users), run.path("user_features"))
 
     def assignment() -> None:
         write_table(perks.user_perk_assignment(run.table("user_features")), run.path("user_perk_assignment"))

@@ -1,8 +1,9 @@
 """The lazy chain from raw tables to user features, shared by every job.
 
-``Stages`` holds the DataFrames of one run.  Nothing is computed until a job
-acts on one of them; since they form one lazy plan, the cutoff filter reaches
-the session scan and unused columns are pruned at every scan.
+``Stages`` holds the DataFrames of one run.  The list of active users is stored
+when a job first needs it, so that only their sessions are joined to the wide
+tables.  Everything after it is one lazy plan: the cutoff filter reaches the
+session scan and unused columns are pruned at every scan.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perkfit.config import DEFAULT_RULE, CohortRule
+from perkfit.functions.stored import StoredTables
 from perkfit.operators import cleaning, clustering, cohort, enrich, features, perks
 from perkfit.session import ensure_work_dir
 from perkfit.sources.tables import Tables, load_tables
@@ -42,11 +45,18 @@ class Stages:
 
     @cached_property
     def active(self) -> DataFrame:
-        return cohort.active_users(self.recent, self.rule)
+        """The active users with their row counts and latest visits, stored once: a small table that saves joins later."""
+        return StoredTables(self.spark, "active-users").store(cohort.count_active_users(self.tables, self.rule))
+
+    @cached_property
+    def reference_time(self) -> DataFrame:
+        """The latest session start of the cohort, from the list of active users."""
+        return self.active.agg(F.max("last_start").alias("ref_time"))
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return cohort.active_cohort(self.joined, self.rule)
+        """The enriched recent sessions of active users."""
+        return cohort.enriched_cohort(self.tables, self.active, self.rule)
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -54,7 +64,8 @@ class Stages:
 
     @cached_property
     def features(self) -> DataFrame:
-        return features.user_features(self.cleaned)
+        flown = cohort.sessions_of(self.tables, self.active, self.rule).join(self.tables.flights, "trip_id")
+        return features.user_features(self.cleaned, self.reference_time, self.tables.users, flown)
 
     @cached_property
     def features_stored(self) -> DataFrame:

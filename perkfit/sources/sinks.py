@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 # CSV options that make an export round-trip exactly: NULL is an empty field,
 # an empty string is a quoted empty field, quotes are doubled, surrounding
@@ -52,13 +51,15 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet",
     return target
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a committed write exists at ``path``."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:

@@ -6,21 +6,22 @@ aggregation state) in a checkpoint folder on shared storage, so a restart
 resumes where it stopped.
 
 Rows can arrive weeks late and must still count, so no watermark drops them.
-The static tables are hash-partitioned by their join keys and persisted
-once, so a micro-batch shuffles only its own rows.  Two patterns keep late
-rows affordable:
+The static tables are hash-partitioned by their join keys and persisted for a
+run, so a micro-batch shuffles only its own rows.  Two patterns keep late rows
+affordable:
 
 * Aggregating streams (active cohort, user features) keep one state row per
-  user and emit only the users a batch changed.  Each batch is written to its
-  own ``batch_id=N`` partition of a log with dynamic partition overwrite, so
-  replaying a batch after a failure rewrites the same partition instead of
-  adding to it.  The current table is the latest row per user in the log.
+  user and emit only the users a batch changed, which take the place of their
+  earlier rows in a keyed table.
 * Distinct-session streams (landing, daily conversion) keep no per-session
   state in executors.  The landed table itself, partitioned by day, is the
   memory: a batch drops its own repeats, then anti-joins against only the
-  landed days it touches.  Rows land in ``day=D/batch_id=N`` partitions,
-  again rewritten as a whole on replay; the anti-join leaves out the
-  batch's own earlier attempt.
+  landed days it touches.  Rows land in ``day=D/batch_id=N`` partitions, which
+  a repeated batch rewrites as a whole; the anti-join leaves out the batch's
+  own earlier attempt.
+
+Every function can be called again with the same folders: it goes on with the
+files that have come since.
 """
 
 from __future__ import annotations
@@ -29,23 +30,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from perkfit.config import DEFAULT_RULE, CohortRule
 from perkfit.functions.columns import is_true
 from perkfit.operators import cleaning, cohort, enrich, features
 from perkfit.sources import schemas
+from perkfit.sources.sinks import path_exists
 from perkfit.sources.tables import Tables
+from perkfit.sources.versions import KeyedTable
+
+BATCH_BYTES = 4 << 30
+COUNTS = "user_id bigint, recent_rows bigint"
+DAYS = "day date, sessions bigint, booking_sessions bigint, cancellation_sessions bigint"
 
 
-def read_session_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_session_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Sessions stored at ``source`` (a Parquet folder or a single Parquet file) as a stream.
 
-    Files are taken in order, ``files_per_batch`` per micro-batch.  A single
+    Files are taken in order, up to about ``batch_bytes`` per micro-batch.  A single
     file is streamed from its folder with a file-name filter, since a file
     stream watches folders.
     """
-    reader = spark.readStream.schema(schemas.SESSIONS).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schemas.SESSIONS).option("maxBytesPerTrigger", batch_bytes)
     source = source.rstrip("/")
     files = spark.read.parquet(source).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(source.split("://")[-1]):
@@ -69,20 +76,6 @@ def _run(stream: DataFrame, checkpoint: str, output_mode: str,
     query.awaitTermination()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def latest_per_key(log: DataFrame, key: str) -> DataFrame:
-    """The row with the highest ``batch_id`` for every key of an update log."""
-    cols = [c for c in log.columns if c not in (key, "batch_id")]
-    latest = F.max_by(F.struct(*cols), F.col("batch_id"))
-    return log.groupBy(key).agg(latest.alias("_row")).select(key, "_row.*")
-
-
 # Active cohort -------------------------------------------------------------
 
 def partitioned_dimensions(static: Tables) -> Tables:
@@ -102,57 +95,75 @@ def partitioned_dimensions(static: Tables) -> Tables:
                   static.base)
 
 
-def _recent_joined(stream: DataFrame, static: Tables, rule: CohortRule) -> DataFrame:
-    dims = partitioned_dimensions(static)
+def _recent_joined(stream: DataFrame, dims: Tables, rule: CohortRule) -> DataFrame:
     joined = enrich.enrich_sessions(stream, dims.users, dims.flights, dims.hotels, hot_rows=None)
     return cohort.after_cutoff(joined, rule)
 
 
-def run_active_cohort(stream: DataFrame, static: Tables, log_path: str, checkpoint: str,
-                      rule: CohortRule = DEFAULT_RULE) -> None:
-    """Count recent joined rows per user as sessions arrive; log every changed count."""
-    counts = (_recent_joined(stream, static, rule).filter(F.col("user_id").isNotNull())
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("recent_rows")))
+def _keep_current(stream: DataFrame, static: Tables, checkpoint: str, table: KeyedTable, rule: CohortRule,
+                  aggregate: Callable[[DataFrame], DataFrame]) -> None:
+    """Aggregate the enriched recent sessions by user and put every changed user into ``table``."""
+    dims = partitioned_dimensions(static)
+    try:
+        _run(aggregate(_recent_joined(stream, dims, rule)), checkpoint, "update",
+             lambda batch, number: table.upsert(number, batch))
+    finally:
+        for dim in (dims.users, dims.flights, dims.hotels):
+            dim.unpersist()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_partition(batch.withColumn("batch_id", F.lit(batch_id)), log_path, ["batch_id"])
 
-    _run(counts, checkpoint, "update", handle)
+def run_active_cohort(stream: DataFrame, static: Tables, counts_path: str, checkpoint: str,
+                      rule: CohortRule = DEFAULT_RULE) -> None:
+    """Count recent joined rows per user as sessions arrive."""
+    def count(recent: DataFrame) -> DataFrame:
+        return (recent.filter(F.col("user_id").isNotNull())
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("recent_rows")))
+
+    table = KeyedTable(static.sessions.sparkSession, counts_path, "user_id", COUNTS)
+    _keep_current(stream, static, checkpoint, table, rule, count)
 
 
-def active_users_view(spark: SparkSession, log_path: str, rule: CohortRule = DEFAULT_RULE) -> DataFrame:
-    """Current active users from the count log."""
-    log = _read_or_empty(spark, log_path, "user_id bigint, recent_rows bigint, batch_id int")
-    return latest_per_key(log, "user_id").filter(F.col("recent_rows") > rule.more_than)
+def active_users_view(spark: SparkSession, counts_path: str, rule: CohortRule = DEFAULT_RULE) -> DataFrame:
+    """Current active users; none before the first session."""
+    return KeyedTable(spark, counts_path, "user_id", COUNTS).read().filter(F.col("recent_rows") > rule.more_than)
 
 
 # User features --------------------------------------------------------------
 
-def run_user_aggregates(stream: DataFrame, static: Tables, log_path: str, checkpoint: str,
-                        rule: CohortRule = DEFAULT_RULE) -> None:
-    """Keep per-user base measures current; log the users each batch changed."""
-    cleaned = cleaning.clean_sessions(_recent_joined(stream, static, rule))
-    aggregates = features.user_aggregates(cleaned)
+def _running_aggregates(recent: DataFrame) -> DataFrame:
+    return features.running_aggregates(cleaning.clean_sessions(recent))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_partition(batch.withColumn("batch_id", F.lit(batch_id)), log_path, ["batch_id"])
 
-    _run(aggregates, checkpoint, "update", handle)
+def _aggregates_table(static: Tables, path: str) -> KeyedTable:
+    schema = _running_aggregates(_recent_joined(static.sessions, static, DEFAULT_RULE)).schema
+    return KeyedTable(static.sessions.sparkSession, path, "user_id", schema)
+
 
+def run_user_aggregates(stream: DataFrame, static: Tables, table_path: str, checkpoint: str,
+                        rule: CohortRule = DEFAULT_RULE) -> None:
+    """Keep a table of per-user base measures current."""
+    _keep_current(stream, static, checkpoint, _aggregates_table(static, table_path), rule, _running_aggregates)
 
-def user_features_view(spark: SparkSession, log_path: str, rule: CohortRule = DEFAULT_RULE) -> DataFrame:
-    """The features table: latest base measures of cohort users, features derived on read.
+
+def user_features_view(static: Tables, table_path: str, rule: CohortRule = DEFAULT_RULE) -> DataFrame:
+    """The features table: current base measures of cohort users, features derived on read.
 
     Values that depend on the reference time (recency, tenure, age) are
     derived from the current reference time on every read, so they never go
     stale when late rows move it.
     """
-    current = latest_per_key(spark.read.parquet(log_path), "user_id")
+    current = _aggregates_table(static, table_path).read()
     return features.features_from_aggregates(current.filter(F.col("n") > rule.more_than))
 
 
 # Landing and daily conversion --------------------------------------------------
 
+def _landed(spark: SparkSession, path: str) -> DataFrame:
+    """The landed table with its partition columns; empty before the first batch."""
+    schema = T.StructType([*schemas.SESSIONS, *T.StructType.fromDDL("day date, batch_id bigint")])
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def run_landing(stream: DataFrame, landed_path: str, checkpoint: str,
                 on_new_rows: Callable[[DataFrame, int], None] | None = None) -> None:
     """Append each session once to a day- and batch-partitioned landing table.
@@ -166,16 +177,12 @@ def run_landing(stream: DataFrame, landed_path: str, checkpoint: str,
         spark = batch.sparkSession
         rows = (batch.dropDuplicates(["session_id"])
                 .withColumn("day", F.to_date("session_start"))).cache()
-        days = rows.select("day").distinct()
-        try:
-            landed = (spark.read.parquet(landed_path).filter(F.col("batch_id") != batch_id)
-                      .join(F.broadcast(days), "day", "left_semi").select("session_id"))
-            new = rows.join(landed, "session_id", "left_anti")
-        except AnalysisException:
-            new = rows
-        # One writer per day: a batch adds one file per day it touches.
-        new = (new.select(*columns, "day", F.lit(batch_id).alias("batch_id"))
-               .repartition("day").cache())
+        days = rows.select(F.col("day").alias("touched")).distinct()
+        landed = (_landed(spark, landed_path).filter(F.col("batch_id") != batch_id)
+                  .join(F.broadcast(days), F.col("day").eqNullSafe(F.col("touched")), "left_semi").select("session_id"))
+        # Few files for each day, and several writers for a busy one.
+        new = (rows.join(landed, "session_id", "left_anti").select(*columns, "day", F.lit(batch_id).alias("batch_id"))
+               .hint("rebalance", "day").cache())
         _write_partition(new, landed_path, ["day", "batch_id"])
         if on_new_rows is not None:
             on_new_rows(new, batch_id)
@@ -187,7 +194,7 @@ def run_landing(stream: DataFrame, landed_path: str, checkpoint: str,
 
 def landed_sessions(spark: SparkSession, landed_path: str) -> DataFrame:
     """The landed table, one row per session, with its original columns."""
-    return spark.read.parquet(landed_path).select(*schemas.SESSIONS.fieldNames())
+    return _landed(spark, landed_path).select(*schemas.SESSIONS.fieldNames())
 
 
 def daily_counts(rows: DataFrame) -> DataFrame:
@@ -199,20 +206,13 @@ def daily_counts(rows: DataFrame) -> DataFrame:
                  F.count_if(is_true("cancellation")).alias("cancellation_sessions")))
 
 
-def run_daily_conversion(stream: DataFrame, landed_path: str, daily_log: str, checkpoint: str) -> None:
+def run_daily_conversion(stream: DataFrame, landed_path: str, daily_path: str, checkpoint: str) -> None:
     """Land sessions once and add each batch's newly landed sessions to daily counts."""
-
-    def add_counts(new: DataFrame, batch_id: int) -> None:
-        _write_partition(daily_counts(new).withColumn("batch_id", F.lit(batch_id)), daily_log, ["batch_id"])
-
-    run_landing(stream, landed_path, checkpoint, add_counts)
+    daily = KeyedTable(stream.sparkSession, daily_path, "day", DAYS, buckets=1)
+    run_landing(stream, landed_path, checkpoint, lambda new, number: daily.add(number, daily_counts(new)))
 
 
-def daily_conversion_view(spark: SparkSession, daily_log: str) -> DataFrame:
-    """Current daily totals and booking rate from the per-batch count log."""
-    totals = (spark.read.parquet(daily_log).groupBy("day")
-              .agg(F.sum("sessions").alias("sessions"), F.sum("booking_sessions").alias("booking_sessions"),
-                   F.sum("cancellation_sessions").alias("cancellation_sessions")))
-    return totals.select("day", *[F.col(c).cast("bigint") for c in
-                                  ("sessions", "booking_sessions", "cancellation_sessions")],
-                         (F.col("booking_sessions") / F.col("sessions")).alias("booking_rate"))
+def daily_conversion_view(spark: SparkSession, daily_path: str) -> DataFrame:
+    """Current daily totals and booking rate."""
+    return KeyedTable(spark, daily_path, "day", DAYS, buckets=1).read().withColumn(
+        "booking_rate", F.col("booking_sessions") / F.col("sessions"))

@@ -67,3 +67,15 @@ def test_constant_features_have_no_correlation(spark):
     assert reports.feature_correlations(other, ("x", "y")).first().correlation == pytest.approx(1)
     coverage = reports.feature_coverage(features.limit(0), ("same", "rate")).collect()
     assert sorted(map(tuple, coverage)) == [("rate", 0, None, 0), ("same", 0, None, 0)]
+
+
+def test_kmeans_fills_missing_clusters(spark):
+    """Nearly all users share one vector; the others must still get clusters of their own."""
+    rare = {3000: 0.5, 3001: 1.0, 3002: 8.0, 3003: 40.0}
+    for values in (rare, {u: v * 1000 for u, v in rare.items()}):
+        matrix = spark.createDataFrame([(u, values.get(u, 0.0)) for u in [*range(2000), *values]], "user_id long, x double")
+        found = dict(map(tuple, clustering.kmeans_segments(matrix, 5, cols=("x",)).collect()))
+        assert sorted(set(found.values())) == [0, 1, 2, 3, 4] and len({found[u] for u in values}) == 4
+    two = matrix.filter("user_id < 5 OR user_id = 3000")
+    assert clustering.kmeans_segments(two, 5, cols=("x",)).select("cluster").distinct().count() == 2
+    assert clustering.kmeans_segments(two.limit(0), 5, cols=("x",)).count() == 0

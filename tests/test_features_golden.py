@@ -7,7 +7,9 @@ from decimal import Decimal
 
 import pytest
 
+from perkfit.config import CohortRule
 from perkfit.operators import cleaning, cohort, enrich, features
+from perkfit.sources.tables import Tables
 from tests.builders import golden_tables
 
 
@@ -85,9 +87,28 @@ def test_empty_cohort_gives_no_rows_and_all_columns(spark, chain):
     assert len(empty.columns) == 53
 
 
-def test_split_aggregation_gives_the_same_features(chain):
+def test_other_sources_and_running_aggregates_give_the_same_features(spark, chain):
     _, _, cleaned, _ = chain
-    single = features.user_features(cleaned)
-    split = features.user_features(cleaned, split_sets=True)
-    assert split.columns == single.columns
-    assert single.exceptAll(split).count() == 0 and split.exceptAll(single).count() == 0
+    tables = golden_tables(spark)
+    plain = features.user_features(cleaned)
+    flown = tables.sessions.join(tables.flights, "trip_id")
+    for other in (features.user_features(cleaned, people=tables.users, flown=flown),
+                  features.features_from_aggregates(features.running_aggregates(cleaned))):
+        assert other.columns == plain.columns
+        assert plain.exceptAll(other).count() == 0 and other.exceptAll(plain).count() == 0
+
+
+def test_active_users_are_counted_without_joining_rows(spark):
+    """Users, flights and hotels with repeated keys multiply a session's rows."""
+    t = golden_tables(spark)
+    tables = Tables(t.sessions.union(t.sessions.limit(3)), t.users.union(t.users.limit(1)),
+                    t.flights.union(t.flights).union(t.flights.limit(1)), t.hotels.union(t.hotels.limit(2)))
+    joined = enrich.enrich_sessions(tables.sessions, tables.users, tables.flights, tables.hotels)
+    for more_than in (0, 7, 20):
+        rule = CohortRule(more_than=more_than)
+        active = cohort.count_active_users(tables, rule)
+        expected = cohort.active_users(cohort.after_cutoff(joined, rule), rule)
+        assert sorted(active.select("user_id", "recent_rows").collect()) == sorted(expected.collect())
+        direct, counted = cohort.enriched_cohort(tables, active, rule), cohort.active_cohort(joined, rule)
+        assert direct.columns == counted.columns and direct.count() == counted.count()
+        assert direct.exceptAll(counted).count() == 0

@@ -128,10 +128,12 @@ def test_changed_inputs_are_read_again(spark, base, scratch):
     assert 0 < after < before
 
 
-def test_a_table_job_leaves_one_version(spark, base):
+def test_a_table_job_leaves_the_earlier_result_readable(spark, base):
     first = jobs.active_cohort(spark, base)
-    files = set(first.inputFiles())
+    expected = _rows(first)
     again = jobs.active_cohort(spark, base)
-    folder = os.path.dirname(next(iter(files))).removeprefix("file:")
-    parts = [f for f in os.listdir(folder) if f.endswith(".parquet")]
-    assert len(parts) == len(again.inputFiles()) and not files & set(again.inputFiles())
+    assert not set(first.inputFiles()) & set(again.inputFiles())
+    assert _rows(first) == _rows(again) == expected
+    third = jobs.active_cohort(spark, base)
+    folder = os.path.dirname(third.inputFiles()[0]).removeprefix("file:")
+    assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == len(third.inputFiles())

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from perkfit.operators import cohort, enrich, features, cleaning
+from perkfit.plans import jobs
 from perkfit.sources.tables import load_tables
 from perkfit.streaming import sessions as stream_jobs
-from tests.compare import data_dir
+from tests.compare import data_dir, normalised
 
 
 def _split(base: str, folder: str, parts: int) -> list[str]:
@@ -73,7 +74,7 @@ def test_user_features_upserts_match_batch(spark, base, scratch):
         release(count)
         stream_jobs.run_user_aggregates(stream_jobs.read_session_stream(spark, os.path.join(scratch, "in")),
                                         t, log, ckpt)
-    got = {r["user_id"]: r.asDict() for r in stream_jobs.user_features_view(spark, log).collect()}
+    got = {r["user_id"]: r.asDict() for r in stream_jobs.user_features_view(t, log).collect()}
     want = {r["user_id"]: r.asDict() for r in
             features.user_features(cleaning.clean_sessions(cohort.active_cohort(joined))).collect()}
     assert got == want
@@ -94,3 +95,42 @@ def test_landing_keeps_each_session_once_and_counts_days(spark, base, scratch):
             .collect()}
     have = {r["day"]: r["sessions"] for r in stream_jobs.daily_conversion_view(spark, daily).collect()}
     assert have == want
+
+
+@pytest.fixture()
+def growing_tables(spark, base, scratch):
+    """A folder of raw tables whose sessions arrive in four files."""
+    folder = os.path.join(scratch, "tables")
+    release = _feed(base, os.path.join(folder, "sessions.parquet"), 4)
+    for name in ("users", "flights", "hotels"):
+        pq.write_table(pq.read_table(os.path.join(base, f"{name}.parquet")), os.path.join(folder, f"{name}.parquet"))
+    return folder, release
+
+
+def _daily(spark, folder):
+    return stream_jobs.daily_counts(load_tables(spark, folder).sessions.dropDuplicates(["session_id"]))
+
+
+BATCH_RESULTS = {
+    "streaming_active_cohort": jobs.active_users,
+    "streaming_user_features": jobs.user_features,
+    "streaming_daily_conversion": _daily,
+    "streaming_session_dedup": lambda spark, folder: load_tables(spark, folder).sessions.distinct(),
+}
+
+
+@pytest.mark.parametrize("name", BATCH_RESULTS)
+def test_stream_jobs_go_on_with_new_files(spark, growing_tables, name):
+    folder, release = growing_tables
+    for files in (1, 4, 4):
+        release(files)
+        got, want = getattr(jobs, name)(spark, folder), BATCH_RESULTS[name](spark, folder)
+        assert normalised(got.select(*want.columns).collect()) == normalised(want.collect())
+
+
+@pytest.mark.parametrize("name", BATCH_RESULTS)
+def test_stream_jobs_without_sessions(spark, growing_tables, name):
+    folder, _ = growing_tables
+    empty = pq.read_table(os.path.join(folder, "staged", "part-000.parquet")).slice(0, 0)
+    pq.write_table(empty, os.path.join(folder, "sessions.parquet", "part-000.parquet"))
+    assert getattr(jobs, name)(spark, folder).count() == 0
