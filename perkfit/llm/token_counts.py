@@ -38,26 +38,37 @@ def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
                              special_tokens={})
 
 
-def signed_totals(changes: DataFrame, version: str, path: str | None = None) -> DataFrame:
+def signed_totals(changes: DataFrame, version: str, path: str | None = None,
+                  earlier: dict[str, str | None] | None = None) -> DataFrame:
     """What ``changes`` add to each total.
 
     ``changes`` has ``before`` and ``after``, structs with ``source``, ``lang`` and ``text``: an insert has no
     ``before``, a delete no ``after``. A NULL text has no tokens; a NULL source or language is a group of its own.
     ``version`` names the tokenizer in the totals. The tokenizer file must be at ``path`` on every machine.
+
+    A document may have been counted by another tokenizer: then ``before`` has a field ``tokenizer`` with that
+    version's name (NULL: the current one), and ``earlier`` says where the file of each such version is.
     """
+    files = {**(earlier or {}), version: path}
+    named = F.col("before.tokenizer") if "tokenizer" in changes.schema["before"].dataType.names else F.lit(None)
     parts = [F.struct(F.lit(sign).alias("sign"), *(F.col(side)[c].cast("string").alias(c) for c in ("source", "lang", "text")),
-                      F.col(side).isNotNull().alias("there")) for side, sign in (("before", -1), ("after", 1))]
+                      F.coalesce(counted_by.cast("string"), F.lit(version)).alias("tokenizer"), F.col(side).isNotNull().alias("there"))
+             for side, sign, counted_by in (("before", -1, named), ("after", 1, F.lit(None)))]
     versions = changes.select(F.explode(F.array(*parts)).alias("v")).select("v.*").filter("there").drop("there")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(path).encode_ordinary
+        encoders = {}
         for batch in batches:
-            tokens = pa.array([len(encode(t.as_py())) if t.is_valid else 0 for t in batch.column("text")], pa.int64())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("source", "lang", "sign")), tokens],
-                                             ["source", "lang", "sign", "tokens"])
-
-    counted = versions.mapInArrow(count, "source string, lang string, sign int, tokens long")
-    return counted.withColumn("tokenizer", F.lit(version)).groupBy(*GROUPS).agg(
+            lengths = []
+            for name, text in zip(batch.column("tokenizer").to_pylist(), batch.column("text")):
+                if name not in encoders:
+                    encoders[name] = load_tokenizer(files[name]).encode_ordinary
+                lengths.append(len(encoders[name](text.as_py())) if text.is_valid else 0)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*GROUPS, "sign")), pa.array(lengths, pa.int64())],
+                                             [*GROUPS, "sign", "tokens"])
+
+    counted = versions.mapInArrow(count, "source string, lang string, tokenizer string, sign int, tokens long")
+    return counted.groupBy(*GROUPS).agg(
         F.sum("sign").cast("long").alias("n_docs"), F.sum(F.col("sign") * F.col("tokens")).alias("n_tokens"))
 
 
@@ -81,14 +92,15 @@ class TokenRollup:
             return self.spark.createDataFrame([], TOTALS)
         return self.spark.read.schema(TOTALS).parquet(f"{self.folder}/after-{last}")
 
-    def commit(self, batch: int, changes: DataFrame, version: str, path: str | None = None) -> bool:
-        """Add a batch of changes to the totals; false if it was in them already."""
+    def commit(self, batch: int, changes: DataFrame, version: str, path: str | None = None,
+               earlier: dict[str, str | None] | None = None) -> bool:
+        """Add a batch of changes (see ``signed_totals``) to the totals; false if it was in them already."""
         last = self.last_batch()
         if last is not None and batch <= last:
             return False
         if batch != (0 if last is None else last + 1):
             raise ValueError(f"batch {batch} does not follow batch {last}")
-        both = self.totals().unionByName(signed_totals(changes, version, path))
+        both = self.totals().unionByName(signed_totals(changes, version, path, earlier))
         sums = both.groupBy(*GROUPS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
         sums.filter("n_docs != 0 OR n_tokens != 0").write.mode("overwrite").parquet(f"{self.folder}/after-{batch}")
         return True

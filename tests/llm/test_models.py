@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -114,3 +116,29 @@ def test_token_totals_follow_changes_once(spark, scratch):
     for first in (True, False):
         assert rollup.commit(1, spark.createDataFrame(batches[1], kind), "v1") is first
         assert totals() == {("web", "fr"): (1, count("bonjour")), (None, "de"): (1, 0)}
+
+
+def test_token_totals_across_tokenizer_versions(spark, scratch, tmp_path):
+    """A made-up second vocabulary of single bytes counts other tokens for the same text."""
+    single = tmp_path / "bytes.tiktoken"
+    single.write_text("".join(f"{base64.b64encode(bytes([b])).decode()} {b}\n" for b in range(256)))
+    files = {"v1": None, "v2": str(single)}
+    counts = {name: lambda text, path=path: len(token_counts.load_tokenizer(path).encode_ordinary(text)) for name, path in files.items()}
+    rnd, live, rollup = random.Random(4), {}, token_counts.TokenRollup(spark, scratch)
+    side = "struct<source:string,lang:string,text:string,tokenizer:string>"
+    for batch, version in enumerate(("v1", "v2", "v2", "v1")):
+        changes = []
+        for doc in rnd.sample(range(30), 20):
+            before = live.pop(doc, None)
+            if rnd.random() < 0.7:
+                live[doc] = (rnd.choice("ab"), "en", "words and more " * rnd.randrange(4), version)
+            changes.append((before, live.get(doc)))
+        rollup.commit(batch, spark.createDataFrame(changes, f"before {side}, after {side}"), version, files[version], files)
+        expected = Counter()
+        for source, lang, text, name in live.values():
+            expected += Counter({(source, lang, name, "docs"): 1, (source, lang, name, "tokens"): counts[name](text)})
+        found = Counter()
+        for r in rollup.totals().collect():
+            found += Counter({(r.source, r.lang, r.tokenizer, "docs"): r.n_docs, (r.source, r.lang, r.tokenizer, "tokens"): r.n_tokens})
+            assert r.n_docs > 0 and r.n_tokens >= 0
+        assert found == expected
