@@ -12,7 +12,9 @@ Validation counts the rows that break each booking-field rule in one pass
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from perkfit.functions.columns import completed_flight, duration_days, haversine_km, sum_or_zero
@@ -73,18 +75,38 @@ def booking_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def validate_bookings(cohort: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
-    """``rule, violations, share``: rows breaking each rule and their share of all rows."""
-    rules = rules or booking_rules()
-    counts = cohort.agg(F.count(F.lit(1)).alias("total"),
-                        *[F.count_if(pred).alias(name) for name, pred in rules])
-    names = [name for name, _ in rules]
-    long = counts.unpivot("total", names, "rule", "violations")
+def _rule_counts(rules: list[tuple[str, Column]]) -> list[Column]:
+    return [F.count(F.lit(1)).alias("total"), *[F.count_if(pred).alias(name) for name, pred in rules]]
+
+
+def _report(counts: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
+    long = counts.unpivot("total", [name for name, _ in rules], "rule", "violations")
     return long.select(
         "rule", F.col("violations").cast("bigint").alias("violations"),
         F.try_divide(F.col("violations").cast("double"), F.col("total")).alias("share"))
 
 
+def validate_bookings(cohort: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
+    """``rule, violations, share``: rows breaking each rule and their share of all rows."""
+    rules = rules or booking_rules()
+    return _report(cohort.agg(*_rule_counts(rules)), rules)
+
+
+def validated_on_the_way(cohort: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """``cohort``, whose rows are validated as they are written, and a function that gives the report afterwards.
+
+    The report is that of :func:`validate_bookings`, without a second look at the rows.
+    """
+    rules, seen = booking_rules(), Observation("booking rules")
+
+    def report() -> DataFrame:
+        names = ["total", *[name for name, _ in rules]]
+        counts = cohort.sparkSession.createDataFrame([[seen.get[n] for n in names]], ", ".join(f"{n} long" for n in names))
+        return _report(counts, rules)
+
+    return cohort.observe(seen, *_rule_counts(rules)), report
+
+
 def session_measures(cleaned: DataFrame) -> DataFrame:
     """Per cleaned row: trip distance, trip duration and total discount amount, unrounded.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perkfit.functions.text import name_key
+
 UNRECORDED = "unrecorded"
 
 
@@ -56,8 +58,7 @@ def customer_value(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -
 def perk_uplift(campaign: DataFrame, campaign_perks: DataFrame) -> DataFrame:
     """Sign-ups and revenue of the customers offered each perk, against the whole control group."""
     customers = campaign.dropDuplicates(["user_id"])
-    named = F.lower(F.regexp_replace("perk", r"^\s+|\s+$", ""))
-    offered = campaign_perks.select("user_id", named.alias("perk")).filter("perk != ''").distinct()
+    offered = campaign_perks.select("user_id", name_key("perk").alias("perk")).filter("perk != ''").distinct()
     treated = customers.filter("arm = 'treatment'").join(offered, "user_id", "left").withColumn(
         "perk", F.coalesce("perk", F.lit(UNRECORDED)))
 

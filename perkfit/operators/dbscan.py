@@ -8,7 +8,9 @@ point takes the smallest such name; any other point is noise (-1).
 Equal points are one weighted vector.  Space is split into boxes of about as
 many vectors each, and every vector is copied to all boxes within ``eps`` of
 it, so the neighbours of a box's own vectors are all in the box and distances
-are computed nowhere else.  Each box reports its linked core vectors as a
+are computed nowhere else.  Within a box, vectors in one cell of a grid are so
+close that they are neighbours without a comparison, which keeps a box quick
+however many vectors share a small space.  Each box reports its linked core vectors as a
 forest, not as pairs; the clusters are the connected components of all boxes'
 links together.
 """
@@ -85,20 +87,68 @@ def _near(points: np.ndarray, rows: np.ndarray, eps: float):
         yield part, squares <= eps * eps
 
 
+class Cells:
+    """Points dealt to the cells of a grid in which no two points of a cell are further apart than ``eps``."""
+
+    def __init__(self, points: np.ndarray, eps: float):
+        keys = np.floor(points / (eps / np.sqrt(points.shape[1]) * (1 - 1e-9)))
+        self.of = pd.DataFrame(keys).groupby(list(range(points.shape[1])), sort=False).ngroup().to_numpy()
+        self.order = np.argsort(self.of, kind="stable")
+        self.starts = np.flatnonzero(np.diff(self.of[self.order], prepend=-1))
+        self.ends = np.append(self.starts[1:], len(points))
+        self.points = points[self.order]
+        self.low, self.high = (bound.reduceat(self.points, self.starts) for bound in (np.minimum, np.maximum))
+
+    def surely_near(self, point: np.ndarray, cells: np.ndarray, eps: float) -> bool:
+        """Whether all points of one of ``cells`` lie within ``eps`` of ``point``."""
+        reach = np.maximum(self.high[cells] - point, point - self.low[cells])
+        return bool(((reach ** 2).sum(axis=1) <= eps * eps).any())
+
+    def linked(self, cell: int, others: np.ndarray, eps: float) -> np.ndarray:
+        """Those of ``others`` with a point within ``eps`` of a point of ``cell``."""
+        gap = np.maximum(0, np.maximum(self.low[others] - self.high[cell], self.low[cell] - self.high[others]))
+        others = others[(gap ** 2).sum(axis=1) <= eps * eps * (1 + 1e-9)]
+        found, start, size = [], self.starts[cell], 1  # most links show at the first point
+        while len(others) and start < self.ends[cell]:
+            sizes = self.ends[others] - self.starts[others]
+            ends = np.cumsum(sizes)
+            rows = np.repeat(self.starts[others] - ends + sizes, sizes) + np.arange(ends[-1])
+            squares = np.zeros((min(size, self.ends[cell] - start), len(rows)))
+            for own, other in zip(self.points[start:start + len(squares)].T, self.points[rows].T):
+                squares += (own[:, None] - other[None, :]) ** 2
+            near = np.logical_or.reduceat((squares <= eps * eps).any(axis=0), ends - sizes)
+            found.append(others[near])
+            others = others[~near]
+            start, size = start + len(squares), min(2 * size, ROWS_AT_ONCE)
+        return np.concatenate(found) if found else others
+
+
 def _local_clusters(points: np.ndarray, eps: float) -> np.ndarray:
     """Smallest index of the points connected with each point."""
-    label = np.full(len(points), -1)
-    for first in range(len(points)):
-        if label[first] >= 0:
+    cells = Cells(points, eps)
+    label = np.full(len(cells.starts), -1)
+    for first, cell in enumerate(cells.of):
+        if label[cell] >= 0:
             continue
-        label[first], wave = first, np.array([first])
-        while len(wave):
-            reached = np.zeros(len(points), bool)
-            for _, near in _near(points, wave, eps):
-                reached |= near.any(axis=0)
-            wave = np.flatnonzero(reached & (label < 0))
-            label[wave] = first
-    return label
+        label[cell], reached = first, [cell]
+        while reached:
+            found = cells.linked(reached.pop(), np.flatnonzero(label < 0), eps)
+            label[found] = first
+            reached.extend(found)
+    return label[cells.of]
+
+
+def _core_points(points: np.ndarray, weight: np.ndarray, own: np.ndarray, eps: float, min_points: int) -> np.ndarray:
+    """Whether each point of ``own`` has at least ``min_points`` within ``eps``."""
+    cells = Cells(points, eps)
+    full = np.bincount(cells.of, weight) >= min_points
+    is_core, full_cells = full[cells.of[own]], np.flatnonzero(full)
+    if len(full_cells):
+        rest = np.flatnonzero(~is_core)
+        is_core[rest] = [cells.surely_near(points[own[at]], full_cells, eps) for at in rest]
+    rest = np.flatnonzero(~is_core)
+    is_core[rest] = np.concatenate([*(near @ weight for _, near in _near(points, own[rest], eps)), np.empty(0)]) >= min_points
+    return is_core
 
 
 def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float, min_points: int,
@@ -122,8 +172,8 @@ def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float, min_poin
 
     def count(box: pd.DataFrame) -> pd.DataFrame:
         own, weight = np.flatnonzero(box.own), box.weight.to_numpy()
-        sums = [near @ weight for _, near in _near(box[xs].to_numpy(), own, eps)]
-        return pd.DataFrame({"vector": box.vector.to_numpy()[own], "is_core": np.concatenate([*sums, np.empty(0)]) >= min_points})
+        return pd.DataFrame({"vector": box.vector.to_numpy()[own],
+                             "is_core": _core_points(box[xs].to_numpy(), weight, own, eps, min_points)})
 
     core = tables.store(placed.groupBy("box").applyInPandas(count, "vector long, is_core boolean"))
 

@@ -1,22 +1,25 @@
 """K-Means for several numbers of clusters and seeds at once, with no empty clusters.
 
 Every pass over the users serves all fits that still move: each task adds up
-its users for each fit and cluster, and only those sums are shuffled.  A fit
-that lacks a cluster, or has an empty one, gets a new centre at the vector
+its users for each fit and cluster and returns only those sums, a few kilobytes
+whatever the number of users.  A fit that lacks a cluster, or has an empty one, gets a new centre at the vector
 farthest from its own centre, so there are ``k`` clusters whenever there are
 ``k`` different vectors.
 
-Users are first dealt out by id and sorted, and the tasks' sums are added as
-decimals: the same users give the same clusters in whatever order they arrive.
+Users are first dealt out by id and sorted, and the tasks' sums are added in
+order: the same users give the same clusters in whatever order they arrive.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,40 +56,48 @@ def starting_centres(users: np.ndarray, k: int, seed: int) -> np.ndarray:
     return centres
 
 
-def _sums(users: DataFrame, cols: list[str], fits: list[np.ndarray]) -> pd.DataFrame:
-    """For each fit and cluster: users, sums of their vectors, cost, and the vector farthest from the centre."""
-    sums, far = [f"sum_{i}" for i in range(len(cols))], [f"far_{i}" for i in range(len(cols))]
+@dataclass
+class Sums:
+    """What some users add to each cluster of one fit, and the one of them farthest from its centre."""
 
-    def add_up(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    users: np.ndarray
+    vectors: np.ndarray
+    cost: float
+    distance: float
+    farthest: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray, centres: np.ndarray) -> Sums:
+        apart = squared_distances(points, centres)
+        nearest = apart.argmin(axis=1)
+        apart = apart[np.arange(len(points)), nearest]
+        vectors = np.stack([np.bincount(nearest, column, len(centres)) for column in points.T], axis=1)
+        return cls(np.bincount(nearest, minlength=len(centres)), vectors, apart.sum(), apart.max(), points[apart.argmax()])
+
+    def __add__(self, other: Sums) -> Sums:
+        far = self if self.distance >= other.distance else other
+        return Sums(self.users + other.users, self.vectors + other.vectors, self.cost + other.cost, far.distance, far.farthest)
+
+    def centres(self, k: int) -> np.ndarray:
+        """The means of all clusters with users, and one new centre if some are missing."""
+        filled = self.users > 0
+        means = self.vectors[filled] / self.users[filled, None]
+        return np.vstack((means, self.farthest)) if len(means) < k and self.distance > 0 else means
+
+
+def _pass_over(users: DataFrame, cols: list[str], fits: list[np.ndarray]) -> list[Sums]:
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
         for batch in batches:
-            points = batch[cols].to_numpy(float)
-            for fit, centres in enumerate(fits):
-                apart = squared_distances(points, centres)
-                nearest = apart.argmin(axis=1)
-                apart = apart[np.arange(len(points)), nearest]
-                for cluster in np.unique(nearest):
-                    own = np.flatnonzero(nearest == cluster)
-                    yield pd.DataFrame([[fit, cluster, len(own), apart[own].sum(), apart[own].max(), *points[own].sum(axis=0),
-                                         *points[own[apart[own].argmax()]]]],
-                                       columns=["fit", "cluster", "users", "cost", "distance", *sums, *far])
-
-    doubles = ", ".join(f"{c} double" for c in ("cost", "distance", *sums, *far))
-    partial = users.select(*cols).mapInPandas(add_up, f"fit int, cluster int, users long, {doubles}")
-    farthest = F.max(F.struct("distance", *far)).alias("farthest")
-    exact = [F.sum(F.col(c).cast("decimal(38,15)")).cast("double").alias(c) for c in ("cost", *sums)]
-    return partial.groupBy("fit", "cluster").agg(F.sum("users").alias("users"), *exact, farthest).select(
-        "fit", "cluster", "users", "cost", *sums, "farthest.*").toPandas()
-
-
-def _moved(centres: np.ndarray, k: int, found: pd.DataFrame) -> np.ndarray:
-    """The means of all clusters with users, and one new centre if some are missing."""
-    size = centres.shape[1]
-    found = found.sort_values("cluster")
-    means = found.filter(like="sum_").to_numpy() / found[["users"]].to_numpy()
-    farthest = found.sort_values(["distance", *[f"far_{i}" for i in range(size)]]).iloc[-1]
-    if len(means) < k and farthest.distance > 0:
-        means = np.vstack((means, farthest.filter(like="far_").to_numpy(float)))
-    return means
+            if batch.num_rows:
+                points = np.stack([batch.column(c).to_numpy() for c in cols], axis=1)
+                sums = [Sums.of(points, centres) for centres in fits]
+                total = sums if total is None else [a + b for a, b in zip(total, sums)]
+        if total:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(total)])], ["sums"])
+
+    parts = (pickle.loads(row.sums) for row in users.mapInArrow(add_up, "sums binary").collect())
+    return reduce(lambda left, right: [a + b for a, b in zip(left, right)], parts)
 
 
 def fit(matrix: DataFrame, cols: list[str], wanted: list[tuple[int, int]]) -> dict[tuple[int, int], Clusters]:
@@ -95,19 +106,19 @@ def fit(matrix: DataFrame, cols: list[str], wanted: list[tuple[int, int]]) -> di
     With fewer than ``k`` different vectors there is a cluster for each; without users there are no clusters.
     """
     parts = -(-matrix.count() // USERS_PER_PARTITION) or 1
-    users = StoredTables(matrix.sparkSession, "kmeans").store(
-        matrix.select("user_id", *cols).repartition(parts, "user_id").sortWithinPartitions("user_id"))
+    numbers = [F.col(c).cast("double").alias(c) for c in cols]
+    users = StoredTables(matrix.sparkSession, "kmeans").store(matrix.select("user_id", *numbers).repartition(
+        parts, "user_id").sortWithinPartitions("user_id"))
     start = users.orderBy(F.xxhash64("user_id"), "user_id").limit(START_USERS).select(*cols).toPandas().to_numpy(float)
     if not len(start):
         return {key: Clusters(np.empty((0, len(cols))), 0.0) for key in wanted}
+    points = users.select(*cols)
     moving, done = {key: starting_centres(start, *key) for key in wanted}, {}
     while moving:
-        found = _sums(users, cols, list(moving.values()))
-        for number, (key, centres) in enumerate(list(moving.items())):
-            own = found[found.fit == number]
-            moving[key] = moved = _moved(centres, key[0], own)
-            if moved.shape == centres.shape and len(own) == len(centres) and np.abs(moved - centres).max() <= STANDSTILL:
-                done[key] = Clusters(moving.pop(key), float(own.cost.sum()))
+        for (key, centres), sums in zip(list(moving.items()), _pass_over(points, cols, list(moving.values()))):
+            moving[key] = moved = sums.centres(key[0])
+            if sums.users.all() and moved.shape == centres.shape and np.abs(moved - centres).max() <= STANDSTILL:
+                done[key] = Clusters(moving.pop(key), float(sums.cost))
     return {key: done[key] for key in wanted}
 
 

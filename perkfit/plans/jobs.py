@@ -23,7 +23,7 @@ from perkfit.plans.stages import Stages
 from perkfit.session import job_dir
 from perkfit.streaming import sessions as sessions_stream
 from perkfit.sources.sinks import export_csv, read_csv, write_table
-from perkfit.sources.tables import Tables, load_tables
+from perkfit.sources.tables import Tables, load_tables, read_table
 from perkfit.sources.versions import write_version
 
 # Alternative cohort rules compared by the sensitivity report.
@@ -62,11 +62,10 @@ def reference_time(spark: SparkSession, base: str) -> DataFrame:
 
 def sessions_cleaned(spark: SparkSession, base: str) -> DataFrame:
     """Cohort rows with any_booking and nights_fixed, written with its validation report."""
-    stages = Stages.load(spark, base)
-    run = job_dir(spark, "sessions_cleaned", base)
-    write_table(cleaning.validate_bookings(stages.cohort), f"{run}/booking_validation")
-    path = write_table(stages.cleaned, f"{run}/sessions_cleaned")
-    return spark.read.parquet(path)
+    rows, report = cleaning.validated_on_the_way(Stages.load(spark, base).cohort)
+    cleaned = _written(cleaning.clean_sessions(rows), base, "sessions_cleaned")
+    write_version(report(), f"{job_dir(spark, 'sessions_cleaned', base)}/booking_validation")
+    return cleaned
 
 
 def booking_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -187,10 +186,8 @@ def perk_scores(spark: SparkSession, base: str) -> DataFrame:
 def user_perk_assignment(spark: SparkSession, base: str) -> DataFrame:
     """Each user's best perk, written as a table and exported as CSV."""
     assignment = Stages.load(spark, base).assignment
-    run = job_dir(spark, "user_perk_assignment", base)
-    path = write_table(assignment, f"{run}/user_perk_assignment")
-    written = spark.read.parquet(path)
-    export_csv(written, f"{run}/user_perk_assignment_csv")
+    written = _written(assignment, base, "user_perk_assignment")
+    export_csv(written, f"{job_dir(spark, 'user_perk_assignment', base)}/user_perk_assignment_csv")
     return written
 
 
@@ -480,10 +477,10 @@ def trusted_inputs(spark: SparkSession, base: str) -> DataFrame:
 
     The copies are a folder of raw tables again (``clean``), which every job can read.
     """
-    t, run = load_tables(spark, base), job_dir(spark, "trusted_inputs", base)
+    run = job_dir(spark, "trusted_inputs", base)
     counts = []
     for name, key in (("sessions", "session_id"), ("users", "user_id"), ("flights", "trip_id"), ("hotels", "trip_id")):
-        raw = getattr(t, name)
+        raw = read_table(spark, f"{base.rstrip('/')}/{name}.parquet")
         kept = spark.read.schema(raw.schema).parquet(write_table(quality.one_row_per_key(raw, key), f"{run}/clean/{name}.parquet"))
         aside = spark.read.schema(raw.schema).parquet(write_table(quality.rows_set_aside(raw, kept, key), f"{run}/quarantine/{name}.parquet"))
         n_read, n_aside, n_kept = raw.count(), aside.count(), kept.count()

@@ -22,11 +22,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from perkfit.config import DEFAULT_RULE, CohortRule
 from perkfit.operators import cleaning, cohort, enrich, features, perks, reports
-from perkfit.sources.sinks import export_csv, is_complete, read_csv, write_table
+from perkfit.sources.sinks import export_csv, is_complete, read_csv, row_checksum, write_table
 from perkfit.sources.tables import Tables, load_tables
 
 STEPS = ("sessions_joined", "active_cohort", "sessions_cleaned", "user_features",
@@ -93,9 +93,9 @@ def _steps(run: SegmentationRun) -> dict[str, Callable[[], None]]:
         write_table(cohort.active_cohort(run.table("sessions_joined"), rule), run.path("active_cohort"))
 
     def cleaned() -> None:
-        source = run.table("active_cohort")
-        write_table(cleaning.validate_bookings(source), run.path("booking_validation"))
+        source, report = cleaning.validated_on_the_way(run.table("active_cohort"))
         write_table(cleaning.clean_sessions(source), run.path("sessions_cleaned"))
+        write_table(report(), run.path("booking_validation"))
 
     def feature_table() -> None:
         write_table(features.user_features(run.table("sessions_cleaned"), people=t.users), run.path("user_features"))
@@ -152,17 +152,18 @@ def read_segment_summary(spark: SparkSession, out: str) -> DataFrame:
 def export_processed(cleaned: DataFrame, user_features: DataFrame, out: str) -> DataFrame:
     """Write the cleaned sessions and the features as CSV, read both back and check the round trip.
 
-    Returns ``dataset, row_count, column_count``.  Raises ``ValueError`` when
+    Each dataset is computed once: a checksum that doesn't depend on the order of rows is taken while it is written and
+    compared with that of the rows read back.  Returns ``dataset, row_count, column_count``; raises ``ValueError`` when
     a dataset does not read back to exactly the rows written.
     """
     spark = cleaned.sparkSession
     rows = []
     for name, df in (("cleaned", cleaned), ("features", user_features)):
-        path = export_csv(df, f"{out.rstrip('/')}/{name}")
+        written = Observation(name)
+        path = export_csv(df.observe(written, *row_checksum(df)), f"{out.rstrip('/')}/{name}")
         back = read_csv(spark, path, df.schema)
-        missing = df.exceptAll(back).limit(1).count()
-        extra = back.exceptAll(df).limit(1).count()
-        if missing or extra:
+        found = back.agg(*row_checksum(back)).first().asDict()
+        if found != written.get:
             raise ValueError(f"CSV round trip of {name} changed its rows")
-        rows.append((name, back.count(), len(back.columns)))
+        rows.append((name, found["rows"], len(back.columns)))
     return spark.createDataFrame(rows, "dataset string, row_count bigint, column_count int")

@@ -8,7 +8,8 @@ resume a run check for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that make an export round-trip exactly: NULL is an empty field,
@@ -34,16 +35,22 @@ _CSV_READ = {**_CSV_COMMON, "emptyValue": "", "nullValue": "\u0000", "multiLine"
              "mode": "FAILFAST"}
 
 
-def write_table(df: DataFrame, target: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None) -> str:
+def write_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                buckets: tuple[int, str] | None = None) -> str:
     """Create or wholly replace a table from ``df``.
 
     ``target`` is a path, or a catalog table name when it has no slash.
-    Returns ``target``.
+    ``buckets`` (a number and a column) stores a catalog table by that column, so that joins and groupings on it read
+    the table without a shuffle.  Returns ``target``.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    if buckets and "/" in target:
+        raise ValueError("only catalog tables can have buckets")
+    # One file for each bucket, however many tasks the rows come from.
+    writer = (df.repartition(*buckets) if buckets else df).write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if buckets:
+        writer = writer.bucketBy(*buckets).sortBy(buckets[1])
     if "/" in target:
         writer.save(target)
     else:
@@ -77,3 +84,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a CSV export back with a declared schema (a StructType or DDL string)."""
     return spark.read.schema(schema).options(**_CSV_READ).csv(path)
+
+
+def row_checksum(df: DataFrame) -> list[Column]:
+    """Aggregates ``rows`` and ``digest``, equal for equal rows in any order."""
+    return [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("digest")]
