@@ -131,3 +131,8 @@ def months_between_wallclock(end: Column | str, start: Column | str) -> Column:
                + _second_of_day(e) - _second_of_day(s))
     fractional = F.round(months.cast("double") + seconds / F.lit(31.0 * 86400), 8)
     return F.when(same_day | both_month_end, months.cast("double")).otherwise(fractional)
+
+
+def row_hash(columns: list[str]) -> Column:
+    """A 64-bit hash of a whole row; a NULL counts with its place, which Spark's own hash skips."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])

@@ -10,21 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perkfit.functions.columns import row_hash
+
 
 def key_duplicates(df: DataFrame, table: str, key: str) -> DataFrame:
     """One row: repeated keys, extra rows and keys whose repeated rows differ.
 
-    Rows are first grouped by all their columns (NULLs group together), so a
-    key's row variants are counted without comparing rows pairwise.
+    One grouping by the key alone: rows of a key differ if their hashes do, so whole rows are never shuffled.
     """
-    variants = df.filter(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
-    per_key = variants.groupBy(key).agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("variants"))
+    rows = df.filter(F.col(key).isNotNull()).select(key, row_hash(df.columns).alias("_hash"))
+    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.min("_hash").alias("least"), F.max("_hash").alias("most"))
     repeated = per_key.filter(F.col("rows") > 1)
     return repeated.agg(
         F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
         F.count(F.lit(1)).alias("repeated_keys"),
         F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).cast("bigint").alias("extra_rows"),
-        F.count_if(F.col("variants") > 1).alias("conflicting_keys"))
+        F.count_if(F.col("least") != F.col("most")).alias("conflicting_keys"))
 
 
 def join_key_duplicates(sessions: DataFrame, users: DataFrame, flights: DataFrame,

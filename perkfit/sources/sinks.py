@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from perkfit.functions.columns import row_hash
+
 # CSV options that make an export round-trip exactly: NULL is an empty field,
 # an empty string is a quoted empty field, quotes are doubled, surrounding
 # spaces are kept, times keep their microseconds and quoted fields may span
@@ -88,4 +90,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
 
 def row_checksum(df: DataFrame) -> list[Column]:
     """Aggregates ``rows`` and ``digest``, equal for equal rows in any order."""
-    return [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("digest")]
+    return [F.count(F.lit(1)).alias("rows"), F.sum(row_hash(df.columns).cast("decimal(20,0)")).alias("digest")]

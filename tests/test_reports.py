@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from perkfit.functions.text import name_key
-from perkfit.operators import analysis, cleaning, reports
+from perkfit.operators import analysis, cleaning, quality, reports
 from perkfit.plans import jobs
 from perkfit.sources.sinks import write_table
 from perkfit.sources.tables import read_table
@@ -99,3 +99,9 @@ def test_bucketed_tables_join_without_a_shuffle(spark):
 def test_perks_with_unusual_spaces_are_one_name(spark):
     names = spark.createDataFrame([(" Free_Hotel_Meal　",), ("free_hotel_meal",)], "perk string")
     assert names.select(name_key("perk")).distinct().count() == 1
+
+
+def test_rows_of_a_key_differ_by_the_place_of_a_null(spark):
+    rows = spark.createDataFrame([(1, "x", None), (1, None, "x"), (2, "x", None), (2, "x", None), (None, "a", "b"), (None, "c", "d")],
+                                 "k long, a string, b string")
+    assert tuple(quality.key_duplicates(rows, "t", "k").first()) == ("t", "k", 2, 2, 1)
