@@ -8,7 +8,6 @@ over links between hosts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from perkfit.functions.stored import StoredTables
 
 DAMPING = 0.7
-# Share of trust that may be left unspread; with the damping it gives the number of steps.
+# Share of trust that may be left unspread.
 TOLERANCE = 0.01
 # Steps that are planned together before their result is stored.
 STORED_STEPS = 4
@@ -71,18 +70,21 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, t
     seeds = seeds.filter("host != ''").select("trusted", "host").distinct()
     sizes = seeds.groupBy("trusted").agg(F.count("*").alias("seeds"))
     start = seeds.join(F.broadcast(sizes), "trusted").select("trusted", "host", (1 / F.col("seeds")).alias("mass"))
-    # The rank is a sum over walks from the seeds; the walks beyond the last step carry less than the tolerance.
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
-    moving = start.withColumn("rank", F.col("mass"))  # mass: what the last step brought; rank: all so far
-    state = tables.next_round(moving)
-    for step in range(1, steps + 1):
-        moved = state.filter("mass > 0").join(ways, ["trusted", "host"]).select(
-            "trusted", F.col("next").alias("host"), (damping * F.col("mass") * F.col("share")).alias("mass"), F.lit(0.0).alias("rank"))
-        kept = state.select("trusted", "host", F.lit(0.0).alias("mass"), "rank")
-        state = kept.union(moved).groupBy("trusted", "host").agg(F.sum("mass").alias("mass"), F.sum("rank").alias("rank")).select(
-            "trusted", "host", "mass", (F.col("rank") + F.col("mass")).alias("rank"))
-        if step % STORED_STEPS == 0 or step == steps:
-            state = tables.next_round(state)
+    # The rank is a sum over walks from the seeds. Far hosts get little, but their share of distrust counts as much as any,
+    # so steps go on until no host is new and what still moves is within the tolerance.
+    state, hosts = tables.next_round(start.withColumn("rank", F.col("mass"))), 0  # mass: what the last step brought
+    while True:
+        for _ in range(STORED_STEPS):
+            moved = state.filter("mass > 0").join(ways, ["trusted", "host"]).select(
+                "trusted", F.col("next").alias("host"), (damping * F.col("mass") * F.col("share")).alias("mass"), F.lit(0.0).alias("rank"))
+            kept = state.select("trusted", "host", F.lit(0.0).alias("mass"), "rank")
+            state = kept.union(moved).groupBy("trusted", "host").agg(F.sum("mass").alias("mass"), F.sum("rank").alias("rank")).select(
+                "trusted", "host", "mass", (F.col("rank") + F.col("mass")).alias("rank"))
+        state = tables.next_round(state)
+        now = state.agg(F.count("*").alias("hosts"), F.coalesce(F.sum("mass"), F.lit(0.0)).alias("mass")).first()
+        if now.hosts == hosts and now.mass <= tolerance:
+            break
+        hosts = now.hosts
     return state.groupBy("host").agg(*(F.coalesce(F.sum(F.when(F.col("trusted") == kind, F.col("rank"))), F.lit(0.0)).alias(name)
                                        for kind, name in ((True, "trust"), (False, "distrust"))))
 

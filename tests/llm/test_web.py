@@ -31,6 +31,14 @@ def test_trust_halves_between_two_links(spark):
     assert trust == {"a": pytest.approx(1), "b": pytest.approx(0.25), "c": pytest.approx(0.25 + 0.125)}
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i + 1}", f"h{i}") for i in range(40)], "source string, target string")
+    seeds = spark.createDataFrame([("h0", False), ("elsewhere", True)], "host string, trusted boolean")
+    found = {r.host: (r.trust, r.distrust) for r in link_trust.spread_trust(links, seeds).collect()}
+    assert found.keys() == {"elsewhere", *(f"h{i}" for i in range(41))}
+    assert found["h40"] == (0, pytest.approx(0.7 ** 40)) and link_trust.spread_trust(links.limit(0), seeds.limit(0)).count() == 0
+
+
 def test_revisits_find_the_latest_earlier_response(spark):
     day = lambda d, h=0: datetime(2024, 5, d, h)
     rows = [("r1", "response", "http://a.com/x?b=1&a=2", day(1), {"ETag": "one", "Content-Length": "9", "Date": "old"}),
