@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkfit.config import PERKS, CohortRule
-from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort, customers, features, intent, perks,
-                               quality, ranking, reports)
+from perkfit.operators import (analysis, campaign, cleaning, clustering, cohort, customers, features, intent,
+                               journeys, perks, quality, ranking, reports)
 from perkfit.plans import kept_perks, pipeline
 from perkfit.plans.stages import Stages
 from perkfit.session import job_dir
@@ -509,3 +509,13 @@ def perk_uplift_by_perk(spark: SparkSession, base: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Share of each first-visit-month cohort of customers that visits again N months later."""
     return analysis.cohort_retention(load_tables(spark, base).sessions)
+
+
+def booking_journeys(spark: SparkSession, base: str) -> DataFrame:
+    """Visits, clicks and days that customers take to reach a booking, to credit discounts that work later."""
+    return journeys.booking_journeys(load_tables(spark, base).sessions)
+
+
+def shared_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts with several visits under way at once, whose behaviour shouldn't decide a personal perk."""
+    return journeys.shared_accounts(load_tables(spark, base).sessions)
