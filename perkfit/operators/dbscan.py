@@ -8,15 +8,17 @@ point takes the smallest such name; any other point is noise (-1).
 Equal points are one weighted vector.  Space is split into boxes of about as
 many vectors each, and every vector is copied to all boxes within ``eps`` of
 it, so the neighbours of a box's own vectors are all in the box and distances
-are computed nowhere else.  Within a box, vectors in one cell of a grid are so
-close that they are neighbours without a comparison, which keeps a box quick
-however many vectors share a small space.  Each box reports its linked core vectors as a
+are computed nowhere else.  Within a box, vectors near each other lie together
+in leaves, and a leaf is compared only with what may lie within ``eps`` of it:
+for core points until ``min_points`` are found, for links only with vectors
+that are not in the same cluster yet.  Each box reports its linked core vectors as a
 forest, not as pairs; the clusters are the connected components of all boxes'
 links together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,10 +31,11 @@ from perkfit.operators.components import connected_components
 
 NOISE = -1
 # Vectors in a box. Box borders come from a sample of SAMPLE vectors; they change the work in a box, not the result.
-BOX_VECTORS = 2000
+BOX_VECTORS = 5000
 SAMPLE = 50_000
-# Rows of a box whose distances to the whole box are held at once.
-ROWS_AT_ONCE = 256
+# Points that are looked at together, and leaves that they are compared with at once.
+LEAF_POINTS = 64
+LEAVES_AT_ONCE = 256
 
 
 @dataclass
@@ -77,78 +80,125 @@ def boxes_of(points: np.ndarray, tree: Split | int, eps: float) -> tuple[np.ndar
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _near(points: np.ndarray, rows: np.ndarray, eps: float):
-    """For some ``rows`` at a time: which of all ``points`` lie within ``eps``."""
-    for start in range(0, len(rows), ROWS_AT_ONCE):
-        part = rows[start:start + ROWS_AT_ONCE]
-        squares = np.zeros((len(part), len(points)))
-        for column in points.T:
-            squares += (column[part, None] - column[None, :]) ** 2
-        yield part, squares <= eps * eps
-
-
-class Cells:
-    """Points dealt to the cells of a grid in which no two points of a cell are further apart than ``eps``."""
-
-    def __init__(self, points: np.ndarray, eps: float):
-        keys = np.floor(points / (eps / np.sqrt(points.shape[1]) * (1 - 1e-9)))
-        self.of = pd.DataFrame(keys).groupby(list(range(points.shape[1])), sort=False).ngroup().to_numpy()
-        self.order = np.argsort(self.of, kind="stable")
-        self.starts = np.flatnonzero(np.diff(self.of[self.order], prepend=-1))
-        self.ends = np.append(self.starts[1:], len(points))
+def within(some: np.ndarray, others: np.ndarray, eps: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row of ``some`` and a row of ``others`` that lie within ``eps`` of each other."""
+    # Close to the middle of ``some``, lengths are short and the product of matrices is exact enough to sort out nearly all.
+    middle = some.mean(axis=0)
+    a, b = some - middle, others - middle
+    lengths, reach = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
+    squares = np.column_stack((-2 * a, lengths, np.ones(len(a)))) @ np.column_stack((b, np.ones(len(b)), reach)).T
+    rounding = 1e-12 * (lengths.max() + reach.max(initial=0) + eps * (eps + np.abs(middle).max()))
+    row, column = np.divmod(np.flatnonzero(squares <= eps * eps + rounding), max(len(b), 1))
+    unsure = squares[row, column] >= eps * eps - rounding
+    exact = np.zeros(np.count_nonzero(unsure))
+    for x, y in zip(some[row[unsure]].T, others[column[unsure]].T):
+        exact += (x - y) ** 2
+    near = ~unsure
+    near[unsure] = exact <= eps * eps
+    return row[near], column[near]
+
+
+class Leaves:
+    """Points dealt to leaves of up to ``LEAF_POINTS`` near each other, by cuts at the middle of the widest dimension."""
+
+    def __init__(self, points: np.ndarray):
+        self.order, starts, todo = np.arange(len(points)), [], [(0, len(points))] if len(points) else []
+        while todo:
+            start, end = todo.pop()
+            if end - start <= LEAF_POINTS:
+                starts.append(start)
+                continue
+            part, middle = points[self.order[start:end]], (end - start) // 2
+            widest = int(np.argmax(part.max(axis=0) - part.min(axis=0)))
+            self.order[start:end] = self.order[start:end][np.argpartition(part[:, widest], middle)]
+            todo += [(start + middle, end), (start, start + middle)]
+        self.starts, self.ends = np.array(starts, int), np.array([*starts[1:], len(points)][:len(starts)], int)
         self.points = points[self.order]
-        self.low, self.high = (bound.reduceat(self.points, self.starts) for bound in (np.minimum, np.maximum))
-
-    def surely_near(self, point: np.ndarray, cells: np.ndarray, eps: float) -> bool:
-        """Whether all points of one of ``cells`` lie within ``eps`` of ``point``."""
-        reach = np.maximum(self.high[cells] - point, point - self.low[cells])
-        return bool(((reach ** 2).sum(axis=1) <= eps * eps).any())
-
-    def linked(self, cell: int, others: np.ndarray, eps: float) -> np.ndarray:
-        """Those of ``others`` with a point within ``eps`` of a point of ``cell``."""
-        gap = np.maximum(0, np.maximum(self.low[others] - self.high[cell], self.low[cell] - self.high[others]))
-        others = others[(gap ** 2).sum(axis=1) <= eps * eps * (1 + 1e-9)]
-        found, start, size = [], self.starts[cell], 1  # most links show at the first point
-        while len(others) and start < self.ends[cell]:
-            sizes = self.ends[others] - self.starts[others]
+        self.columns = np.ascontiguousarray(self.points.T)
+        self.low, self.high = (bound.reduceat(self.points, self.starts) if starts else self.points for bound in (np.minimum, np.maximum))
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        """The points' indices, leaf by leaf."""
+        return (self.order[start:end] for start, end in zip(self.starts, self.ends))
+
+    def around(self, some: np.ndarray, eps: float) -> Iterator[np.ndarray]:
+        """Places in ``order`` of all points that may lie within ``eps`` of one of ``some``, near leaves first, in growing parts."""
+        low, high = some.min(axis=0), some.max(axis=0)
+        gaps = (np.maximum(0, np.maximum(self.low - high, low - self.high)) ** 2).sum(axis=1)
+        near, reach = np.flatnonzero(gaps <= eps * eps * (1 + 1e-9)), eps * (1 + 1e-9)
+        apart = ((self.low[near] + self.high[near] - low - high) ** 2).sum(axis=1)
+        near = near[np.argsort(apart, kind="stable")]
+        start, size = 0, 1
+        while start < len(near):
+            leaves = near[start:start + size]
+            sizes = self.ends[leaves] - self.starts[leaves]
             ends = np.cumsum(sizes)
-            rows = np.repeat(self.starts[others] - ends + sizes, sizes) + np.arange(ends[-1])
-            squares = np.zeros((min(size, self.ends[cell] - start), len(rows)))
-            for own, other in zip(self.points[start:start + len(squares)].T, self.points[rows].T):
-                squares += (own[:, None] - other[None, :]) ** 2
-            near = np.logical_or.reduceat((squares <= eps * eps).any(axis=0), ends - sizes)
-            found.append(others[near])
-            others = others[~near]
-            start, size = start + len(squares), min(2 * size, ROWS_AT_ONCE)
-        return np.concatenate(found) if found else others
-
-
-def _local_clusters(points: np.ndarray, eps: float) -> np.ndarray:
-    """Smallest index of the points connected with each point."""
-    cells = Cells(points, eps)
-    label = np.full(len(cells.starts), -1)
-    for first, cell in enumerate(cells.of):
-        if label[cell] >= 0:
-            continue
-        label[cell], reached = first, [cell]
-        while reached:
-            found = cells.linked(reached.pop(), np.flatnonzero(label < 0), eps)
-            label[found] = first
-            reached.extend(found)
-    return label[cells.of]
+            at = np.repeat(self.starts[leaves] - ends + sizes, sizes) + np.arange(ends[-1])
+            for column, least, most in zip(self.columns, low - reach, high + reach):
+                x = column[at]
+                at = at[(x >= least) & (x <= most)]
+            yield at
+            start, size = start + size, min(4 * size, LEAVES_AT_ONCE)
 
 
-def _core_points(points: np.ndarray, weight: np.ndarray, own: np.ndarray, eps: float, min_points: int) -> np.ndarray:
+def core_points(points: np.ndarray, weight: np.ndarray, own: np.ndarray, eps: float, min_points: int) -> np.ndarray:
     """Whether each point of ``own`` has at least ``min_points`` within ``eps``."""
-    cells = Cells(points, eps)
-    full = np.bincount(cells.of, weight) >= min_points
-    is_core, full_cells = full[cells.of[own]], np.flatnonzero(full)
-    if len(full_cells):
-        rest = np.flatnonzero(~is_core)
-        is_core[rest] = [cells.surely_near(points[own[at]], full_cells, eps) for at in rest]
-    rest = np.flatnonzero(~is_core)
-    is_core[rest] = np.concatenate([*(near @ weight for _, near in _near(points, own[rest], eps)), np.empty(0)]) >= min_points
-    return is_core
+    leaves, found = Leaves(points), np.zeros(len(points))
+    weight = weight[leaves.order].astype(float)
+    mine = np.zeros(len(points), bool)
+    mine[own] = True
+    for rows in leaves:
+        rows = rows[mine[rows]]
+        if not len(rows):
+            continue
+        for at in leaves.around(points[rows], eps):
+            row, column = within(points[rows], leaves.points[at], eps)
+            found[rows] += np.bincount(row, weight[at[column]], len(rows))
+            rows = rows[found[rows] < min_points]
+            if not len(rows):
+                break
+    return found[own] >= min_points
+
+
+def _roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    roots = parent[nodes]
+    while (parent[roots] != roots).any():
+        roots = parent[roots]
+    parent[nodes] = roots
+    return roots
+
+
+def local_clusters(points: np.ndarray, own: np.ndarray, leaves: Leaves, eps: float) -> np.ndarray:
+    """Smallest index of the points connected with each point, by links with at least one end in ``own`` (a mask)."""
+    parent = np.arange(len(points))
+    for rows in leaves:
+        rows = rows[own[rows]]
+        if not len(rows):
+            continue
+        for at in leaves.around(points[rows], eps):
+            here, there = _roots(parent, rows), _roots(parent, leaves.order[at])
+            if here.min() == here.max():  # most points around are in the same cluster already
+                at, there = at[there != here[0]], there[there != here[0]]
+            row, column = within(points[rows], leaves.points[at], eps)
+            apart = here[row] != there[column]
+            for a, b in np.unique(np.stack((here[row[apart]], there[column[apart]])), axis=1).T.tolist():
+                a, b = sorted(_roots(parent, np.array([a, b])).tolist())
+                parent[b] = a
+    return _roots(parent, np.arange(len(parent)))
+
+
+def links_of_box(cores: np.ndarray, own: np.ndarray, rest: np.ndarray, eps: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each core point and the first one it is connected with, and pairs of a point of ``rest`` and such a first one near it."""
+    leaves = Leaves(cores)
+    label = local_clusters(cores, own, leaves, eps)
+    borders = [np.empty((2, 0), int)]
+    for rows in Leaves(rest):
+        for at in leaves.around(rest[rows], eps):
+            row, column = within(rest[rows], leaves.points[at], eps)
+            borders.append(np.unique(np.stack((rows[row], label[leaves.order[at[column]]])), axis=1))
+    # A copy from another box that is connected with nothing here is reported there.
+    told = np.flatnonzero(own | (label != np.arange(len(label))))
+    return told, label[told], np.unique(np.concatenate(borders, axis=1), axis=1)
 
 
 def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float, min_points: int,
@@ -171,22 +221,20 @@ def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float, min_poin
     placed = tables.store(vectors.mapInPandas(place, f"{coordinates}, vector long, weight long, box long, own boolean"))
 
     def count(box: pd.DataFrame) -> pd.DataFrame:
-        own, weight = np.flatnonzero(box.own), box.weight.to_numpy()
+        own = np.flatnonzero(box.own)
         return pd.DataFrame({"vector": box.vector.to_numpy()[own],
-                             "is_core": _core_points(box[xs].to_numpy(), weight, own, eps, min_points)})
+                             "is_core": core_points(box[xs].to_numpy(), box.weight.to_numpy(), own, eps, min_points)})
 
     core = tables.store(placed.groupBy("box").applyInPandas(count, "vector long, is_core boolean"))
 
     def link(box: pd.DataFrame) -> pd.DataFrame:
         box = box.sort_values("vector")
-        space, vector, is_core = box[xs].to_numpy(), box.vector.to_numpy(), box.is_core.to_numpy()
-        cores = np.flatnonzero(is_core)
-        local = vector[cores][_local_clusters(space[cores], eps)] if len(cores) else vector[:0]
-        links = [pd.DataFrame({"vector": vector[cores], "other": local, "border": False})]
-        for rows, near in _near(space, np.flatnonzero(box.own & ~box.is_core), eps):
-            row, at = np.nonzero(near[:, cores])
-            links.append(pd.DataFrame({"vector": vector[rows][row], "other": local[at], "border": True}).drop_duplicates())
-        return pd.concat(links)
+        cores, rest = box[box.is_core], box[box.own & ~box.is_core]
+        vector, other, border = links_of_box(cores[xs].to_numpy(), cores.own.to_numpy(), rest[xs].to_numpy(), eps)
+        names = cores.vector.to_numpy()
+        return pd.DataFrame({"vector": np.concatenate((names[vector], rest.vector.to_numpy()[border[0]])),
+                             "other": np.concatenate((names[other], names[border[1]])),
+                             "border": np.arange(len(vector) + len(border[0])) >= len(vector)})
 
     links = tables.store(placed.join(core, "vector").groupBy("box").applyInPandas(link, "vector long, other long, border boolean"))
     clusters = connected_components(links.filter("NOT border").select(F.col("vector").alias("a"), F.col("other").alias("b")), "dbscan-clusters")

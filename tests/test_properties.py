@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from perkfit.config import PERK_KEYS
 from perkfit.operators import campaign, perks, ranking
-from perkfit.operators.dbscan import dbscan
+from perkfit.operators.dbscan import Leaves, core_points, dbscan, links_of_box
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -157,6 +157,21 @@ def test_dbscan_in_many_boxes_equals_one(spark):
     assert {(c, core) for u, c, core in plain if u <= 60} == {(1, True)}
 
 
+def test_crowded_box_compares_near_points_only():
+    """Ten clumps, each narrower than the distance that counts, and as many lone points, in one box."""
+    rng = np.random.default_rng(5)
+    clumps = rng.uniform(-3, 3, size=(10, 10))[rng.integers(0, 10, 4000)] + rng.normal(0, 0.05, size=(4000, 10))
+    points = np.vstack([clumps, rng.uniform(-3, 3, size=(400, 10))])
+    every = np.arange(len(points))
+    core = core_points(points, np.ones(len(points), int), every, 0.5, 5)
+    assert core[:4000].all() and not core[4000:].any()
+    vector, first, border = links_of_box(points[core], np.ones(4000, bool), points[~core], 0.5)
+    assert len(vector) == 4000 and len(set(first)) == 10 and border.shape == (2, 0)
+    leaves = Leaves(points)
+    compared = sum(len(rows) * len(at) for rows in leaves for at in leaves.around(points[rows], 0.5))
+    assert compared < len(points) ** 2 / 4
+
+
 def test_equal_inputs_give_equal_perk_scores(spark):
     df = _feature_frame(spark, np.random.default_rng(8), 60)
     twin = df.filter("user_id = 0").drop("user_id").first().asDict()
