@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from perkfit.config import PERK_KEYS
 from perkfit.operators import campaign, perks, ranking
-from perkfit.operators.dbscan import Leaves, core_points, dbscan, links_of_box
+from perkfit.operators.dbscan import Leaves, boxes_of, core_points, dbscan, links_of_box, principal_axes, split_space
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -172,6 +172,15 @@ def test_crowded_box_compares_near_points_only():
     assert compared < len(points) ** 2 / 4
 
 
+def test_boxes_stay_small_where_most_vectors_lack_each_feature():
+    """Six in ten vectors have the lowest value of each feature, so no feature alone can halve them."""
+    points = np.maximum(np.random.default_rng(6).normal(-0.25, 1, size=(8000, 10)), 0) * 2
+    turned = points @ principal_axes(points)
+    row, box, own = boxes_of(turned, split_space(turned, len(points), 0.5, 500), 0.5)
+    assert sorted(row[own]) == list(range(len(points)))
+    assert np.bincount(box[own]).max() <= 500
+
+
 def test_equal_inputs_give_equal_perk_scores(spark):
     df = _feature_frame(spark, np.random.default_rng(8), 60)
     twin = df.filter("user_id = 0").drop("user_id").first().asDict()
