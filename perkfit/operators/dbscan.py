@@ -37,7 +37,8 @@ NOISE = -1
 # What a box reports: one of its own core vectors, a copy of another box's, or a vector that is near a core vector only.
 OWN, COPY, BORDER = range(3)
 # Vectors in a box. Box borders come from a sample of SAMPLE vectors; they change the work in a box, not the result.
-BOX_VECTORS = 5000
+# In many dimensions, most of what a small box holds are copies of other boxes' vectors.
+BOX_VECTORS = 20_000
 SAMPLE = 50_000
 # Points that are looked at together, and leaves that they are compared with at once.
 LEAF_POINTS = 64

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from perkfit.config import PERK_KEYS
 from perkfit.operators import campaign, perks, ranking
-from perkfit.operators.dbscan import Leaves, boxes_of, core_points, dbscan, links_of_box, principal_axes, split_space
+from perkfit.operators.dbscan import BOX_VECTORS, Leaves, boxes_of, core_points, dbscan, links_of_box, principal_axes, split_space
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -181,6 +181,12 @@ def test_boxes_stay_small_where_most_vectors_lack_each_feature():
     assert np.bincount(box[own]).max() <= 500
 
 
+def test_few_copies_of_vectors_in_ten_dimensions():
+    points = np.random.default_rng(5).normal(size=(200_000, 10))
+    row, _, own = boxes_of(points, split_space(points[:50_000], len(points), 0.5, BOX_VECTORS), 0.5)
+    assert own.sum() == len(points) and len(row) < 4 * len(points)
+
+
 def test_equal_inputs_give_equal_perk_scores(spark):
     df = _feature_frame(spark, np.random.default_rng(8), 60)
     twin = df.filter("user_id = 0").drop("user_id").first().asDict()
