@@ -220,6 +220,19 @@ def test_salting_hot_users_changes_no_rows(spark):
     assert a.count() == b.count() == 16 and a.exceptAll(b).count() == 0
 
 
+def test_cohort_counts_stored_rows_once_and_leaves_them_in_place(spark, scratch):
+    """Repeated rows count and stay repeated, rows without a user never count, and a short list is broadcast."""
+    rows = browsing(1, "2023-02-01", 7, 0) + browsing(2, "2023-02-01", 7, 10) + browsing(None, "2023-02-01", 9, 20)
+    t = tables(spark, rows + rows[:1])
+    enrich.enrich_sessions(t.sessions, t.users, t.flights, t.hotels).write.parquet(f"{scratch}/joined")
+    joined = spark.read.parquet(f"{scratch}/joined")
+    active = cohort.active_cohort(joined)
+    assert sorted(r["session_id"] for r in active.collect()) == sorted(r[0] for r in rows[:7] + rows[:1])
+    plan = cohort.active_cohort(joined)._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("Relation [session_id") == 1
+    assert "hashpartitioning" not in plan.executedPlan().toString()
+
+
 def test_country_mix_ignores_case_and_surrounding_space(spark):
     # Made-up countries with dirty spellings and a missing value.
     rows = [(1, " Norway", "a"), (2, "NORWAY ", "a"), (3, "norway", "b"), (4, None, "b"), (5, " Ísland", "a")]
