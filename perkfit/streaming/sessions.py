streaming_daily_conversion: read only the landed days a batch touches

Symptom: each batch of streaming_daily_conversion read the whole landed table twice, so every new file cost more than the one before.
Evidence: six files of successive days (262,992 rows) took 1,574,131 rows of reading in a local run. The join that picked the touched days didn't prune folders, and Spark computed the cached new rows again after the write. In a first batch, two jobs filled the cache of the batch at once and did part of it twice.
Fix: collect the touched days first and filter the landed table by them, which prunes folders. The new rows are no longer cached, as the batch itself still is.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 955 -> 822 s, shuffle 3.32 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 5.74 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4187 -> 3227 s, shuffle 26.83 -> 25.87 GB, spill 0.00 -> 0.00 GB, read 62.97 -> 40.07 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 827 -> 773 s, shuffle 3.32 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 5.91 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -177,16 +177,18 @@ def run_landing(stream: DataFrame, landed_path: str, checkpoint: str,
         spark = batch.sparkSession
         rows = (batch.dropDuplicates(["session_id"])
                 .withColumn("day", F.to_date("session_start"))).cache()
-        days = rows.select(F.col("day").alias("touched")).distinct()
-        landed = (_landed(spark, landed_path).filter(F.col("batch_id") != batch_id)
-                  .join(F.broadcast(days), F.col("day").eqNullSafe(F.col("touched")), "left_semi").select("session_id"))
+        # The days stand in the filter itself, so that only their files are read; as text, which holds any year.
+        days = [row[0] for row in rows.select(F.col("day").cast("string")).distinct().collect()]
+        touched = F.col("day").cast("string").isin([day for day in days if day is not None])
+        if None in days:
+            touched |= F.col("day").isNull()
+        landed = _landed(spark, landed_path).filter(touched & (F.col("batch_id") != batch_id)).select("session_id")
+        # Not cached: a write to the landed table makes Spark compute again whatever is cached from it.
+        new = rows.join(landed, "session_id", "left_anti").select(*columns, "day", F.lit(batch_id).alias("batch_id"))
         # Few files for each day, and several writers for a busy one.
-        new = (rows.join(landed, "session_id", "left_anti").select(*columns, "day", F.lit(batch_id).alias("batch_id"))
-               .hint("rebalance", "day").cache())
-        _write_partition(new, landed_path, ["day", "batch_id"])
+        _write_partition(new.hint("rebalance", "day"), landed_path, ["day", "batch_id"])
         if on_new_rows is not None:
             on_new_rows(new, batch_id)
-        new.unpersist()
         rows.unpersist()
 
     _run(stream, checkpoint, "append", handle)

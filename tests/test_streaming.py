@@ -11,6 +11,7 @@ from perkfit.operators import cohort, enrich, features, cleaning
 from perkfit.plans import jobs
 from perkfit.sources.tables import load_tables
 from perkfit.streaming import sessions as stream_jobs
+from tests.builders import session_row, tables
 from tests.compare import data_dir, normalised
 
 
@@ -134,3 +135,21 @@ def test_stream_jobs_without_sessions(spark, growing_tables, name):
     empty = pq.read_table(os.path.join(folder, "staged", "part-000.parquet")).slice(0, 0)
     pq.write_table(empty, os.path.join(folder, "sessions.parquet", "part-000.parquet"))
     assert getattr(jobs, name)(spark, folder).count() == 0
+
+
+def test_a_batch_reads_only_the_landed_days_it_touches(spark, scratch):
+    """Sessions that come again count once, also without a start, and files of other days are left alone."""
+    source, landed, daily, ckpt = (os.path.join(scratch, n) for n in ("in", "landed", "daily", "ckpt"))
+    first, late = session_row("a", 1, None, "2023-02-01 10:00:00", fb=True), session_row("b", 2, None, None)
+    batches = [[first, first, late], [late, session_row("c", None, None, "2023-02-02 10:00:00", cx=True)],
+               [late, session_row("d", 3, None, "2023-02-02 11:00:00"), session_row("c", None, None, "2023-02-02 10:00:00", cx=True)]]
+    for rows in batches:
+        tables(spark, rows).sessions.coalesce(1).write.mode("append").parquet(source)
+        stream_jobs.run_daily_conversion(stream_jobs.read_session_stream(spark, source), landed, daily, ckpt)
+        # Made up for the test: the files of the first day can't be read from now on.
+        for folder, _, names in os.walk(os.path.join(landed, "day=2023-02-01")):
+            for name in names:
+                with open(os.path.join(folder, name), "wb") as file:
+                    file.write(b"not a table")
+    got = {str(r["day"]): tuple(r)[1:] for r in stream_jobs.daily_conversion_view(spark, daily).collect()}
+    assert got == {"2023-02-01": (1, 1, 0, 1.0), "2023-02-02": (2, 0, 1, 0.0), "None": (1, 0, 0, 0.0)}
